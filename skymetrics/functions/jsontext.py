@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,10 +22,27 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
+# Top-level view of a JSON object: each key with its value as raw text.
+OBJECT_MAP = "map<string,string>"
+
+
+def json_object_map(text: Column | str) -> Column:
+    """Key -> raw value text of the outermost JSON object; null unless the text is one object.
+
+    A key present with a JSON null maps to null, so presence survives.
+    Nested objects come back as compact JSON text.
+    """
+    return F.from_json(_col(text), OBJECT_MAP)
+
+
+def object_keys(obj_map: Column) -> Column:
+    return F.map_keys(obj_map)
+
+
 def json_object_text(text: Column | str) -> Column:
     """The text itself when it holds one JSON object, else null."""
     t = _col(text)
-    return F.when(F.json_object_keys(t).isNotNull(), t)
+    return F.when(json_object_map(t).isNotNull(), t)
 
 
 def missing_keys(keys: Column, required: Sequence[str], prefix: str = "") -> Column:
@@ -35,3 +52,15 @@ def missing_keys(keys: Column, required: Sequence[str], prefix: str = "") -> Col
     if prefix:
         absent = F.transform(absent, lambda k: F.concat(F.lit(prefix), k))
     return absent
+
+
+def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` holding ``value``, computed exactly once per row.
+
+    Spark pushes a filter below the projections under it by copying their
+    expressions into the filter.  A filter on anything derived from a parsed
+    JSON column would then parse the text again for every reference.  A
+    value produced by a generator (a one-element ``inline``) is not copied:
+    later filters stay above it and read the computed value.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))

@@ -10,10 +10,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Unicode White_Space characters, spelled out: a plain character class is far
+# cheaper for the regex engine than Unicode-aware \s.
+WHITE_SPACE = "[\\t\\n\\x0B\\f\\r \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+
+
 def collapse_spaces(text: Column | str) -> Column:
     """Trim and turn every run of (Unicode) white space into one space."""
-    folded = F.regexp_replace(_col(text), r"(?U)\s+", " ")
-    return F.regexp_replace(folded, r"^ | $", "")
+    folded = F.regexp_replace(_col(text), WHITE_SPACE + "+", " ")
+    return F.trim(folded)
 
 
 def normalize_condition(text: Column | str) -> Column:
