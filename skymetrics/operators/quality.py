@@ -6,8 +6,6 @@ a city or a table into a single task or onto the driver.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,15 +126,22 @@ def approx_hourly_distinct_cities(responses: DataFrame, rsd: float = 0.01) -> Da
                      .agg(F.approx_count_distinct("city", rsd).alias("cities_estimate")))
 
 
-@F.pandas_udf(T.StringType())
-def strip_accents(values: pd.Series) -> pd.Series:
-    """Text in decomposed form with combining marks removed."""
-    def one(s):
-        if s is None:
-            return None
-        return "".join(ch for ch in unicodedata.normalize("NFD", s)
-                       if not unicodedata.combining(ch))
-    return values.map(one)
+def strip_accents_udf():
+    """Pandas UDF: text in decomposed form with combining marks removed.
+
+    Built per call so Python workers receive it by value (see
+    ``number_text_udf`` in the serving operators).
+    """
+    def strip(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(s):
+            if s is None:
+                return None
+            return "".join(ch for ch in unicodedata.normalize("NFD", s)
+                           if not unicodedata.combining(ch))
+        return values.map(one)
+    return F.pandas_udf(strip, T.StringType())
 
 
 def city_name_mismatches(responses: DataFrame) -> DataFrame:
@@ -156,7 +161,8 @@ def city_name_mismatches(responses: DataFrame) -> DataFrame:
     a, b = F.col("city"), F.col("returned_name")
     kind = (F.when(collapse_spaces(a) == collapse_spaces(b), F.lit("space"))
              .when(F.lower(a) == F.lower(b), F.lit("case"))
-             .when(strip_accents(F.lower(a)) == strip_accents(F.lower(b)), F.lit("accent"))
+             .when(strip_accents_udf()(F.lower(a)) == strip_accents_udf()(F.lower(b)),
+                   F.lit("accent"))
              .otherwise(F.lit("other")))
     return pairs.select("city", "returned_name", kind.alias("kind"), "responses")
 

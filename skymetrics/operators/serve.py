@@ -9,7 +9,6 @@ observation fields, 26 per city.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,29 +29,27 @@ SECTIONS = [("hourly", HOURLY_FIELDS), ("metrics", METRICS_FIELDS),
             ("observation", OBSERVATION_FIELDS)]
 
 
-def _shortest(values: pd.Series, kind) -> pd.Series:
-    def fmt(x):
-        if x is None:
-            return None
-        v = kind(x)
-        if np.isnan(v):
-            return "NaN"
-        if np.isinf(v):
-            return "Infinity" if v > 0 else "-Infinity"
-        return np.format_float_positional(v, unique=True, trim="-")
-    return values.map(fmt)
+def number_text_udf(bits: int):
+    """Pandas UDF: shortest plain decimal text that reads back as the same float of ``bits``.
 
-
-@F.pandas_udf(T.StringType())
-def float_text(values: pd.Series) -> pd.Series:
-    """Shortest plain decimal text that reads back as the same 32-bit float."""
-    return _shortest(values, np.float32)
-
-
-@F.pandas_udf(T.StringType())
-def double_text(values: pd.Series) -> pd.Series:
-    """Shortest plain decimal text that reads back as the same 64-bit float."""
-    return _shortest(values, np.float64)
+    The function is built here, not at module level, so that Python workers
+    receive it by value and need only numpy and pandas, not this package.
+    """
+    def to_text(values: pd.Series) -> pd.Series:
+        import numpy as np
+        kind = np.float32 if bits == 32 else np.float64
+
+        def one(x):
+            if x is None:
+                return None
+            v = kind(x)
+            if np.isnan(v):
+                return "NaN"
+            if np.isinf(v):
+                return "Infinity" if v > 0 else "-Infinity"
+            return np.format_float_positional(v, unique=True, trim="-")
+        return values.map(one)
+    return F.pandas_udf(to_text, T.StringType())
 
 
 def value_text(col: Column, dtype: str) -> Column:
@@ -60,9 +57,9 @@ def value_text(col: Column, dtype: str) -> Column:
     if dtype == "timestamp":
         text = F.date_format(col, KEY_FORMAT)
     elif dtype == "float":
-        text = float_text(col)
+        text = number_text_udf(32)(col)
     elif dtype == "double":
-        text = double_text(col)
+        text = number_text_udf(64)(col)
     else:
         text = col.cast("string")
     return F.when(col.isNotNull(), text)
