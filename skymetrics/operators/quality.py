@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skymetrics.functions.clock import parse_wall_clock
-from skymetrics.functions.jsontext import json_object_text, utf8_text
+from skymetrics.functions.jsontext import (evaluate_once, json_object_map, json_object_text,
+                                           utf8_text)
 from skymetrics.functions.text import collapse_spaces, normalize_condition
 from skymetrics.operators.sequence import with_max_before, with_previous
 from skymetrics.schemas import STORED_OBSERVATION_COLUMNS
@@ -68,15 +69,16 @@ def city_coverage_daily(cities: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _ok_bodies(responses: DataFrame) -> DataFrame:
-    return (responses.where(F.col("status") == 200)
-                     .select("response_id", "city", "fetched_at",
-                             json_object_text(F.col("body")).alias("text"))
-                     .where(F.col("text").isNotNull()))
+    """Distinct status-200 responses whose body is one JSON object, with its top-level key map."""
+    bodies = (responses.where(F.col("status") == 200)
+                       .select("response_id", "city", "fetched_at", "body"))
+    bodies = evaluate_once(bodies, "top", json_object_map(F.col("body")))
+    return bodies.where(F.col("top").isNotNull())
 
 
 def multi_condition_responses(responses: DataFrame) -> DataFrame:
     """Successful responses listing two or more conditions, with the ignored ones."""
-    raw = F.from_json(F.get_json_object("text", "$.weather"), "array<string>")
+    raw = F.from_json(F.col("top").getItem("weather"), "array<string>")
     parsed = (_ok_bodies(responses)
               .select("response_id", raw.alias("raw"))
               .where(F.size("raw") >= 2))
@@ -91,7 +93,7 @@ def multi_condition_responses(responses: DataFrame) -> DataFrame:
 
 def timezone_offset_changes(responses: DataFrame, bucket: str = "1 day") -> DataFrame:
     """Responses whose reported UTC offset differs from the city's previous response."""
-    tz = F.from_json("text", "timezone int")["timezone"]
+    tz = F.from_json("body", "timezone int")["timezone"]
     rows = (_ok_bodies(responses)
             .select("response_id", "city", "fetched_at", tz.alias("tz"))
             .where(F.col("tz").isNotNull())
@@ -150,7 +152,7 @@ def city_name_mismatches(responses: DataFrame) -> DataFrame:
     Pairs are counted first; the per-pair classification then runs on the
     small set of distinct pairs.
     """
-    name = F.from_json("text", "name string")["name"]
+    name = F.col("top").getItem("name")
     pairs = (_ok_bodies(responses)
              .select("response_id", "city", name.alias("returned_name"))
              .where(F.col("returned_name").isNotNull())
