@@ -224,6 +224,18 @@ def start_ingest_responses(responses: DataFrame, sinks: Sinks, trigger: dict | N
                   trigger or {"processingTime": "1 minute"})
 
 
+def start_poll(responses: DataFrame, sinks: Sinks, trigger: dict | None = None) -> StreamingQuery:
+    """Land every sweep of the poll stream, raw, as partition ``batch_id=<id>`` of ``landed``.
+
+    ``responses`` is :func:`skymetrics.sources.weather_api.poll_stream`.  The
+    landed table is the input of the ingest jobs, batch or streaming.
+    """
+    def body(df: DataFrame, batch_id: int) -> None:
+        write_batch_partition(df, sinks.table("landed"), batch_id)
+    return _start(responses, "poll_weather_api", sinks, body,
+                  trigger or {"processingTime": "5 minutes"})
+
+
 def run_to_end(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with ``availableNow`` to drain their input."""
     for q in queries:
