@@ -14,6 +14,27 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work (JSON parsing).
+
+    A table stored as a few large row groups scans as a few splits, so one
+    task would parse every body.  When the scan has fewer splits than the
+    cluster has cores, rows are dealt round-robin to that many partitions;
+    a large table already scans as far more splits than cores and is left
+    as it is, so no shuffle is added at scale.  Filters and column pruning
+    still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def load_for_parsing(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """``load`` for jobs that parse every row's text: see :func:`spread_rows`."""
+    return spread_rows(load(spark, base, name))
+
+
 def output_dir(spark: SparkSession, job: str, out: str | None) -> str:
     return out.rstrip("/") if out else new_work_dir(spark, job)
 
