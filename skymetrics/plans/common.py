@@ -30,6 +30,20 @@ def spread_rows(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def spread_stream(stream: DataFrame, path: str) -> DataFrame:
+    """:func:`spread_rows` for a file stream, judged by a batch scan of the same folder.
+
+    A streaming DataFrame has no partitions to count before it runs, so the
+    folder's batch scan decides.  Kafka sources are split with their
+    ``minPartitions`` option instead.
+    """
+    spark = stream.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if spark.read.parquet(path).rdd.getNumPartitions() >= cores:
+        return stream
+    return stream.repartition(cores)
+
+
 def load_for_parsing(spark: SparkSession, base: str, name: str) -> DataFrame:
     """``load`` for jobs that parse every row's text: see :func:`spread_rows`."""
     return spread_rows(load(spark, base, name))

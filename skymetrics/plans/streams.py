@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymetrics.plans.common import output_dir
+from skymetrics.plans.common import output_dir, spread_stream
 from skymetrics.schemas import HOURLY_COLUMNS, RESPONSE, STORED_OBSERVATION_COLUMNS
 from skymetrics.session import use_utc
 from skymetrics.sources.tables import stream_table, table_path
@@ -23,7 +23,8 @@ DRAIN = {"availableNow": True}
 
 def _observations(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return stream_topics(spark, [OBSERVATIONS_TOPIC], table_path(base, "topic_messages"))
+    path = table_path(base, "topic_messages")
+    return spread_stream(stream_topics(spark, [OBSERVATIONS_TOPIC], path), path)
 
 
 def comfort_metrics_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -80,7 +81,8 @@ def store_topic_messages(spark: SparkSession, base: str, out: str | None = None)
     """Validate and store all three topics; one outcome row per message."""
     use_utc(spark)
     sinks = jobs.Sinks(output_dir(spark, "store_topic_messages", out))
-    source = stream_topics(spark, list(ALL_TOPICS), table_path(base, "topic_messages"))
+    path = table_path(base, "topic_messages")
+    source = spread_stream(stream_topics(spark, list(ALL_TOPICS), path), path)
     jobs.run_to_end([jobs.start_store_messages(source, sinks, DRAIN)])
     return spark.read.parquet(sinks.table("outcomes")).select(
         "topic", "partition", "offset", "outcome", "missing")
@@ -90,7 +92,8 @@ def ingest_response_stream(spark: SparkSession, base: str, out: str | None = Non
     """Ingest landed responses as a stream; one observation per usable response_id."""
     use_utc(spark)
     sinks = jobs.Sinks(output_dir(spark, "ingest_response_stream", out))
-    source = stream_table(spark, table_path(base, "api_responses"), RESPONSE)
+    path = table_path(base, "api_responses")
+    source = spread_stream(stream_table(spark, path, RESPONSE), path)
     jobs.run_to_end([jobs.start_ingest_responses(source, sinks, DRAIN)])
     return spark.read.parquet(sinks.table("observations")).select(
         "response_id", *[c for c in STORED_OBSERVATION_COLUMNS if c != "timestamp"], "icon",
