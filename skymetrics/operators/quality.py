@@ -15,7 +15,8 @@ from skymetrics.functions.clock import parse_wall_clock
 from skymetrics.functions.jsontext import (evaluate_once, json_object_map, json_object_text,
                                            utf8_text)
 from skymetrics.functions.text import collapse_spaces, normalize_condition
-from skymetrics.operators.sequence import with_max_before, with_previous
+from skymetrics.operators.sequence import (DEFAULT_ROWS_PER_BUCKET, with_max_before,
+                                           with_previous)
 from skymetrics.schemas import STORED_OBSERVATION_COLUMNS
 
 
@@ -91,7 +92,8 @@ def multi_condition_responses(responses: DataFrame) -> DataFrame:
     return out.dropDuplicates(["response_id"])
 
 
-def timezone_offset_changes(responses: DataFrame, bucket: str = "1 day") -> DataFrame:
+def timezone_offset_changes(responses: DataFrame,
+                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Responses whose reported UTC offset differs from the city's previous response."""
     tz = F.from_json("body", "timezone int")["timezone"]
     rows = (_ok_bodies(responses)
@@ -99,20 +101,20 @@ def timezone_offset_changes(responses: DataFrame, bucket: str = "1 day") -> Data
             .where(F.col("tz").isNotNull())
             .dropDuplicates(["response_id"]))
     ordered = with_previous(rows, ["city"], ["fetched_at", "response_id"], ["tz"],
-                            F.window("fetched_at", bucket).start)
+                            rows_per_bucket=rows_per_bucket)
     return (ordered.where(F.col("prev_tz").isNotNull() & (F.col("prev_tz") != F.col("tz")))
                    .select("city", F.col("fetched_at").alias("changed_at"), "response_id",
                            F.col("prev_tz").alias("old_offset"), F.col("tz").alias("new_offset")))
 
 
 def poll_gaps(responses: DataFrame, threshold_seconds: int = 6 * 3600,
-              bucket: str = "1 day") -> DataFrame:
+              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Consecutive successful responses of a city more than the threshold apart."""
     ok = (responses.where(F.col("status") == 200)
                    .select("response_id", "city", "fetched_at")
                    .dropDuplicates(["response_id"]))
     ordered = with_previous(ok, ["city"], ["fetched_at", "response_id"], ["fetched_at"],
-                            F.window("fetched_at", bucket).start)
+                            rows_per_bucket=rows_per_bucket)
     micros = F.unix_micros("fetched_at") - F.unix_micros("prev_fetched_at")
     gaps = ordered.withColumn("_micros", micros)
     return (gaps.where(F.col("_micros") > F.lit(threshold_seconds * 1_000_000))
@@ -182,7 +184,7 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
 
 
 def late_messages(messages: DataFrame, lateness_seconds: int = 3600,
-                  bucket: str = "1 hour") -> DataFrame:
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Messages whose reading time is more than the lateness behind the city's earlier readings.
 
     "Earlier" follows arrival: append time, then partition, then offset.
@@ -196,7 +198,7 @@ def late_messages(messages: DataFrame, lateness_seconds: int = 3600,
                             parse_wall_clock("d.timestamp").alias("reading_time"))
                     .where(F.col("city").isNotNull() & F.col("reading_time").isNotNull()))
     ahead = with_max_before(rows, ["city"], ["appended_at", "partition", "offset"],
-                            "reading_time", F.window("appended_at", bucket).start, "_ahead")
+                            "reading_time", name="_ahead", rows_per_bucket=rows_per_bucket)
     lag = F.unix_seconds("_ahead") - F.unix_seconds("reading_time")
     return (ahead.where(F.col("_ahead").isNotNull() & (lag > F.lit(lateness_seconds)))
                  .select("partition", "offset", "city", "reading_time",

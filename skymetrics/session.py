@@ -51,19 +51,26 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a test), a fresh local folder is
-    created and registered as the checkpoint folder, so later calls agree.
+    When the setting is absent (a laptop or a test) and no checkpoint folder
+    was chosen yet, a fresh local folder is created and made the context's
+    checkpoint folder, so later calls agree.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="skymetrics-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder (the shared one when configured)."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job: its tables, topics and checkpoints."""
     return f"{shared_root(spark)}/skymetrics/{job}/{uuid.uuid4().hex}"
