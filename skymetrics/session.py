@@ -48,20 +48,27 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Session setting remembering the work folder chosen when none is configured.
+WORK_ROOT_KEY = "skymetrics.workRoot"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a test) and no checkpoint folder
-    was chosen yet, a fresh local folder is created and made the context's
-    checkpoint folder, so later calls agree.
+    When the setting is absent (a laptop or a test), the context's
+    checkpoint folder is used if one was set; otherwise a fresh local folder
+    is created and made the checkpoint folder.  The choice is remembered in
+    the session, so later calls agree.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = (sc.getConf().get("spark.checkpoint.dir", None)
+            or spark.conf.get(WORK_ROOT_KEY, None))
     if not root:
         root = sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="skymetrics-")
-        sc.setCheckpointDir(root)
+        if not root:
+            root = tempfile.mkdtemp(prefix="skymetrics-")
+            sc.setCheckpointDir(root)
+        spark.conf.set(WORK_ROOT_KEY, root)
     return root.rstrip("/")
 
 

@@ -2,6 +2,7 @@
 
 * :func:`write_batch_partition` stores one micro-batch under its batch id and
   replaces only that partition, so a retried batch leaves no duplicates.
+* :func:`write_jdbc` appends to a database table in per-task batches.
 * :func:`write_new_version` writes a complete new version of a table next to
   the old ones and commits it with a marker written last; readers use the
   newest committed version, so the old layout stays readable until the new
@@ -26,6 +27,23 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
+               batch_size: int = 10_000, num_partitions: int | None = None) -> None:
+    """Append ``df`` to a database table over JDBC.
+
+    Rows are inserted in batches of ``batch_size`` per task, with at most
+    ``num_partitions`` concurrent connections (the input is coalesced down
+    to that many partitions when it has more).  The caller supplies the
+    credentials in ``properties``.  A failed task is retried by Spark, so
+    inserts are at-least-once; readers order rows by the arrival columns
+    (topic, partition, offset) the rows carry.
+    """
+    writer = df.write.mode("append").option("batchsize", str(batch_size))
+    if num_partitions:
+        writer = writer.option("numPartitions", str(num_partitions))
+    writer.jdbc(url, table, properties=properties)
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Store a micro-batch as partition ``batch_id=<id>``, replacing a failed earlier attempt."""
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))

@@ -26,7 +26,7 @@ from skymetrics.functions.comfort import with_comfort_metrics
 from skymetrics.operators import encode, ingest, messages
 from skymetrics.operators.aggregate import flatten_window, windowed_stats
 from skymetrics.schemas import OBSERVATION_FIELDS, STORED_OBSERVATION_COLUMNS
-from skymetrics.sinks.tables import write_batch_partition
+from skymetrics.sinks.tables import write_batch_partition, write_jdbc
 from skymetrics.sinks.topics import publish
 from skymetrics.sources.topics import HOURLY_TOPIC, METRICS_TOPIC, OBSERVATIONS_TOPIC
 
@@ -38,10 +38,16 @@ CLOCK_SPREAD = "26 hours"
 
 @dataclass
 class Sinks:
-    """Where a job writes: a folder for tables and checkpoints, and optionally Kafka."""
+    """Where a job writes: a folder for tables and checkpoints, optionally Kafka and a database.
+
+    With ``jdbc_url`` the history tables of :func:`start_store_messages` are
+    also appended to the database tables of the same names.
+    """
 
     root: str
     bootstrap_servers: str | None = None
+    jdbc_url: str | None = None
+    jdbc_properties: dict[str, str] | None = None
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
@@ -55,6 +61,12 @@ class Sinks:
     def publish(self, df: DataFrame, topic: str, batch_id: int) -> None:
         publish(df, topic, self.topic(topic), self.bootstrap_servers, batch_id)
 
+    def store(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Store a micro-batch of history table ``name`` (and append it to the database)."""
+        write_batch_partition(df, self.table(name), batch_id)
+        if self.jdbc_url:
+            write_jdbc(df, self.jdbc_url, name, self.jdbc_properties or {})
+
 
 def prefer_rocksdb(spark: SparkSession) -> None:
     """Keep large state in RocksDB unless the session already chose a provider."""
@@ -173,15 +185,14 @@ def start_store_messages(all_topics: DataFrame, sinks: Sinks,
             write_batch_partition(checked.select("topic", "partition", "offset", "outcome",
                                                  "missing"), sinks.table("outcomes"), batch_id)
             obs = messages.decode_observations(_stored(checked, OBSERVATIONS_TOPIC))
-            write_batch_partition(obs.select(F.lit(OBSERVATIONS_TOPIC).alias("topic"),
-                                             "partition", "offset", *STORED_OBSERVATION_COLUMNS),
-                                  sinks.table("observation_history"), batch_id)
+            sinks.store(obs.select(F.lit(OBSERVATIONS_TOPIC).alias("topic"), "partition",
+                                   "offset", *STORED_OBSERVATION_COLUMNS),
+                        "observation_history", batch_id)
             met = messages.decode_metrics(_stored(checked, METRICS_TOPIC))
-            write_batch_partition(met.withColumn("topic", F.lit(METRICS_TOPIC)),
-                                  sinks.table("metrics_history"), batch_id)
+            sinks.store(met.withColumn("topic", F.lit(METRICS_TOPIC)), "metrics_history", batch_id)
             hourly = messages.decode_hourly(_stored(checked, HOURLY_TOPIC))
-            write_batch_partition(hourly.withColumn("topic", F.lit(HOURLY_TOPIC)),
-                                  sinks.table("hourly_history"), batch_id)
+            sinks.store(hourly.withColumn("topic", F.lit(HOURLY_TOPIC)), "hourly_history",
+                        batch_id)
             rejected = checked.where(F.col("outcome") != messages.STORED).select(
                 "topic", "partition", "offset", "value", F.col("outcome").alias("reason"),
                 "missing")

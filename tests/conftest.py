@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoint)
+        session.sparkContext.setCheckpointDir(checkpoint)
     yield session
 
 
