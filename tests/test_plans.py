@@ -32,3 +32,44 @@ def test_projection_is_pruned(spark, data_root):
     plan = _plan(history.comfort_metrics_batch(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<id:bigint,city:string,temperature:float,humidity:int," \
            "wind_speed:float,timestamp:timestamp>" in plan
+
+
+# Jobs that only read: their plans can be inspected without writing anything.
+READ_ONLY = {
+    history: ["hourly_city_stats", "daily_city_stats", "comfort_metrics_batch",
+              "approx_daily_temperature_median", "condition_counts", "observation_null_profile",
+              "hourly_history_reconcile", "metrics_history_reconcile"],
+    serving: ["latest_hourly_per_city", "latest_metrics_per_city", "latest_observation_per_city",
+              "city_snapshot", "cities_without_data", "city_dashboard_long_form"],
+}
+# Arrow-batched Python runs only on reduced rows: distinct name pairs, 26 fields per city.
+ARROW_ALLOWED = {"city_name_mismatches", "city_dashboard_long_form"}
+
+
+def test_no_row_at_a_time_python(spark, data_root):
+    from skymetrics.plans import messages, responses
+    base = f"{data_root}/sf0.001"
+    jobs = dict(READ_ONLY)
+    jobs[responses] = ["hourly_stats_from_responses", "comfort_metrics_from_responses",
+                       "latest_conditions_from_responses", "failed_responses",
+                       "response_status_daily", "city_coverage_daily",
+                       "city_name_mismatches", "multi_condition_responses",
+                       "approx_hourly_distinct_cities"]
+    jobs[messages] = ["decode_observation_messages", "decode_metrics_messages",
+                      "decode_hourly_messages", "observation_message_rejects",
+                      "reject_counts_by_key", "message_key_mismatches",
+                      "duplicate_observation_messages"]
+    for module, names in jobs.items():
+        for name in names:
+            plan = _plan(getattr(module, name)(spark, base))
+            assert "BatchEvalPython" not in plan, name
+            if name not in ARROW_ALLOWED:
+                assert "ArrowEvalPython" not in plan, name
+
+
+def test_parsing_jobs_filter_at_the_scan_below_the_spread(spark, data_root):
+    from skymetrics.plans import responses
+    plan = _plan(responses.hourly_stats_from_responses(spark, f"{data_root}/sf0.001"))
+    assert "EqualTo(status,200)" in plan
+    assert "ReadSchema: struct<response_id:bigint,status:int,body:string,fetched_at:timestamp>" \
+        in plan
