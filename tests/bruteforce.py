@@ -120,3 +120,23 @@ def close(a, b, rel):
     if a is None or b is None or (isinstance(a, float) and math.isnan(a)):
         return a is None and b is None
     return abs(a - b) <= rel * max(abs(a), abs(b))
+
+
+def comfort(t, h, v):
+    """Heat index, dew point and wind chill of one reading, each rounded once to float."""
+    def f32(x):
+        return None if x is None else float(np.float32(x))
+    heat = 0.5 * ((t or 0.0) + 61.0 + ((t or 0.0) - 68.0) * 1.2 + (h or 0.0) * 0.094)
+    dew = None
+    if t is not None and h is not None and h > 0:
+        g = 17.27 * t / (243.12 + t) + math.log(h / 100.0)
+        dew = 243.12 * g / (17.27 - g)
+    if t is None:
+        chill = None
+    elif t <= 10.0 and v is None:
+        chill = None
+    elif t <= 10.0 and not math.isnan(v) and v > 4.8:
+        chill = 13.12 + 0.6215 * t - 11.37 * v ** 0.16 + 0.3965 * t * v ** 0.16
+    else:
+        chill = t
+    return f32(heat), f32(dew), f32(chill)

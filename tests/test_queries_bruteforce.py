@@ -207,3 +207,53 @@ def test_message_key_mismatches(spark, data_root, folder):
     got = {(r["topic"], r["partition"], r["offset"]) for r in
            messages.message_key_mismatches(spark, f"{data_root}/{folder}").collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_jobs_over_ingested_responses(spark, data_root, folder):
+    obs = B.ingest(_pd(data_root, folder, "api_responses"))
+    base = f"{data_root}/{folder}"
+
+    got = {r["response_id"]: r for r in
+           responses.comfort_metrics_from_responses(spark, base).collect()}
+    assert set(got) == set(obs)
+    for rid, o in obs.items():
+        want = B.comfort(o["temperature"], o["humidity"], o["wind_speed"])
+        g = got[rid]
+        assert (g["city"], g["timestamp"]) == (o["city"], o["timestamp"])
+        for a, b in zip((g["heat_index"], g["dew_point"], g["wind_chill"]), want):
+            assert B.close(a, b, 1e-6), (rid, a, b)
+
+    groups = defaultdict(list)
+    for o in obs.values():
+        if o["timestamp"] is not None:
+            groups[(o["city"], o["timestamp"].replace(minute=0, second=0))].append(o)
+    got = {(r["city"], r["window_start"]): r for r in
+           responses.hourly_stats_from_responses(spark, base).collect()}
+    assert set(got) == set(groups)
+    for k, rows in groups.items():
+        temps = [o["temperature"] for o in rows if o["temperature"] is not None]
+        hums = [o["humidity"] for o in rows if o["humidity"] is not None]
+        g = got[k]
+        assert B.close(g["avg_temperature"], sum(temps) / len(temps) if temps else None, 1e-9)
+        assert B.close(g["avg_humidity"], sum(hums) / len(hums) if hums else None, 1e-9)
+        assert (g["min_temperature"], g["max_temperature"]) == (
+            (min(temps), max(temps)) if temps else (None, None))
+        assert (g["min_humidity"], g["max_humidity"]) == (
+            (min(hums), max(hums)) if hums else (None, None))
+
+    best = {}
+    for rid, o in obs.items():
+        if o["city"] is None:
+            continue
+        rank = (o["timestamp"] is not None, o["timestamp"] or pd.Timestamp.min, rid)
+        if o["city"] not in best or rank > best[o["city"]][0]:
+            best[o["city"]] = (rank, rid)
+    got = {r["city"]: r for r in
+           responses.latest_conditions_from_responses(spark, base).collect()}
+    assert set(got) == set(best)
+    for city, (_, rid) in best.items():
+        o, g = obs[rid], got[city]
+        assert (g["response_id"], g["timestamp"], g["temperature"], g["humidity"],
+                g["description"]) == (rid, o["timestamp"], o["temperature"], o["humidity"],
+                                      o["description"])
