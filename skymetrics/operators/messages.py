@@ -102,13 +102,22 @@ def reject_counts(df: DataFrame) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("messages")))
 
 
-def decode_observations(df: DataFrame) -> DataFrame:
-    """Observation messages as the sixteen typed fields, keyed by partition and offset."""
-    data = F.from_json(_object_text(), OBSERVATION_MESSAGE).alias("data")
+def decode_observations(df: DataFrame, objects_only: bool = False) -> DataFrame:
+    """Observation messages as the sixteen typed fields, keyed by partition and offset.
+
+    Every message gives a row (all-null fields when the value is not UTF-8
+    holding one JSON object) unless ``objects_only``, which leaves such
+    messages out.
+    """
+    data = F.from_json(_object_text(), OBSERVATION_MESSAGE)
+    if objects_only:
+        staged = evaluate_once(df.select("partition", "offset", "value"), "data", data)
+        staged = staged.where(F.col("data").isNotNull())
+    else:
+        staged = df.select("partition", "offset", data.alias("data"))
     fields = [F.col(f"data.{f.name}") for f in OBSERVATION_MESSAGE.fields if f.name != "timestamp"]
-    return (df.select("partition", "offset", data)
-              .select("partition", "offset", *fields,
-                      parse_wall_clock("data.timestamp").alias("timestamp")))
+    return staged.select("partition", "offset", *fields,
+                         parse_wall_clock("data.timestamp").alias("timestamp"))
 
 
 def decode_metrics(df: DataFrame) -> DataFrame:

@@ -100,8 +100,8 @@ def _each_batch(body: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
 # ------------------------------------------------------------ observation topic
 
 def comfort_metrics(observations: DataFrame) -> DataFrame:
-    """Decoded observation messages with their three comfort metrics."""
-    decoded = messages.decode_observations(observations)
+    """Metrics of every observation message whose value is UTF-8 holding a JSON object."""
+    decoded = messages.decode_observations(observations, objects_only=True)
     return with_comfort_metrics(decoded).select("partition", "offset", "city", "timestamp",
                                                 "heat_index", "dew_point", "wind_chill")
 

@@ -257,3 +257,26 @@ def test_jobs_over_ingested_responses(spark, data_root, folder):
         assert (g["response_id"], g["timestamp"], g["temperature"], g["humidity"],
                 g["description"]) == (rid, o["timestamp"], o["temperature"], o["humidity"],
                                       o["description"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_comfort_metrics_stream(spark, data_root, folder, out_dir):
+    from skymetrics.plans import streams
+    msgs = _pd(data_root, folder, "topic_messages")
+    msgs = msgs[msgs.topic == "weather.observations"]
+    want = {}
+    for m in msgs.itertuples(index=False):
+        v = B.json_object(B.utf8(m.value))
+        if v is not None:
+            want[(m.partition, m.offset)] = (
+                B.as_text(v.get("city")),
+                B.comfort(B.as_float(v.get("temperature")), B.as_int(v.get("humidity")),
+                          B.as_float(v.get("wind_speed"))))
+    got = {(r["partition"], r["offset"]): r for r in
+           streams.comfort_metrics_stream(spark, f"{data_root}/{folder}", out=out_dir).collect()}
+    assert set(got) == set(want)
+    for k, (city, metrics) in want.items():
+        g = got[k]
+        assert g["city"] == city
+        for a, b in zip((g["heat_index"], g["dew_point"], g["wind_chill"]), metrics):
+            assert B.close(a, b, 1e-6), (k, a, b)

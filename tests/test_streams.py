@@ -99,7 +99,10 @@ def test_streaming_equals_batch_on_table(spark, data_root, tmp_path):
             "max_temperature", "avg_humidity", "min_humidity", "max_humidity"]
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
-    assert spark.read.parquet(sinks.table("comfort_metrics")).count() == decoded.count()
+    objects = messages.decode_observations(
+        spark.read.parquet(f"{base}/topic_messages.parquet").where(F.col("topic") == OBS),
+        objects_only=True)
+    assert spark.read.parquet(sinks.table("comfort_metrics")).count() == objects.count()
 
 
 def test_ingest_stream_dedupes_across_batches_and_restarts(spark, data_root, tmp_path):
@@ -145,3 +148,31 @@ def test_store_messages_routes_and_quarantines(spark, data_root, tmp_path):
     assert outcomes.where(F.col("outcome") == "stored").count() == stored
     obs = spark.read.parquet(sinks.table("observation_history"))
     assert "icon" not in obs.columns and {"topic", "partition", "offset"} <= set(obs.columns)
+
+
+def test_metrics_stream_restart_neither_skips_nor_repeats(spark, tmp_path):
+    src = str(tmp_path / "topic")
+    os.makedirs(src)
+    sinks = jobs.Sinks(str(tmp_path / "out"))
+    dry = json.loads(_obs_value("12:00", 3.0))
+    dry["humidity"] = 0
+    _write_batch(spark, src, 0, [_obs_value("10:05", 10), json.dumps(dry)], 0)
+
+    def run():
+        source = stream_topics(spark, [OBS], src, max_files_per_trigger=1)
+        jobs.run_to_end([jobs.start_comfort_metrics(source, sinks, {"availableNow": True})])
+
+    run()
+    _write_batch(spark, src, 1, [_obs_value("11:00", 4), "{not json"], 2)
+    run()
+    stored = spark.read.parquet(sinks.table("comfort_metrics"))
+    # the value that is not a JSON object (offset 3) gives no metrics
+    assert sorted(r["offset"] for r in stored.collect()) == [0, 1, 2]
+    published = spark.read.parquet(sinks.topic("weather.metrics")).collect()
+    assert len(published) == 3
+    values = {json.loads(r["value"].decode())["timestamp"]: (r["key"], json.loads(r["value"]))
+              for r in published if r["key"] is not None}
+    key, value = values["2026-03-01T12:00:00.000Z"]
+    assert key.decode() == "2026-03-01 12:00:00"
+    # humidity 0 has no dew point, so the key is left out; 3 C with 5 m/s is windy
+    assert "dew_point" not in value and abs(value["wind_chill"] - 1.8139) < 1e-4
