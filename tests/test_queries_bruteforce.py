@@ -280,3 +280,171 @@ def test_comfort_metrics_stream(spark, data_root, folder, out_dir):
         assert g["city"] == city
         for a, b in zip((g["heat_index"], g["dew_point"], g["wind_chill"]), metrics):
             assert B.close(a, b, 1e-6), (k, a, b)
+
+
+def _zulu(text):
+    """Wall-clock digits of yyyy-MM-ddTHH:mm:ss.SSSZ, as written; None for other text."""
+    import re
+    from datetime import datetime
+    if not isinstance(text, str) or not re.fullmatch(
+            r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z", text):
+        return None
+    try:
+        return datetime.strptime(text[:-1], "%Y-%m-%dT%H:%M:%S.%f")
+    except ValueError:
+        return None
+
+
+def _as_double(v):
+    if isinstance(v, bool) or not isinstance(v, (int, float)):
+        return None
+    return float(v)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_decode_metrics_and_hourly_messages(spark, data_root, folder):
+    msgs = _pd(data_root, folder, "topic_messages")
+    base = f"{data_root}/{folder}"
+    got = {(r["partition"], r["offset"]): r for r in
+           messages.decode_metrics_messages(spark, base).collect()}
+    metrics = msgs[msgs.topic == "weather.metrics"]
+    assert len(got) == len(metrics)
+    for m in metrics.itertuples(index=False):
+        v = B.json_object(B.utf8(m.value)) or {}
+        g = got[(m.partition, m.offset)]
+        assert (g["city"], g["timestamp"], g["heat_index"], g["dew_point"], g["wind_chill"]) == (
+            B.as_text(v.get("city")), _zulu(v.get("timestamp")), B.as_float(v.get("heat_index")),
+            B.as_float(v.get("dew_point")), B.as_float(v.get("wind_chill"))), m.offset
+
+    got = {(r["partition"], r["offset"]): r for r in
+           messages.decode_hourly_messages(spark, base).collect()}
+    hourly = msgs[msgs.topic == "weather.hourly"]
+    assert len(got) == len(hourly)
+    for m in hourly.itertuples(index=False):
+        v = B.json_object(B.utf8(m.value)) or {}
+        w = v.get("window") if isinstance(v.get("window"), dict) else {}
+        g = got[(m.partition, m.offset)]
+        want = (B.as_text(v.get("city")), _zulu(w.get("start")), _zulu(w.get("end")),
+                _as_double(v.get("avg_temperature")), B.as_float(v.get("min_temperature")),
+                B.as_float(v.get("max_temperature")), _as_double(v.get("avg_humidity")),
+                B.as_int(v.get("min_humidity")), B.as_int(v.get("max_humidity")))
+        assert tuple(g[c] for c in ["city", "window_start", "window_end", "avg_temperature",
+                                    "min_temperature", "max_temperature", "avg_humidity",
+                                    "min_humidity", "max_humidity"]) == want, m.offset
+
+
+def _num(v):
+    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_encoders_over_tables(spark, data_root, folder, tmp_path):
+    base = f"{data_root}/{folder}"
+    obs = _pd(data_root, folder, "observation_history")
+    got = {r["id"]: r for r in messages.encode_observation_messages(
+        spark, base, out=str(tmp_path / "o")).collect()}
+    assert len(got) == len(obs)
+    for r in obs.itertuples(index=False):
+        g = got[r.id]
+        v = json.loads(g["value"])
+        assert g["key"] is None
+        assert set(v) == {"city", "country", "temperature", "feels_like", "temp_min", "temp_max",
+                          "pressure", "humidity", "visibility", "wind_speed", "wind_deg",
+                          "rain_1h", "cloud_coverage", "description", "timestamp"}
+        assert v["visibility"] is None or isinstance(v["visibility"], str)
+        assert v["city"] == r.city and v["description"] == r.description
+        for c in ["temperature", "wind_speed", "rain_1h", "pressure", "humidity"]:
+            stored = getattr(r, c)
+            stored = None if pd.isna(stored) else float(stored)
+            assert (v[c] is None and stored is None) or float(v[c]) == stored, (r.id, c)
+        ts = _naive(r.timestamp)
+        assert v["timestamp"] == (ts.strftime("%Y-%m-%dT%H:%M:%S") if ts else None)
+
+    met = _pd(data_root, folder, "metrics_history")
+    got = {r["id"]: r for r in messages.encode_metrics_messages(
+        spark, base, out=str(tmp_path / "m")).collect()}
+    assert len(got) == len(met)
+    for r in met.itertuples(index=False):
+        g = got[r.id]
+        v = json.loads(g["value"])
+        ts = _naive(r.timestamp)
+        assert g["key"] == ts.strftime("%Y-%m-%d %H:%M:%S")
+        assert v["timestamp"] == ts.strftime("%Y-%m-%dT%H:%M:%S.000Z")
+        for c in ["heat_index", "dew_point", "wind_chill"]:
+            stored = _num(getattr(r, c))
+            assert (c not in v) if stored is None else float(v[c]) == float(stored), (r.id, c)
+        assert ("city" not in v) if r.city is None else v["city"] == r.city
+
+    hourly = _pd(data_root, folder, "hourly_history")
+    got = {r["id"]: r for r in messages.encode_hourly_messages(
+        spark, base, out=str(tmp_path / "h")).collect()}
+    assert len(got) == len(hourly)
+    for r in hourly.itertuples(index=False):
+        g = got[r.id]
+        v = json.loads(g["value"])
+        start, end = _naive(r.window_start), _naive(r.window_end)
+        assert g["key"] == start.strftime("%Y-%m-%d %H:%M:%S")
+        assert v["window"] == {"start": start.strftime("%Y-%m-%dT%H:%M:%S.000Z"),
+                               "end": end.strftime("%Y-%m-%dT%H:%M:%S.000Z")}
+        for c in ["avg_temperature", "min_temperature", "max_temperature", "avg_humidity",
+                  "min_humidity", "max_humidity"]:
+            stored = _num(getattr(r, c))
+            stored = None if stored is None or pd.isna(stored) else float(stored)
+            assert (c not in v) if stored is None else float(v[c]) == stored, (r.id, c)
+
+
+def _text(v, kind):
+    """Display text of a stored value; numbers in shortest plain decimal form."""
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    if kind == "ts":
+        return _naive(v).strftime("%Y-%m-%d %H:%M:%S")
+    if kind in ("float", "double"):
+        x = np.float32(v) if kind == "float" else np.float64(v)
+        text = np.format_float_positional(x, unique=True, trim="-")
+        assert "e" not in text and type(x)(text) == x
+        return text
+    if kind == "int":
+        return str(int(v))
+    return v
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_city_dashboard_long_form(spark, data_root, folder):
+    from skymetrics.plans import serving
+    tables = {"hourly": ("hourly_history", "window_end", [
+                  ("window_start", "ts"), ("window_end", "ts"), ("avg_temperature", "double"),
+                  ("min_temperature", "float"), ("max_temperature", "float"),
+                  ("avg_humidity", "double"), ("min_humidity", "int"), ("max_humidity", "int")]),
+              "metrics": ("metrics_history", "timestamp", [
+                  ("timestamp", "ts"), ("heat_index", "float"), ("dew_point", "float"),
+                  ("wind_chill", "float")]),
+              "observation": ("observation_history", "timestamp", [
+                  ("country", "str"), ("temperature", "float"), ("feels_like", "float"),
+                  ("temp_min", "float"), ("temp_max", "float"), ("pressure", "int"),
+                  ("humidity", "int"), ("visibility", "str"), ("wind_speed", "float"),
+                  ("wind_deg", "int"), ("rain_1h", "float"), ("cloud_coverage", "int"),
+                  ("description", "str"), ("timestamp", "ts")])}
+    latest = {}
+    for section, (table, time_col, _) in tables.items():
+        df = _pd(data_root, folder, table)
+        df = df[df.city.notna()]
+        best = {}
+        for r in df.to_dict("records"):
+            t = r[time_col]
+            rank = (not pd.isna(t), _naive(t) if not pd.isna(t) else None, r["id"])
+            key = (rank[0], rank[1] or pd.Timestamp.min.to_pydatetime(), rank[2])
+            if r["city"] not in best or key > best[r["city"]][0]:
+                best[r["city"]] = (key, r)
+        latest[section] = {c: row for c, (_, row) in best.items()}
+    cities = set(latest["hourly"]) & set(latest["metrics"]) & set(latest["observation"])
+    want = {}
+    for city in cities:
+        for section, (_, _, fields) in tables.items():
+            for name, kind in fields:
+                label = name.replace("_", " ")
+                label = label[:1].upper() + label[1:].lower()
+                want[(city, section, label)] = _text(latest[section][city][name], kind)
+    got = {(r["city"], r["section"], r["label"]): r["value"] for r in
+           serving.city_dashboard_long_form(spark, f"{data_root}/{folder}").collect()}
+    assert got == want
