@@ -3,6 +3,7 @@
 import json
 import math
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -433,7 +434,7 @@ def test_city_dashboard_long_form(spark, data_root, folder):
         for r in df.to_dict("records"):
             t = r[time_col]
             rank = (not pd.isna(t), _naive(t) if not pd.isna(t) else None, r["id"])
-            key = (rank[0], rank[1] or pd.Timestamp.min.to_pydatetime(), rank[2])
+            key = (rank[0], rank[1] or datetime.min, rank[2])
             if r["city"] not in best or key > best[r["city"]][0]:
                 best[r["city"]] = (key, r)
         latest[section] = {c: row for c, (_, row) in best.items()}
