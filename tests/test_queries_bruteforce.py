@@ -449,3 +449,24 @@ def test_city_dashboard_long_form(spark, data_root, folder):
     got = {(r["city"], r["section"], r["label"]): r["value"] for r in
            serving.city_dashboard_long_form(spark, f"{data_root}/{folder}").collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_streams_equal_their_batch_jobs(spark, data_root, folder, tmp_path):
+    from pyspark.sql import functions as F
+
+    from skymetrics.operators import aggregate
+    from skymetrics.operators import messages as ops
+    from skymetrics.plans import streams
+    base = f"{data_root}/{folder}"
+    topic = spark.read.parquet(f"{base}/topic_messages.parquet")
+    batch = aggregate.hourly_stats(
+        ops.decode_observations(topic.where(F.col("topic") == "weather.observations")))
+    streamed = streams.hourly_stats_stream(spark, base, out=str(tmp_path / "h"))
+    assert streamed.columns == batch.columns
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+    landed = responses.ingest_landed_responses(spark, base, out=str(tmp_path / "b"))
+    streamed = streams.ingest_response_stream(spark, base, out=str(tmp_path / "s"))
+    assert streamed.columns == landed.columns
+    assert streamed.exceptAll(landed).count() == 0 and landed.exceptAll(streamed).count() == 0
