@@ -39,10 +39,28 @@ def object_keys(obj_map: Column) -> Column:
     return F.map_keys(obj_map)
 
 
+def json_keys(text: Column | str) -> Column:
+    """Top-level keys of the outermost JSON object; null unless the text is one object.
+
+    ``json_object_keys`` skips over values without building them, about a
+    third of the cost of parsing into a map.  It rejects a few texts that
+    the map parser accepts (such as a bare ``NaN`` number), so only when it
+    gives null is the text parsed again into a map, which keeps the two
+    views of "one JSON object" identical.
+    """
+    t = _col(text)
+    return F.coalesce(F.json_object_keys(t), F.map_keys(json_object_map(t)))
+
+
+def nested_keys(text: Column | str, key: str) -> Column:
+    """Keys of the object under top-level ``key``; null when absent, null or not an object."""
+    return json_keys(F.get_json_object(_col(text), f"$.{key}"))
+
+
 def json_object_text(text: Column | str) -> Column:
     """The text itself when it holds one JSON object, else null."""
     t = _col(text)
-    return F.when(json_object_map(t).isNotNull(), t)
+    return F.when(json_keys(t).isNotNull(), t)
 
 
 def missing_keys(keys: Column, required: Sequence[str], prefix: str = "") -> Column:

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymetrics.functions.clock import parse_wall_clock, parse_zulu_text
-from skymetrics.functions.jsontext import (evaluate_once, json_object_map, json_object_text, missing_keys,
-                                           object_keys, utf8_text)
+from skymetrics.functions.jsontext import (evaluate_once, json_keys, json_object_text, missing_keys,
+                                           nested_keys, utf8_text)
 from skymetrics.schemas import HOURLY_MESSAGE, METRICS_MESSAGE, OBSERVATION_MESSAGE
 from skymetrics.sources.topics import HOURLY_TOPIC, METRICS_TOPIC, OBSERVATIONS_TOPIC
 
@@ -48,23 +48,23 @@ def _object_text(value: str = "value") -> Column:
     return json_object_text(utf8_text(value))
 
 
-def _hourly_missing(top: Column, keys: Column) -> Column:
-    window_keys = object_keys(json_object_map(top.getItem("window")))
+def _hourly_missing(text: Column, keys: Column) -> Column:
+    window_keys = nested_keys(text, "window")
     nested = F.when(window_keys.isNotNull(),
                     missing_keys(window_keys, WINDOW_REQUIRED, prefix="window."))
     return F.concat(missing_keys(keys, HOURLY_REQUIRED),
                     F.coalesce(nested, F.array().cast("array<string>")))
 
 
-def missing_for_topic(topic: Column, top: Column) -> Column:
+def missing_for_topic(topic: Column, text: Column, keys: Column) -> Column:
     """Absent required keys of a message of any of the three topics.
 
-    ``top`` is the message's top-level key map (see ``json_object_map``).
+    ``text`` is the message value as text and ``keys`` its top-level keys
+    (see ``json_keys``); the window object is read only for hourly messages.
     """
-    keys = object_keys(top)
     return (F.when(topic == F.lit(OBSERVATIONS_TOPIC), missing_keys(keys, OBSERVATION_REQUIRED))
              .when(topic == F.lit(METRICS_TOPIC), missing_keys(keys, METRICS_REQUIRED))
-             .when(topic == F.lit(HOURLY_TOPIC), _hourly_missing(top, keys)))
+             .when(topic == F.lit(HOURLY_TOPIC), _hourly_missing(text, keys)))
 
 
 def validate_messages(df: DataFrame, topic: str | None = None) -> DataFrame:
@@ -74,15 +74,16 @@ def validate_messages(df: DataFrame, topic: str | None = None) -> DataFrame:
     ``topic`` column routes each row to its topic's rule.
     """
     topic_col = F.lit(topic) if topic else F.col("topic")
-    staged = evaluate_once(df, "_top", json_object_map(utf8_text("value")))
-    staged = staged.withColumn("_missing", missing_for_topic(topic_col, F.col("_top")))
-    malformed = F.col("_top").isNull()
+    staged = evaluate_once(df, "_keys", json_keys(utf8_text("value")))
+    staged = staged.withColumn("_missing", missing_for_topic(topic_col, utf8_text("value"),
+                                                             F.col("_keys")))
+    malformed = F.col("_keys").isNull()
     return staged.withColumns({
         "outcome": F.when(malformed, F.lit(MALFORMED))
                     .when(F.size("_missing") == 0, F.lit(STORED))
                     .otherwise(F.lit(MISSING_KEYS)),
         "missing": F.when(~malformed, F.col("_missing")),
-    }).drop("_top", "_missing")
+    }).drop("_keys", "_missing")
 
 
 def rejected_messages(df: DataFrame, topic: str) -> DataFrame:
