@@ -10,6 +10,7 @@ MET = "weather.metrics"
 HOUR = "weather.hourly"
 
 
+# Observation messages below are made up for the tests, including the broken ones.
 def _full_observation(**over):
     row = {"city": "Oslo", "country": "NO", "temperature": 1.5, "feels_like": 0.5,
            "temp_min": 1.0, "temp_max": 2.0, "pressure": 1010, "humidity": 80,

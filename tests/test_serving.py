@@ -20,6 +20,7 @@ def t(h, m=0):
     return datetime(2026, 3, 1, h, m)
 
 
+# History rows below are made up for the tests.
 def _tables(spark):
     hourly = spark.createDataFrame([
         (1, "A", t(10), t(11), 15.0, 10.0, 20.0, 50.0, 40, 60),

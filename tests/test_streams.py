@@ -15,6 +15,7 @@ from skymetrics.streaming import jobs
 OBS = "weather.observations"
 
 
+# Observation messages below are made up for the tests.
 def _obs_value(ts, temp, city="Oslo"):
     return json.dumps({"city": city, "country": "NO", "temperature": temp, "feels_like": temp,
                        "temp_min": temp, "temp_max": temp, "pressure": 1000, "humidity": 50,
@@ -163,7 +164,7 @@ def test_metrics_stream_restart_neither_skips_nor_repeats(spark, tmp_path):
         jobs.run_to_end([jobs.start_comfort_metrics(source, sinks, {"availableNow": True})])
 
     run()
-    _write_batch(spark, src, 1, [_obs_value("11:00", 4), "{not json"], 2)
+    _write_batch(spark, src, 1, [_obs_value("11:00", 4), "{not json"], 2)   # broken on purpose
     run()
     stored = spark.read.parquet(sinks.table("comfort_metrics"))
     # the value that is not a JSON object (offset 3) gives no metrics
