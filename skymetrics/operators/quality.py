@@ -80,8 +80,7 @@ def _ok_bodies(responses: DataFrame) -> DataFrame:
 def multi_condition_responses(responses: DataFrame) -> DataFrame:
     """Successful responses listing two or more conditions, with the ignored ones."""
     raw = F.from_json(F.col("top").getItem("weather"), "array<string>")
-    parsed = (_ok_bodies(responses)
-              .select("response_id", raw.alias("raw"))
+    parsed = (evaluate_once(_ok_bodies(responses).select("response_id", "top"), "raw", raw)
               .where(F.size("raw") >= 2))
     descriptions = F.transform("raw", lambda w: F.get_json_object(w, "$.description"))
     out = parsed.select(
@@ -96,9 +95,10 @@ def timezone_offset_changes(responses: DataFrame,
                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Responses whose reported UTC offset differs from the city's previous response."""
     tz = F.from_json("body", "timezone int")["timezone"]
-    rows = (_ok_bodies(responses)
-            .select("response_id", "city", "fetched_at", tz.alias("tz"))
+    bodies = _ok_bodies(responses).select("response_id", "city", "fetched_at", "body")
+    rows = (evaluate_once(bodies, "tz", tz)
             .where(F.col("tz").isNotNull())
+            .select("response_id", "city", "fetched_at", "tz")
             .dropDuplicates(["response_id"]))
     ordered = with_previous(rows, ["city"], ["fetched_at", "response_id"], ["tz"],
                             rows_per_bucket=rows_per_bucket)
@@ -192,9 +192,10 @@ def late_messages(messages: DataFrame, lateness_seconds: int = 3600,
     """
     text = json_object_text(utf8_text("value"))
     data = F.from_json(text, "city string, timestamp string")
-    rows = (messages.select("partition", "offset", F.col("timestamp").alias("appended_at"),
-                            data.alias("d"))
-                    .select("partition", "offset", "appended_at", F.col("d.city").alias("city"),
+    staged = evaluate_once(messages.select("partition", "offset",
+                                           F.col("timestamp").alias("appended_at"), "value"),
+                           "d", data)
+    rows = (staged.select("partition", "offset", "appended_at", F.col("d.city").alias("city"),
                             parse_wall_clock("d.timestamp").alias("reading_time"))
                     .where(F.col("city").isNotNull() & F.col("reading_time").isNotNull()))
     ahead = with_max_before(rows, ["city"], ["appended_at", "partition", "offset"],

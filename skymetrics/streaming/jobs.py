@@ -118,7 +118,10 @@ def start_comfort_metrics(observations: DataFrame, sinks: Sinks,
 
 def hourly_windows(observations: DataFrame, watermark: str | None = None) -> DataFrame:
     """Running hourly statistics per city from observation messages."""
-    decoded = messages.decode_observations(observations).where(F.col("timestamp").isNotNull())
+    # only JSON objects can carry a reading time; deciding that once keeps the
+    # reading-time filter from parsing the message a second time
+    decoded = (messages.decode_observations(observations, objects_only=True)
+               .where(F.col("timestamp").isNotNull()))
     if watermark:
         decoded = decoded.withWatermark("timestamp", watermark)
     return windowed_stats(decoded)

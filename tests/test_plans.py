@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, aggregations shuffle once, no Python in transforms."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from skymetrics.plans import history, serving
@@ -73,3 +75,17 @@ def test_parsing_jobs_filter_at_the_scan_below_the_spread(spark, data_root):
     assert "EqualTo(status,200)" in plan
     assert "ReadSchema: struct<response_id:bigint,status:int,body:string,fetched_at:timestamp>" \
         in plan
+
+
+def test_filters_never_parse_json_again(spark, data_root):
+    from skymetrics.operators import quality
+    from skymetrics.streaming import jobs
+    base = f"{data_root}/sf0.001"
+    topic = spark.read.parquet(f"{base}/topic_messages.parquet")
+    obs = topic.where(F.col("topic") == "weather.observations")
+    resp = spark.read.parquet(f"{base}/api_responses.parquet")
+    for df in [jobs.hourly_windows(obs), jobs.comfort_metrics(obs),
+               quality.multi_condition_responses(resp)]:
+        filters = [line for line in _plan(df).split("\n")
+                   if re.match(r"^[\s+\-:*()0-9]*Filter ", line)]
+        assert filters and not any("from_json" in line for line in filters)
