@@ -48,42 +48,45 @@ def _object_text(value: str = "value") -> Column:
     return json_object_text(utf8_text(value))
 
 
-def _hourly_missing(text: Column, keys: Column) -> Column:
-    window_keys = nested_keys(text, "window")
+def _hourly_missing(keys: Column, window_keys: Column) -> Column:
     nested = F.when(window_keys.isNotNull(),
                     missing_keys(window_keys, WINDOW_REQUIRED, prefix="window."))
     return F.concat(missing_keys(keys, HOURLY_REQUIRED),
                     F.coalesce(nested, F.array().cast("array<string>")))
 
 
-def missing_for_topic(topic: Column, text: Column, keys: Column) -> Column:
+def missing_for_topic(topic: Column, keys: Column, window_keys: Column) -> Column:
     """Absent required keys of a message of any of the three topics.
 
-    ``text`` is the message value as text and ``keys`` its top-level keys
-    (see ``json_keys``); the window object is read only for hourly messages.
+    ``keys`` are the value's top-level keys (see ``json_keys``) and
+    ``window_keys`` those of its window object (read for hourly messages).
     """
     return (F.when(topic == F.lit(OBSERVATIONS_TOPIC), missing_keys(keys, OBSERVATION_REQUIRED))
              .when(topic == F.lit(METRICS_TOPIC), missing_keys(keys, METRICS_REQUIRED))
-             .when(topic == F.lit(HOURLY_TOPIC), _hourly_missing(text, keys)))
+             .when(topic == F.lit(HOURLY_TOPIC), _hourly_missing(keys, window_keys)))
 
 
 def validate_messages(df: DataFrame, topic: str | None = None) -> DataFrame:
     """Add ``outcome`` (stored, missing_keys, malformed) and ``missing`` to each message.
 
     ``topic`` fixes the topic of every row (one-topic input); otherwise the
-    ``topic`` column routes each row to its topic's rule.
+    ``topic`` column routes each row to its topic's rule.  The value's keys
+    are read once per message, so filters on the outcome reuse them.
     """
     topic_col = F.lit(topic) if topic else F.col("topic")
-    staged = evaluate_once(df, "_keys", json_keys(utf8_text("value")))
-    staged = staged.withColumn("_missing", missing_for_topic(topic_col, utf8_text("value"),
-                                                             F.col("_keys")))
-    malformed = F.col("_keys").isNull()
+    text = utf8_text("value")
+    keys = F.struct(json_keys(text).alias("top"),
+                    F.when(topic_col == F.lit(HOURLY_TOPIC), nested_keys(text, "window"))
+                     .alias("window"))
+    staged = evaluate_once(df, "_keys", keys)
+    missing = missing_for_topic(topic_col, F.col("_keys.top"), F.col("_keys.window"))
+    malformed = F.col("_keys.top").isNull()
     return staged.withColumns({
         "outcome": F.when(malformed, F.lit(MALFORMED))
-                    .when(F.size("_missing") == 0, F.lit(STORED))
+                    .when(F.size(missing) == 0, F.lit(STORED))
                     .otherwise(F.lit(MISSING_KEYS)),
-        "missing": F.when(~malformed, F.col("_missing")),
-    }).drop("_keys", "_missing")
+        "missing": F.when(~malformed, missing),
+    }).drop("_keys")
 
 
 def rejected_messages(df: DataFrame, topic: str) -> DataFrame:
@@ -148,12 +151,14 @@ def key_mismatches(df: DataFrame) -> DataFrame:
     (hourly), ``yyyy-MM-ddTHH:mm:ss.SSSZ`` rewritten as ``yyyy-MM-dd HH:mm:ss``
     with the same digits; null when that field is absent or not in that form.
     """
-    text = _object_text()
+    staged = evaluate_once(df.where(F.col("topic").isin(METRICS_TOPIC, HOURLY_TOPIC)),
+                           "_text", _object_text())
+    text = F.col("_text")
     inner = (F.when(F.col("topic") == METRICS_TOPIC, F.get_json_object(text, "$.timestamp"))
               .when(F.col("topic") == HOURLY_TOPIC, F.get_json_object(text, "$.window.start")))
     pattern = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})\.\d{3}Z$"
     expected = F.when(inner.rlike(pattern), F.regexp_replace(inner, pattern, "$1 $2"))
-    out = (df.where(F.col("topic").isin(METRICS_TOPIC, HOURLY_TOPIC) & text.isNotNull())
+    out = (staged.where(text.isNotNull())
              .select("topic", "partition", "offset",
                      F.col("key").cast("string").alias("key_text"),
                      expected.alias("expected_key")))

@@ -84,8 +84,13 @@ def test_filters_never_parse_json_again(spark, data_root):
     topic = spark.read.parquet(f"{base}/topic_messages.parquet")
     obs = topic.where(F.col("topic") == "weather.observations")
     resp = spark.read.parquet(f"{base}/api_responses.parquet")
+    from skymetrics.operators import messages
     for df in [jobs.hourly_windows(obs), jobs.comfort_metrics(obs),
-               quality.multi_condition_responses(resp)]:
+               quality.multi_condition_responses(resp), messages.reject_counts(topic),
+               messages.rejected_messages(topic, "weather.hourly"),
+               messages.key_mismatches(topic)]:
         filters = [line for line in _plan(df).split("\n")
                    if re.match(r"^[\s+\-:*()0-9]*Filter ", line)]
-        assert filters and not any("from_json" in line for line in filters)
+        assert filters
+        for parse in ("from_json", "get_json_object", "jsonObjectKeys"):
+            assert not any(parse in line for line in filters)
