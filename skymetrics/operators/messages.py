@@ -156,9 +156,11 @@ def key_mismatches(df: DataFrame) -> DataFrame:
     text = F.col("_text")
     inner = (F.when(F.col("topic") == METRICS_TOPIC, F.get_json_object(text, "$.timestamp"))
               .when(F.col("topic") == HOURLY_TOPIC, F.get_json_object(text, "$.window.start")))
+    staged = evaluate_once(staged.where(text.isNotNull()), "_inner", inner)
+    inner = F.col("_inner")
     pattern = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})\.\d{3}Z$"
     expected = F.when(inner.rlike(pattern), F.regexp_replace(inner, pattern, "$1 $2"))
-    out = (staged.where(text.isNotNull())
+    out = (staged
              .select("topic", "partition", "offset",
                      F.col("key").cast("string").alias("key_text"),
                      expected.alias("expected_key")))
