@@ -21,10 +21,14 @@ from skymetrics.streaming import jobs
 DRAIN = {"availableNow": True}
 
 
-def _observations(spark: SparkSession, base: str) -> DataFrame:
+def _observations(spark: SparkSession, base: str, topic_path: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The observation topic as a stream: ``topic_path``, else the base folder's topic table."""
     use_utc(spark)
-    path = table_path(base, "topic_messages")
-    return spread_stream(stream_topics(spark, [OBSERVATIONS_TOPIC], path), path)
+    path = topic_path or table_path(base, "topic_messages")
+    stream = stream_topics(spark, [OBSERVATIONS_TOPIC], path,
+                           max_files_per_trigger=max_files_per_trigger)
+    return spread_stream(stream, path)
 
 
 def comfort_metrics_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -36,10 +40,11 @@ def comfort_metrics_stream(spark: SparkSession, base: str, out: str | None = Non
 
 
 def _hourly(spark: SparkSession, base: str, out: str | None, job: str,
-            watermark: str | None) -> DataFrame:
+            watermark: str | None, topic_path: str | None = None,
+            max_files_per_trigger: int | None = None) -> DataFrame:
     sinks = jobs.Sinks(output_dir(spark, job, out))
-    jobs.run_to_end([jobs.start_hourly_stats(_observations(spark, base), sinks, DRAIN,
-                                             watermark=watermark)])
+    source = _observations(spark, base, topic_path, max_files_per_trigger)
+    jobs.run_to_end([jobs.start_hourly_stats(source, sinks, DRAIN, watermark=watermark)])
     return spark.read.parquet(sinks.table("hourly_stats"))
 
 
@@ -49,17 +54,30 @@ def hourly_stats_stream(spark: SparkSession, base: str, out: str | None = None)
     return jobs.newest_revisions(changelog).select(*HOURLY_COLUMNS)
 
 
-def hourly_changelog_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Every stored revision of every city-hour window, ordered by ``revision``."""
-    changelog = _hourly(spark, base, out, "hourly_changelog_stream", None)
+def hourly_changelog_stream(spark: SparkSession, base: str, out: str | None = None,
+                            topic_path: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every stored revision of every city-hour window, ordered by ``revision``.
+
+    A topic folder given as ``topic_path`` is replayed in file order,
+    ``max_files_per_trigger`` files per trigger, so each trigger that touches
+    a window adds one revision of it.
+    """
+    changelog = _hourly(spark, base, out, "hourly_changelog_stream", None, topic_path,
+                        max_files_per_trigger)
     return changelog.select(*HOURLY_COLUMNS, F.col("batch_id").alias("revision"))
 
 
 def hourly_stats_watermarked_stream(spark: SparkSession, base: str, out: str | None = None,
-                                    lateness: str = "1 hour") -> DataFrame:
-    """Hourly statistics with bounded state: readings later than the watermark are dropped."""
+                                    lateness: str = "1 hour", topic_path: str | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly statistics with bounded state: readings later than the watermark are dropped.
+
+    The watermark moves between triggers, so only a replay in several
+    triggers (``topic_path`` with ``max_files_per_trigger``) can drop rows.
+    """
     changelog = _hourly(spark, base, out, "hourly_stats_watermarked_stream",
-                        jobs.watermark_delay(lateness))
+                        jobs.watermark_delay(lateness), topic_path, max_files_per_trigger)
     return jobs.newest_revisions(changelog).select(*HOURLY_COLUMNS)
 
 
