@@ -177,3 +177,17 @@ def test_metrics_stream_restart_neither_skips_nor_repeats(spark, tmp_path):
     assert key.decode() == "2026-03-01 12:00:00"
     # humidity 0 has no dew point, so the key is left out; 3 C with 5 m/s is windy
     assert "dew_point" not in value and abs(value["wind_chill"] - 1.8139) < 1e-4
+
+
+def test_replayed_topic_folder_revises_across_triggers(spark, tmp_path):
+    from skymetrics.plans import streams
+    src = str(tmp_path / "topic")
+    os.makedirs(src)
+    _write_batch(spark, src, 0, [_obs_value("10:05", 10), _obs_value("11:00", 1)], 0)
+    _write_batch(spark, src, 1, [_obs_value("10:35", 20)], 2)
+    changelog = streams.hourly_changelog_stream(spark, None, out=str(tmp_path / "out"),
+                                                topic_path=src, max_files_per_trigger=1)
+    ten = sorted((r["revision"], r["avg_temperature"]) for r in changelog.collect()
+                 if r["window_start"].hour == 10)
+    assert ten == [(0, 10.0), (1, 15.0)]
+    assert changelog.count() == 3
