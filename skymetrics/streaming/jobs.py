@@ -68,12 +68,23 @@ class Sinks:
             write_jdbc(df, self.jdbc_url, name, self.jdbc_properties or {})
 
 
+CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def prefer_rocksdb(spark: SparkSession) -> None:
-    """Keep large state in RocksDB unless the session already chose a provider."""
+    """Keep large state in RocksDB unless the session already chose a provider.
+
+    With RocksDB, each trigger commits only the changed state (changelog
+    checkpointing) instead of a full snapshot, unless the session says
+    otherwise; this cuts the commit time of every trigger.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    if spark.conf.get(key) == ROCKSDB_PROVIDER and not spark.conf.get(
+            CHANGELOG_CHECKPOINTING, None):
+        spark.conf.set(CHANGELOG_CHECKPOINTING, "true")
 
 
 def _start(df: DataFrame, name: str, sinks: Sinks, handler: Callable[[DataFrame, int], None],
