@@ -94,3 +94,14 @@ def test_filters_never_parse_json_again(spark, data_root):
         assert filters
         for parse in ("from_json", "get_json_object", "jsonObjectKeys"):
             assert not any(parse in line for line in filters)
+
+
+def test_spreading_adds_no_shuffle_to_a_scan_with_enough_splits(spark):
+    from skymetrics.plans.common import spread_rows
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert "Exchange" not in _plan(spread_rows(many))
+    few = spark.range(0, 1000, numPartitions=1)
+    spread = spread_rows(few)
+    assert "RoundRobinPartitioning" in _plan(spread)
+    assert spread.rdd.getNumPartitions() == cores
