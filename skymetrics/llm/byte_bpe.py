@@ -51,6 +51,18 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+def split_pieces(text: str) -> list[str]:
+    """Cut a text before each space that a visible character follows; no match of the split pattern spans a cut."""
+    first, *rest = text.split(" ")
+    out = [first]
+    for part in rest:
+        if part and not part[0].isspace():
+            out.append(" " + part)
+        else:
+            out[-1] += " " + part
+    return out
+
+
 class _Table:
     """Byte strings by number, looked up for many numbers at once."""
 
@@ -92,18 +104,6 @@ class ByteBpe:
     def _printable(self, token: bytes) -> str:
         return token.decode("latin-1").translate(self._characters)
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """Cut a text before each space that a visible character follows."""
-        first, *rest = text.split(" ")
-        out = [first]
-        for part in rest:
-            if part and not part[0].isspace():
-                out.append(" " + part)
-            else:
-                out[-1] += " " + part
-        return out
-
     def _hold(self, pieces: set[str]) -> None:
         """Encode pieces that aren't held yet, each distinct match of the pattern once."""
         matches = {piece: self._split.findall(piece) for piece in pieces}
@@ -114,7 +114,7 @@ class ByteBpe:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of one text."""
-        pieces = self._pieces(text or "")
+        pieces = split_pieces(text or "")
         missing = set(pieces).difference(self._held)
         if missing:
             if len(self._held) > HELD_PIECES:
@@ -154,7 +154,7 @@ def _codec(lines: bytes, pattern: str) -> ByteBpe:
     return _codecs[key]
 
 
-def _vocabulary(spark: SparkSession, path: str | None):
+def vocabulary(spark: SparkSession, path: str | None):
     """The rank file, read once on the driver (it has a fixed size of about 1 MB) and sent to the tasks."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
         return spark.sparkContext.broadcast(file.read())
@@ -167,7 +167,7 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = SPLIT_PATTERN,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, ids, starts, ends)`` per row: token ids and each token's character offsets."""
-    lines = _vocabulary(docs.sparkSession, path)
+    lines = vocabulary(docs.sparkSession, path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(lines.value, pattern)
@@ -187,7 +187,7 @@ def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = SP
 
 def decode_documents(encoded: DataFrame, path: str | None = None, id_column: str = "doc_id") -> DataFrame:
     """``(id, text)`` per row of token ids, the reverse of :func:`encode_documents`; null ids give an empty text."""
-    lines = _vocabulary(encoded.sparkSession, path)
+    lines = vocabulary(encoded.sparkSession, path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(lines.value, SPLIT_PATTERN)
@@ -206,7 +206,7 @@ def encoding_digests(docs: DataFrame, path: str | None = None, pattern: str = SP
     ``(id, n_tokens, ids_sha256, decoded_sha256)``: digests of the ids as
     decimal numbers joined by commas, and of the decoded bytes.
     """
-    lines = _vocabulary(docs.sparkSession, path)
+    lines = vocabulary(docs.sparkSession, path)
 
     def digest(parts: Iterable[bytes]) -> str:
         found = hashlib.sha256()
