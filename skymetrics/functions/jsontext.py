@@ -39,6 +39,20 @@ def object_keys(obj_map: Column) -> Column:
     return F.map_keys(obj_map)
 
 
+def _is_whole_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object: nothing after it, and no single-quoted strings.
+
+    The parsers stop at the object's end and accept single quotes.  Put
+    inside another object, the text must leave that one's two keys as they
+    are; only a text with a single quote is also parsed without that leniency.
+    """
+    wrapped = F.concat(F.lit('{"_v":'), text, F.lit(',"_end":0}'))
+    keys = F.coalesce(F.json_object_keys(wrapped), F.map_keys(json_object_map(wrapped)))
+    strict = F.from_json(wrapped, "_v string, _end int", {"allowSingleQuotes": "false"})
+    return ((keys == F.array(F.lit("_v"), F.lit("_end")))
+            & (~F.contains(text, F.lit("'")) | strict["_end"].isNotNull()))
+
+
 def json_keys(text: Column | str) -> Column:
     """Top-level keys of the outermost JSON object; null unless the text is one object.
 
@@ -46,15 +60,21 @@ def json_keys(text: Column | str) -> Column:
     third of the cost of parsing into a map.  It rejects a few texts that
     the map parser accepts (such as a bare ``NaN`` number), so only when it
     gives null is the text parsed again into a map, which keeps the two
-    views of "one JSON object" identical.
+    views of "one JSON object" identical.  A flat object whose first closing
+    brace ends the text needs no second look at what follows it.
     """
     t = _col(text)
-    return F.coalesce(F.json_object_keys(t), F.map_keys(json_object_map(t)))
+    keys = F.coalesce(F.json_object_keys(t), F.map_keys(json_object_map(t)))
+    flat = (F.instr(t, "}") == F.length(t)) & ~F.contains(t, F.lit("'"))
+    return F.when(flat | _is_whole_object(t), keys)
 
 
 def nested_keys(text: Column | str, key: str) -> Column:
-    """Keys of the object under top-level ``key``; null when absent, null or not an object."""
-    return json_keys(F.get_json_object(_col(text), f"$.{key}"))
+    """Keys of the object under top-level ``key``; null when absent, null or not an object.
+
+    A text value that looks like an object is still a text.
+    """
+    return F.map_keys(F.from_json(_col(text), f"`{key}` {OBJECT_MAP}")[key])
 
 
 def json_object_text(text: Column | str) -> Column:

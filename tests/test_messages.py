@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from skymetrics.operators import encode, messages
@@ -129,3 +130,33 @@ def test_key_mismatches(spark):
     rows = {r["offset"]: r for r in messages.key_mismatches(df).collect()}
     assert sorted(rows) == [1, 2, 3]
     assert rows[3]["expected_key"] is None and rows[2]["key_text"] is None
+
+
+# Complete messages made up for the test, then damaged on purpose.
+METRICS_TEXT = '{"city": "L\'Aquila", "timestamp": "2026-03-01T10:00:00.000Z", "heat_index": 1.5, "dew_point": null, "wind_chill": 2}'
+HOURLY_TEXT = ('{"window": {"start": "2026-03-01T10:00:00.000Z", "end": "2026-03-01T11:00:00.000Z"}, "city": "Oslo", "avg_temperature": 1,'
+               ' "min_temperature": 1, "max_temperature": 1, "avg_humidity": 1, "min_humidity": 1, "max_humidity": 1}')
+
+
+@pytest.mark.parametrize("text", [METRICS_TEXT, HOURLY_TEXT])
+def test_a_value_is_exactly_one_json_object(spark, text):
+    from skymetrics.functions.jsontext import json_keys
+    whole = [text, f" {text}\n", text.replace("1", "NaN", 1) if "window" not in text else text]
+    damaged = [f"{text} junk", f"{text}{text}", f"{text} {text}", f"{text}}}", text.replace('"', "'"), f"[{text}]", f"{text},", '"text"', "7",
+               "null", "", " ", text[:-1]]
+    rows = spark.createDataFrame([(t,) for t in whole + damaged], "t string").select("t", json_keys("t").alias("k")).collect()
+    assert [r["t"] for r in rows if r["k"] is None] == damaged
+
+
+def test_damaged_values_are_malformed_everywhere(spark):
+    values = [METRICS_TEXT, METRICS_TEXT + " junk", METRICS_TEXT + METRICS_TEXT]
+    df = spark.createDataFrame([("weather.metrics", 0, i, bytearray(v.encode())) for i, v in enumerate(values)],
+                               "topic string, partition int, offset long, value binary")
+    assert {r["offset"]: r["outcome"] for r in messages.validate_messages(df).collect()} == {0: "stored", 1: "malformed", 2: "malformed"}
+    assert [r["offset"] for r in messages.decode_metrics(df).where("city IS NOT NULL").collect()] == [0]
+
+
+def test_a_text_window_has_no_keys_to_check(spark):
+    text = HOURLY_TEXT.replace('{"start": "2026-03-01T10:00:00.000Z", "end": "2026-03-01T11:00:00.000Z"}', '"{}"')
+    df = spark.createDataFrame([("weather.hourly", bytearray(t.encode())) for t in (text, text.replace('"{}"', "{}"))], "topic string, value binary")
+    assert [r["missing"] for r in messages.validate_messages(df).collect()] == [[], ["window.start", "window.end"]]
