@@ -6,7 +6,7 @@ aggregation of (state union batch) with that order, so it is associative,
 commutative and idempotent: any batch split or order gives the same state,
 and merging a batch again changes nothing.  Each merge writes a new
 committed version of the state, so a failed merge leaves the previous state
-readable.
+readable, and a merge that another overtook is done again on the newer state.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skymetrics.operators.latest import latest_per_key
-from skymetrics.sinks.tables import read_latest_version, write_new_version
+from skymetrics.sinks.tables import StaleVersion, latest_version, version_path, write_new_version
 
 STATE_COLUMNS = ["city", "id", "timestamp", "temperature", "humidity", "wind_speed",
                  "description"]
@@ -28,7 +28,14 @@ def merge_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_per_key(rows, "timestamp")
 
 
-def merge_into_table(spark: SparkSession, root: str, batch: DataFrame) -> str:
-    """Merge ``batch`` into the versioned state table at ``root``; returns the new version."""
-    state = read_latest_version(spark, root)
-    return write_new_version(merge_latest(state, batch), root, sort_within=["city"])
+def merge_into_table(spark: SparkSession, root: str, batch: DataFrame, attempts: int = 10) -> str:
+    """Merge ``batch`` into the versioned state table at ``root``; returns the new version's path."""
+    for attempt in range(1, attempts + 1):
+        number = latest_version(spark, root)
+        path = version_path(spark, root, number)
+        state = spark.read.parquet(path) if path else None
+        try:
+            return write_new_version(merge_latest(state, batch), root, sort_within=["city"], built_on=number)
+        except StaleVersion:
+            if attempt == attempts:
+                raise

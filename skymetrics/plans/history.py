@@ -197,11 +197,15 @@ def metrics_history_reconcile(spark: SparkSession, base: str) -> DataFrame:
                                        load(spark, base, "observation_history"))
 
 
-def latest_conditions_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Merge the observation history into a per-city latest-state table and read it back."""
+def latest_conditions_upsert(spark: SparkSession, base: str, out: str | None = None, batches: int = 3) -> DataFrame:
+    """Merge the observation history, dealt into ``batches``, into a per-city latest-state table and read it back.
+
+    The first batch is merged once more at the end, as after a retry; that changes nothing.
+    """
     root = output_dir(spark, "latest_conditions_upsert", out)
-    upsert.merge_into_table(spark, root, load(spark, base, "observation_history")
-                            .where(F.col("city").isNotNull()))
+    history = load(spark, base, "observation_history").where(F.col("city").isNotNull())
+    for i in [*range(batches), 0]:
+        upsert.merge_into_table(spark, root, history.where(F.pmod("id", F.lit(batches)) == i))
     return read_latest_version(spark, root).select(*upsert.STATE_COLUMNS)
 
 

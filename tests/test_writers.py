@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from skymetrics.operators import compact, upsert
 from skymetrics.plans import history
-from skymetrics.sinks.tables import latest_version_path
+from skymetrics.sinks.tables import latest_version, latest_version_path
 
 
 def test_compaction_keeps_rows_and_is_idempotent(spark, data_root, tmp_path):
@@ -46,6 +46,24 @@ def test_merge_is_order_and_split_invariant(spark, data_root, tmp_path):
     assert state.exceptAll(whole).count() == 0 and whole.exceptAll(state).count() == 0
 
 
+def test_an_overtaken_merge_loses_nothing(spark, tmp_path, monkeypatch):
+    schema = "city string, id long, timestamp timestamp, temperature float, humidity int, wind_speed float, description string"
+    one, other = (spark.createDataFrame([(city, 1, None, 1.0, 1, 1.0, "x")], schema) for city in ("a", "b"))
+    root = str(tmp_path / "overtaken")
+    plain, calls = upsert.merge_latest, []
+
+    def merge_after_another(state, batch):
+        calls.append(state)
+        if len(calls) == 1:  # a second merge starts from the same version and commits first
+            upsert.merge_into_table(spark, root, other)
+        return plain(state, batch)
+
+    monkeypatch.setattr(upsert, "merge_latest", merge_after_another)
+    upsert.merge_into_table(spark, root, one)
+    assert len(calls) == 3 and latest_version(spark, root) == 2
+    assert sorted(r["city"] for r in spark.read.parquet(latest_version_path(spark, root)).collect()) == ["a", "b"]
+
+
 def test_dedupe_history_keeps_all_columns(spark, data_root, tmp_path):
     root = str(tmp_path / "d")
     out = history.dedupe_observation_history(spark, f"{data_root}/odd", out=root)
