@@ -17,7 +17,8 @@ LANDED_COLUMNS = ["response_id", "city", "status", "body", "fetched_at"]
 
 def poll_weather_api(spark: SparkSession, cities: DataFrame, transport: Transport,
                      out: str | None = None, sweeps: int = 1, interval_seconds: float = 300.0,
-                     first_sweep: int = 0, partitions: int | None = None) -> DataFrame:
+                     first_sweep: int = 0, partitions: int | None = None,
+                     pause_seconds: float = 0.0) -> DataFrame:
     """Poll every row of ``cities`` ``sweeps`` times, ``interval_seconds`` apart.
 
     Each sweep is landed as partition ``batch_id=<sweep>`` of ``out/landed``
@@ -32,7 +33,8 @@ def poll_weather_api(spark: SparkSession, cities: DataFrame, transport: Transpor
     for i in range(sweeps):
         started = time.monotonic()
         sweep = first_sweep + i
-        responses = fetch_responses(cities, transport, sweep=sweep, partitions=partitions)
+        responses = fetch_responses(cities, transport, sweep=sweep, partitions=partitions,
+                                    pause_seconds=pause_seconds)
         write_batch_partition(responses, landed, sweep)
         if i + 1 < sweeps:
             time.sleep(max(0.0, interval_seconds - (time.monotonic() - started)))

@@ -1,12 +1,10 @@
 """Polling the weather API: requests spread over Spark tasks, landed as raw responses.
 
-A *transport* answers requests for a batch of cities.  It is a function
-``transport(batch: pandas.DataFrame) -> pandas.DataFrame`` that receives rows
-with at least a ``city`` column (and any other columns of the city table)
-and returns one row per input row with ``status`` (int, or None when no
-answer came back) and ``body`` (text or None), in input order.
-:func:`http_transport` builds the one that calls the live service; tests
-pass their own.
+A *transport* answers one request.  It is a function ``transport(row: dict) ->
+(status, body)`` that receives a row of the city table, with at least its
+``city``, and returns the HTTP status (None when no answer came back) and the
+text (or None).  :func:`http_transport` builds the one that calls the live
+service; tests pass their own.
 
 Two ways to poll:
 
@@ -18,7 +16,8 @@ Two ways to poll:
   and each micro-batch is one sweep whose partitions are slices of the city
   table, read on the executors.  The cadence comes from the query trigger.
 
-Every landed row carries ``fetched_at``, the UTC time of its request.  The
+Every landed row carries ``fetched_at``, the UTC time at which its own answer
+came.  The
 service has no time parameter, so a retried request gets a new answer:
 responses are landed raw before anything is derived from them, and
 ``response_id`` is a hash of (sweep, city), so a retried sweep lands under
@@ -29,88 +28,79 @@ the current weather once.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
-from collections.abc import Callable, Iterator
+import urllib.error
+import urllib.parse
+import urllib.request
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skymetrics.schemas import RESPONSE
 
-Transport = Callable[[pd.DataFrame], pd.DataFrame]
+Transport = Callable[[dict], tuple[int | None, str | None]]
 
 POLL_SOURCE_NAME = "weather_api"
 
 
-def http_transport(url: str, api_key: str, units: str = "metric", timeout: float = 10.0,
-                   pause_seconds: float = 0.0) -> Transport:
-    """A transport making one GET ``url?q=<city>&appid=<key>&units=<units>`` per city.
+def http_transport(url: str, api_key: str, units: str = "metric", timeout: float = 10.0) -> Transport:
+    """A transport making one GET ``url?q=<city>&appid=<key>&units=<units>`` per request.
 
     The caller supplies the service address and key.  A network error or a
-    timeout gives a row with a null status and the error text as body,
-    reported with the failures and never retried here.  ``pause_seconds``
-    is slept after each request of a task.
+    timeout gives a null status and the error text as body, reported with the
+    failures and never retried here.
     """
-    def transport(batch: pd.DataFrame) -> pd.DataFrame:
-        import urllib.error
-        import urllib.parse
-        import urllib.request
-
-        statuses, bodies = [], []
-        for city in batch["city"]:
-            query = urllib.parse.urlencode({"q": city, "appid": api_key, "units": units})
-            try:
-                with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
-                    statuses.append(int(resp.status))
-                    bodies.append(resp.read().decode("utf-8", errors="replace"))
-            except urllib.error.HTTPError as err:
-                statuses.append(int(err.code))
-                bodies.append(err.read().decode("utf-8", errors="replace"))
-            except (urllib.error.URLError, OSError) as err:
-                statuses.append(None)
-                bodies.append(str(err))
-            if pause_seconds:
-                time.sleep(pause_seconds)
-        return pd.DataFrame({"status": statuses, "body": bodies})
+    def transport(row: dict) -> tuple[int | None, str | None]:
+        query = urllib.parse.urlencode({"q": row["city"], "appid": api_key, "units": units})
+        try:
+            with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
+                return int(resp.status), resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as err:
+            return int(err.code), err.read().decode("utf-8", errors="replace")
+        except (urllib.error.URLError, OSError) as err:
+            return None, str(err)
     return transport
 
 
-def _response_id(sweep: Column | int, city: Column) -> Column:
-    return F.xxhash64(F.lit(sweep) if isinstance(sweep, int) else sweep, city)
+def _answers(cities: Iterable[dict], transport: Transport,
+             pause_seconds: float) -> Iterator[tuple[str, int | None, str | None, dt.datetime]]:
+    """Request each city in turn: (city, status, body, time of the answer)."""
+    for i, row in enumerate(cities):
+        if i and pause_seconds:
+            time.sleep(pause_seconds)
+        status, body = transport(row)
+        yield row["city"], status, body, dt.datetime.now(dt.timezone.utc)
 
 
-def _fetch_partitions(transport: Transport):
-    """mapInPandas body: call the transport per Arrow batch and stamp each row's UTC time."""
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pandas as pd_
-
-        for batch in batches:
-            if batch.empty:
-                continue
-            answers = transport(batch)
-            now = pd_.Timestamp.now(tz="UTC")
-            yield pd_.DataFrame({
-                "city": batch["city"].to_numpy(),
-                "status": pd_.array(answers["status"].tolist(), dtype="Int32"),
-                "body": answers["body"].astype(object).to_numpy(),
-                "fetched_at": pd_.Series([now] * len(batch)),
-            })
-    return fetch
+def _response_id(sweep: Column | int, city: Column) -> Column:
+    return F.xxhash64(F.lit(sweep) if isinstance(sweep, int) else sweep, city)
 
 
 def fetch_responses(cities: DataFrame, transport: Transport, sweep: int = 0,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, pause_seconds: float = 0.0) -> DataFrame:
     """One sweep: a request per row of ``cities``; columns as the landed-response table.
 
     ``partitions`` sets how many tasks share the requests (default: the
-    input's partitioning).  Rows are spread by a hash of the city, so a
-    re-run sends the same cities to the same tasks.
+    input's partitioning); each task pauses ``pause_seconds`` between its
+    requests.  Rows are spread by a hash of the city, so a re-run sends the
+    same cities to the same tasks.
     """
     spread = cities.repartition(partitions, "city") if partitions else cities
     schema = T.StructType([f for f in RESPONSE.fields if f.name != "response_id"])
-    fetched = spread.mapInPandas(_fetch_partitions(transport), schema)
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.to_dict("records"))
+        for city, status, body, at in _answers(rows, transport, pause_seconds):
+            yield pd.DataFrame({"city": [city], "status": pd.array([status], dtype="Int32"),
+                                "body": pd.Series([body], dtype=object), "fetched_at": [pd.Timestamp(at)]})
+
+    fetched = spread.mapInPandas(fetch, schema)
     return fetched.select(_response_id(sweep, F.col("city")).alias("response_id"),
                           "city", "status", "body", "fetched_at")
 
@@ -123,7 +113,8 @@ def register_poll_source(spark, transport: Transport) -> str:
     * ``cities``: path of the city table (Parquet with a ``city`` column;
       every column reaches the transport), read by the executors;
     * ``interval_seconds``: length of one sweep (default 300);
-    * ``slices``: number of partitions a sweep is split into (default 8).
+    * ``slices``: number of partitions a sweep is split into (default 8);
+    * ``pause_seconds``: pause between the requests of a slice (default 0).
     """
     from pyspark.sql.datasource import (DataSource, DataSourceStreamReader, InputPartition)
 
@@ -136,6 +127,7 @@ def register_poll_source(spark, transport: Transport) -> str:
             self.cities = options["cities"]
             self.interval = float(options.get("interval_seconds", "300"))
             self.slices = int(options.get("slices", "8"))
+            self.pause = float(options.get("pause_seconds", "0"))
 
         def _sweep_now(self) -> int:
             return int(time.time() // self.interval)
@@ -150,24 +142,14 @@ def register_poll_source(spark, transport: Transport) -> str:
             return [SweepSlice(end["sweep"], i, self.slices) for i in range(self.slices)]
 
         def read(self, partition: SweepSlice):
-            import datetime as dt
-            import zlib
-
-            import pandas as pd_
-            import pyarrow.parquet as pq
-
-            table = pq.read_table(self.cities).to_pandas()
-            table = table[table["city"].notna()]
-            slot = table["city"].map(lambda c: zlib.crc32(c.encode("utf-8")) % partition.count)
-            mine = table[slot == partition.index].reset_index(drop=True)
-            if mine.empty:
-                return
-            answers = transport(mine)
-            now = dt.datetime.now(dt.timezone.utc)
-            for city, status, body in zip(mine["city"], answers["status"], answers["body"]):
-                yield (partition.sweep, city, None if pd_.isna(status) else int(status),
-                       None if body is None or (isinstance(body, float) and pd_.isna(body))
-                       else str(body), now)
+            def mine() -> Iterator[dict]:
+                for batch in ds.dataset(self.cities).to_batches():
+                    for row in batch.to_pylist():
+                        if row["city"] is not None and zlib.crc32(row["city"].encode()) % partition.count == partition.index:
+                            yield row
+
+            for answer in _answers(mine(), transport, self.pause):
+                yield (partition.sweep, *answer)
 
         def commit(self, end: dict) -> None:
             pass
@@ -188,7 +170,7 @@ def register_poll_source(spark, transport: Transport) -> str:
 
 
 def poll_stream(spark, transport: Transport, cities_path: str, interval_seconds: float = 300,
-                slices: int = 8) -> DataFrame:
+                slices: int = 8, pause_seconds: float = 0.0) -> DataFrame:
     """Unbounded stream of landed responses: one sweep over the city table per interval.
 
     Columns are those of the landed-response table plus ``sweep``.
@@ -198,6 +180,7 @@ def poll_stream(spark, transport: Transport, cities_path: str, interval_seconds:
            .option("cities", cities_path)
            .option("interval_seconds", str(interval_seconds))
            .option("slices", str(slices))
+           .option("pause_seconds", str(pause_seconds))
            .load())
     return raw.select(_response_id(F.col("sweep"), F.col("city")).alias("response_id"),
                       "city", "status", "body", "fetched_at", "sweep")
