@@ -15,15 +15,14 @@ monotone expression of the order (for example the hour of the order time):
 The result equals the plain window's.  ``bucket`` must not decrease along
 the order, which holds for a truncation of the leading order column.
 
-By default the buckets follow the data (:func:`with_density_bucket`): each
-key's span of the leading order column is cut into steps sized so that a
-step holds about ``rows_per_bucket`` rows, so a key with a third of all rows
-is cut into many small buckets while a sparse key stays one bucket.
-
-The input is read three times (key statistics, per-bucket summaries, the
-rows themselves), so with ``materialize`` (the default) it is first
-checkpointed to the shared checkpoint folder: expensive upstream work such
-as JSON parsing runs once, and the lineage is cut.  Pass narrow rows.
+By default the buckets follow the data (:func:`with_range_bucket`): rows are
+range-partitioned by key and order from a sample of them, and a bucket is a
+partition.  A key with a third of all rows, or a burst of rows in a few
+minutes, is cut into buckets of about ``rows_per_bucket`` rows like any other.
+
+The input is read several times, so it is checkpointed to the shared
+checkpoint folder first: expensive upstream work such as JSON parsing runs
+once, and the lineage is cut.  Pass narrow rows.
 """
 
 from __future__ import annotations
@@ -39,66 +38,52 @@ _BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 200_000
 
 
-def _as_long(df: DataFrame, name: str) -> Column:
-    dtype = dict(df.dtypes)[name]
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(F.col(name).cast("timestamp"))
-    if dtype == "date":
-        return F.unix_date(F.col(name)).cast("long")
-    return F.col(name).cast("long")
+def with_range_bucket(df: DataFrame, key: Sequence[str], order: Sequence[str],
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``_bucket``, which ascends along (key, order) and holds about ``rows_per_bucket`` rows.
 
-
-def with_density_bucket(df: DataFrame, key: Sequence[str], order_col: str,
-                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``_bucket``: the step of ``order_col`` within its key, about ``rows_per_bucket`` rows each.
-
-    One aggregation gives each key its row count and the range of
-    ``order_col`` (a timestamp, date or integer); the step width is that
-    range times ``rows_per_bucket`` over the count.  The per-key table has
-    one row per key and is joined back (adaptive execution broadcasts it
-    when small and splits a skewed key otherwise).  Rows with a null
-    ``order_col`` get a null bucket, which sorts first like the rows do.
+    Rows that are equal in all these columns share a bucket.
     """
-    key = list(key)
-    pos = _as_long(df, order_col)
-    stats = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_lo"),
-                                 F.max(pos).alias("_hi"))
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    width = F.greatest(F.lit(1.0), F.ceil(span * F.lit(float(rows_per_bucket)) / F.col("_n")))
-    stats = stats.select(*key, F.col("_lo"), width.cast("double").alias("_width"))
-    bucket = F.floor((pos - F.col("_lo")).cast("double") / F.col("_width")).cast("long")
-    return (df.join(stats, key, "left")
-              .select(*df.columns, bucket.alias(_BUCKET)))
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    parts = df.count() // rows_per_bucket + 1
+    return (df.repartitionByRange(parts, *key, *order)
+              .withColumn(_BUCKET, F.spark_partition_id()).checkpoint())
 
 
 def _staged(df: DataFrame, key: list[str], order: list[str], bucket: Column | None,
-            rows_per_bucket: int, materialize: bool) -> DataFrame:
-    if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint()
+            rows_per_bucket: int) -> DataFrame:
     if bucket is None:
-        return with_density_bucket(df, key, order[0], rows_per_bucket)
+        return with_range_bucket(df, key, order, rows_per_bucket)
     return df.withColumn(_BUCKET, bucket)
 
 
+def _with_carry(staged: DataFrame, carry: DataFrame, key: list[str]) -> DataFrame:
+    """Join each bucket's ``_carry`` to its rows; a null key is a key like any other."""
+    carry = carry.withColumnsRenamed({c: f"_c_{c}" for c in [*key, _BUCKET]})
+    same = F.lit(True)
+    for c in [*key, _BUCKET]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_c_{c}"))
+    return staged.join(carry, same, "left")
+
+
 def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str],
                   values: Sequence[str], bucket: Column | None = None, prefix: str = "prev_",
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                  materialize: bool = True) -> DataFrame:
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``prefix + v`` for each of ``values``: that column of the previous row by ``order``.
 
     ``order`` must be a total order within a key (end it with a unique column).
     The first row of a key gets nulls.
     """
     key, order, values = list(key), list(order), list(values)
-    staged = _staged(df, key, order, bucket, rows_per_bucket, materialize)
+    staged = _staged(df, key, order, bucket, rows_per_bucket)
     vals = [F.col(v).alias(f"_v{i}") for i, v in enumerate(values)]
     row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *vals)
     last = staged.groupBy(*key, _BUCKET).agg(F.max(row).alias("_last"))
     carry = last.select(*key, _BUCKET, F.lag("_last").over(
         Window.partitionBy(*key).orderBy(_BUCKET)).alias("_carry"))
     inner = Window.partitionBy(*key, _BUCKET).orderBy(*order)
-    joined = staged.join(carry, [*key, _BUCKET], "left")
+    joined = _with_carry(staged, carry, key)
     prev = F.coalesce(F.lag(F.struct(*vals)).over(inner),
                       F.struct(*[F.col(f"_carry._v{i}").alias(f"_v{i}") for i in range(len(values))]))
     out = joined.withColumn("_prev", prev)
@@ -108,16 +93,15 @@ def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str],
 
 def with_max_before(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str,
                     bucket: Column | None = None, name: str = "max_before",
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                    materialize: bool = True) -> DataFrame:
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the rows before this one in ``order``."""
     key, order = list(key), list(order)
-    staged = _staged(df, key, order, bucket, rows_per_bucket, materialize)
+    staged = _staged(df, key, order, bucket, rows_per_bucket)
     per_bucket = staged.groupBy(*key, _BUCKET).agg(F.max(value).alias("_bucket_max"))
     earlier = Window.partitionBy(*key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*key, _BUCKET, F.max("_bucket_max").over(earlier).alias("_carry"))
     inner = (Window.partitionBy(*key, _BUCKET).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, -1))
-    joined = staged.join(carry, [*key, _BUCKET], "left")
+    joined = _with_carry(staged, carry, key)
     best = F.greatest(F.max(value).over(inner), F.col("_carry"))
     return joined.withColumn(name, best).select(*df.columns, name)

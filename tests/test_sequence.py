@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skymetrics.operators.sequence import with_max_before, with_previous
+from skymetrics.operators.sequence import with_max_before, with_previous, with_range_bucket
 
 
 def _rows(seed, n):
@@ -51,7 +51,7 @@ def _brute(rows):
 
 @settings(max_examples=8, deadline=None)
 @given(st.integers(0, 10_000), st.integers(1, 120), st.integers(1, 7))
-def test_density_buckets_match_brute_force(spark, seed, n, per_bucket):
+def test_range_buckets_match_brute_force(spark, seed, n, per_bucket):
     rnd = random.Random(seed)
     rows = _rows(seed, n)
     # odd rows: null keys, null order values, a burst of equal times in the hot key
@@ -70,13 +70,11 @@ def test_density_buckets_match_brute_force(spark, seed, n, per_bucket):
     assert got_best == want_best
 
 
-def test_density_buckets_split_a_hot_key(spark):
-    from skymetrics.operators.sequence import with_density_bucket
+def test_a_burst_of_a_hot_key_is_split(spark):
     base = datetime(2026, 3, 1)
-    rows = [("hot", base + timedelta(minutes=i)) for i in range(1000)] + [("cold", base)]
-    df = spark.createDataFrame(rows, "k string, ts timestamp")
-    sizes = (with_density_bucket(df, ["k"], "ts", rows_per_bucket=50)
-             .groupBy("k", "_bucket").count().collect())
+    rows = [(i, "hot", base) for i in range(4000)]  # one moment, told apart by id
+    rows += [(-i, "hot", base - timedelta(days=i)) for i in range(1, 30)] + [(9000, "cold", base)]
+    df = spark.createDataFrame(rows, "id long, k string, ts timestamp")
+    sizes = with_range_bucket(df, ["k"], ["ts", "id"], rows_per_bucket=200).groupBy("k", "_bucket").count().collect()
     hot = [r["count"] for r in sizes if r["k"] == "hot"]
-    assert len(hot) >= 15 and max(hot) <= 60
-    assert [r["count"] for r in sizes if r["k"] == "cold"] == [1]
+    assert sum(hot) == 4029 and max(hot) <= 3 * 200
