@@ -35,8 +35,8 @@ def distinct_response_rows(responses: DataFrame) -> DataFrame:
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
-    """Distinct responses whose status is not 200: response_id, city, status, fetched_at."""
-    return (responses.where(F.col("status") != 200)
+    """Distinct responses whose status is not 200 (null included): response_id, city, status, fetched_at."""
+    return (responses.where(~F.col("status").eqNullSafe(200))
                      .select("response_id", "city", "status", "fetched_at")
                      .dropDuplicates(["response_id"]))
 
@@ -51,22 +51,17 @@ def response_status_daily(responses: DataFrame) -> DataFrame:
 def city_coverage_daily(cities: DataFrame, responses: DataFrame) -> DataFrame:
     """Per UTC date: listed cities, how many were requested and how many got a 200.
 
-    Responses are first reduced to one row per (date, city) with an "any 200"
-    flag, so only that small set meets the city list.
+    Responses are read once and reduced to one row per (date, city) with an
+    "any 200" flag; only that small set meets the city list.
     """
     per_city_day = (responses.groupBy(F.to_date("fetched_at").alias("day"), "city")
                              .agg(F.max((F.col("status") == 200).cast("int")).alias("ok")))
-    listed = cities.select("city").distinct()
+    listed = cities.select("city").distinct().withColumn("listed", F.lit(1))
     listed_count = cities.select(F.count(F.lit(1))).scalar()
-    days = per_city_day.select("day").distinct()
-    covered = (per_city_day.join(listed, "city", "left_semi")
-                           .groupBy("day")
-                           .agg(F.count(F.lit(1)).alias("cities_requested"),
-                                F.sum("ok").cast("long").alias("cities_ok")))
-    return (days.join(covered, "day", "left")
-                .select("day", listed_count.cast("long").alias("cities_listed"),
-                        F.coalesce("cities_requested", F.lit(0)).cast("long").alias("cities_requested"),
-                        F.coalesce("cities_ok", F.lit(0)).cast("long").alias("cities_ok")))
+    return (per_city_day.join(listed, "city", "left").groupBy("day")
+            .agg(F.count("listed").alias("cities_requested"),
+                 F.coalesce(F.sum(F.col("ok") * F.col("listed")), F.lit(0)).cast("long").alias("cities_ok"))
+            .select("day", listed_count.cast("long").alias("cities_listed"), "cities_requested", "cities_ok"))
 
 
 def _ok_bodies(responses: DataFrame) -> DataFrame:
@@ -123,11 +118,15 @@ def poll_gaps(responses: DataFrame, threshold_seconds: int = 6 * 3600,
                         F.floor(F.col("_micros") / F.lit(1_000_000)).cast("long").alias("gap_seconds")))
 
 
-def approx_hourly_distinct_cities(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC hour, an HyperLogLog++ estimate of cities with a successful response."""
+def hourly_distinct_cities(responses: DataFrame) -> DataFrame:
+    """Per UTC hour, the exact number of cities with a successful response.
+
+    Rows are reduced to distinct (hour, city) pairs before the shuffle, so
+    what is shuffled is small and no estimate is needed.
+    """
     return (responses.where(F.col("status") == 200)
-                     .groupBy(F.date_trunc("hour", "fetched_at").alias("hour"))
-                     .agg(F.approx_count_distinct("city", rsd).alias("cities_estimate")))
+                     .select(F.date_trunc("hour", "fetched_at").alias("hour"), "city").distinct()
+                     .groupBy("hour").agg(F.count("city").alias("cities_estimate")))
 
 
 def strip_accents_udf():

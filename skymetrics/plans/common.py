@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymetrics.session import new_work_dir, use_utc
@@ -14,56 +14,30 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work (JSON parsing).
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Deal rows round-robin into ``min_partitions`` if the scan has fewer (default: a task per core).
 
-    A table stored as a few large row groups scans as a few splits, so one
-    task would parse every body.  When the scan has fewer splits than the
-    cluster has cores, rows are dealt round-robin to that many partitions;
-    a large table already scans as far more splits than cores and is left
-    as it is, so no shuffle is added at scale.  Filters and column pruning
-    still reach the scan below the repartition.
+    For CPU-heavy work per row, such as JSON parsing: a table stored as a few
+    large row groups scans as a few splits, and one task would parse every
+    body.  Filters and column pruning still reach the scan below.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= wanted else df.repartition(wanted)
 
 
-def spread_stream(stream: DataFrame, path: str) -> DataFrame:
-    """:func:`spread_rows` for a file stream, judged by a batch scan of the same folder.
-
-    A streaming DataFrame has no partitions to count before it runs, so the
-    folder's batch scan decides.  Kafka sources are split with their
-    ``minPartitions`` option instead.
-    """
-    spark = stream.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if spark.read.parquet(path).rdd.getNumPartitions() >= cores:
-        return stream
-    return stream.repartition(cores)
-
-
-def load_for_parsing(spark: SparkSession, base: str, name: str) -> DataFrame:
+def load_for_parsing(spark: SparkSession, base: str, name: str, min_partitions: int | None = None) -> DataFrame:
     """``load`` for jobs that parse every row's text: see :func:`spread_rows`."""
-    return spread_rows(load(spark, base, name))
+    return spread_rows(load(spark, base, name), min_partitions)
 
 
 def output_dir(spark: SparkSession, job: str, out: str | None) -> str:
     return out.rstrip("/") if out else new_work_dir(spark, job)
 
 
-def busiest_city(spark: SparkSession, base: str) -> str | None:
-    """The city value with the most stored observations (ties to the smaller name).
-
-    Used as the default parameter of the one-city lookups.
-    """
-    row = (load(spark, base, "observation_history").where(F.col("city").isNotNull())
-           .groupBy("city").count()
-           .orderBy(F.col("count").desc(), F.col("city")).select("city").first())
-    return row["city"] if row else None
+def default_city(spark: SparkSession, base: str) -> Column:
+    """The first listed city by name, as a subquery: nothing runs until the lookup does."""
+    return load(spark, base, "city_list").select(F.min("city")).scalar()
 
 
-# Reference SQL for the default lookup city, used inside other reference queries.
-BUSIEST_CITY_SQL = """(SELECT city FROM observation_history WHERE city IS NOT NULL
-  GROUP BY city ORDER BY count(*) DESC, city LIMIT 1)"""
+# The same city inside reference queries.
+DEFAULT_CITY_SQL = "(SELECT min(city) FROM city_list)"

@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from skymetrics.operators import serve
 from skymetrics.operators.latest import latest_for_city, latest_per_key
-from skymetrics.plans.common import BUSIEST_CITY_SQL, busiest_city, load
+from skymetrics.plans.common import DEFAULT_CITY_SQL, default_city, load
 
 
-def _city(spark: SparkSession, base: str, city: str | None) -> str | None:
-    return city if city is not None else busiest_city(spark, base)
+def _city(spark: SparkSession, base: str, city: str | None) -> Column | str:
+    return city if city is not None else default_city(spark, base)
 
 
 def latest_hourly(spark: SparkSession, base: str, city: str | None = None) -> DataFrame:
-    """One city's newest revision of its latest hourly window (default: the busiest city)."""
+    """One city's newest revision of its latest hourly window (default: the first listed city)."""
     return latest_for_city(load(spark, base, "hourly_history"), _city(spark, base, city),
                            "window_end")
 
 
 def latest_metrics(spark: SparkSession, base: str, city: str | None = None) -> DataFrame:
-    """One city's latest comfort metrics row (default: the busiest city)."""
+    """One city's latest comfort metrics row (default: the first listed city)."""
     return latest_for_city(load(spark, base, "metrics_history"), _city(spark, base, city),
                            "timestamp")
 
 
 def latest_observation(spark: SparkSession, base: str, city: str | None = None) -> DataFrame:
-    """One city's latest stored observation (default: the busiest city)."""
+    """One city's latest stored observation (default: the first listed city)."""
     return latest_for_city(load(spark, base, "observation_history"), _city(spark, base, city),
                            "timestamp")
 
@@ -35,7 +35,7 @@ def _latest_one_sql(table: str, time_col: str) -> str:
     return f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (ORDER BY "{time_col}" DESC NULLS LAST, id DESC) AS rn
-  FROM {table} WHERE city = {BUSIEST_CITY_SQL})
+  FROM {table} WHERE city = {DEFAULT_CITY_SQL})
 WHERE rn = 1
 """
 
@@ -110,7 +110,7 @@ WHERE NOT (has_hourly AND has_metrics AND has_observation)
 
 
 def city_lookup(spark: SparkSession, base: str, city: str | None = None) -> DataFrame:
-    """One city's latest rows as 26 labelled text fields (default: the busiest city)."""
+    """One city's latest rows as 26 labelled text fields (default: the first listed city)."""
     return serve.city_lookup(load(spark, base, "hourly_history"),
                              load(spark, base, "metrics_history"),
                              load(spark, base, "observation_history"),

@@ -8,10 +8,13 @@ trigger instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from skymetrics.plans.common import output_dir, spread_stream
+from skymetrics.plans.common import output_dir
 from skymetrics.schemas import HOURLY_COLUMNS, RESPONSE, STORED_OBSERVATION_COLUMNS
 from skymetrics.session import use_utc
 from skymetrics.sources.tables import stream_table, table_path
@@ -20,15 +23,46 @@ from skymetrics.streaming import jobs
 
 DRAIN = {"availableNow": True}
 
+# Bounds of one trigger, so that a long backlog is worked off in steps.
+MAX_FILES_PER_TRIGGER = 200
+MAX_OFFSETS_PER_TRIGGER = 5_000_000
+
+
+def _replayed(stream: DataFrame, min_partitions: int | None) -> DataFrame:
+    """A file stream's rows dealt to ``min_partitions`` tasks (default: one per core), as files are parsed whole."""
+    return stream.repartition(min_partitions or stream.sparkSession.sparkContext.defaultParallelism)
+
+
+def _topics(spark: SparkSession, topics: Sequence[str], path: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+            min_partitions: int | None = None) -> DataFrame:
+    use_utc(spark)
+    return _replayed(stream_topics(spark, topics, path, max_files_per_trigger=max_files_per_trigger), min_partitions)
+
 
 def _observations(spark: SparkSession, base: str, topic_path: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The observation topic as a stream: ``topic_path``, else the base folder's topic table."""
+    return _topics(spark, [OBSERVATIONS_TOPIC], topic_path or table_path(base, "topic_messages"), max_files_per_trigger)
+
+
+def start_live_streams(spark: SparkSession, bootstrap_servers: str, out: str, starting_offsets: str = "latest",
+                       trigger: dict | None = None, max_offsets_per_trigger: int = MAX_OFFSETS_PER_TRIGGER,
+                       min_partitions: int | None = None) -> list[StreamingQuery]:
+    """Run the metrics, hourly-statistics and storage streams against a live broker until stopped.
+
+    ``starting_offsets`` holds for the first start; later ones resume from the
+    checkpoints under ``out``.  The default trigger is every 60 minutes.
+    """
     use_utc(spark)
-    path = topic_path or table_path(base, "topic_messages")
-    stream = stream_topics(spark, [OBSERVATIONS_TOPIC], path,
-                           max_files_per_trigger=max_files_per_trigger)
-    return spread_stream(stream, path)
+    sinks = jobs.Sinks(out, bootstrap_servers=bootstrap_servers)
+    trigger = trigger or {"processingTime": "60 minutes"}
+
+    def topics(names: Sequence[str]) -> DataFrame:
+        return stream_topics(spark, names, bootstrap_servers=bootstrap_servers, starting_offsets=starting_offsets,
+                             max_offsets_per_trigger=max_offsets_per_trigger, min_partitions=min_partitions)
+
+    return [*jobs.start_fan_out(lambda: topics([OBSERVATIONS_TOPIC]), sinks, trigger),
+            jobs.start_store_messages(topics(ALL_TOPICS), sinks, trigger)]
 
 
 def comfort_metrics_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -41,7 +75,7 @@ def comfort_metrics_stream(spark: SparkSession, base: str, out: str | None = Non
 
 def _hourly(spark: SparkSession, base: str, out: str | None, job: str,
             watermark: str | None, topic_path: str | None = None,
-            max_files_per_trigger: int | None = None) -> DataFrame:
+            max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     sinks = jobs.Sinks(output_dir(spark, job, out))
     source = _observations(spark, base, topic_path, max_files_per_trigger)
     jobs.run_to_end([jobs.start_hourly_stats(source, sinks, DRAIN, watermark=watermark)])
@@ -56,12 +90,13 @@ def hourly_stats_stream(spark: SparkSession, base: str, out: str | None = None)
 
 def hourly_changelog_stream(spark: SparkSession, base: str, out: str | None = None,
                             topic_path: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Every stored revision of every city-hour window, ordered by ``revision``.
 
     A topic folder given as ``topic_path`` is replayed in file order,
     ``max_files_per_trigger`` files per trigger, so each trigger that touches
-    a window adds one revision of it.
+    a window adds one revision of it.  With the same ``out``, a later call
+    goes on where the last one ended.
     """
     changelog = _hourly(spark, base, out, "hourly_changelog_stream", None, topic_path,
                         max_files_per_trigger)
@@ -70,7 +105,7 @@ def hourly_changelog_stream(spark: SparkSession, base: str, out: str | None = No
 
 def hourly_stats_watermarked_stream(spark: SparkSession, base: str, out: str | None = None,
                                     lateness: str = "1 hour", topic_path: str | None = None,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
+                                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Hourly statistics with bounded state: readings later than the watermark are dropped.
 
     The watermark moves between triggers, so only a replay in several
@@ -97,10 +132,8 @@ def observation_stream_fan_out(spark: SparkSession, base: str, out: str | None =
 
 def store_topic_messages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Validate and store all three topics; one outcome row per message."""
-    use_utc(spark)
     sinks = jobs.Sinks(output_dir(spark, "store_topic_messages", out))
-    path = table_path(base, "topic_messages")
-    source = spread_stream(stream_topics(spark, list(ALL_TOPICS), path), path)
+    source = _topics(spark, ALL_TOPICS, table_path(base, "topic_messages"))
     jobs.run_to_end([jobs.start_store_messages(source, sinks, DRAIN)])
     return spark.read.parquet(sinks.table("outcomes")).select(
         "topic", "partition", "offset", "outcome", "missing")
@@ -110,8 +143,7 @@ def ingest_response_stream(spark: SparkSession, base: str, out: str | None = Non
     """Ingest landed responses as a stream; one observation per usable response_id."""
     use_utc(spark)
     sinks = jobs.Sinks(output_dir(spark, "ingest_response_stream", out))
-    path = table_path(base, "api_responses")
-    source = spread_stream(stream_table(spark, path, RESPONSE), path)
+    source = _replayed(stream_table(spark, table_path(base, "api_responses"), RESPONSE, MAX_FILES_PER_TRIGGER), None)
     jobs.run_to_end([jobs.start_ingest_responses(source, sinks, DRAIN)])
     return spark.read.parquet(sinks.table("observations")).select(
         "response_id", *[c for c in STORED_OBSERVATION_COLUMNS if c != "timestamp"], "icon",

@@ -54,13 +54,17 @@ def use_utc(spark: SparkSession) -> SparkSession:
 WORK_ROOT_KEY = "skymetrics.workRoot"
 
 
+def runs_on_one_machine(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a test), the context's
-    checkpoint folder is used if one was set; otherwise a fresh local folder
-    is created and made the checkpoint folder.  The choice is remembered in
-    the session, so later calls agree.
+    When the setting is absent, the context's checkpoint folder is used if
+    one was set.  Otherwise a session on one machine gets a fresh local
+    folder, remembered so that later calls agree; on a cluster that would
+    leave each machine with a part of every table, so it is an error.
     """
     sc = spark.sparkContext
     root = (sc.getConf().get("spark.checkpoint.dir", None)
@@ -68,6 +72,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
         if not root:
+            if not runs_on_one_machine(sc.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
             root = tempfile.mkdtemp(prefix="skymetrics-")
             sc.setCheckpointDir(root)
         spark.conf.set(WORK_ROOT_KEY, root)

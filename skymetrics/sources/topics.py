@@ -39,7 +39,8 @@ def read_topics(spark: SparkSession, topics: Sequence[str], path: str | None = N
 def stream_topics(spark: SparkSession, topics: Sequence[str], path: str | None = None,
                   bootstrap_servers: str | None = None, starting_offsets: str = "earliest",
                   max_files_per_trigger: int | None = None,
-                  min_partitions: int | None = None) -> DataFrame:
+                  min_partitions: int | None = None,
+                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """All messages of ``topics`` as one stream, each row tagged with its topic.
 
     Progress lives in the query's checkpoint, which takes the place of a
@@ -52,6 +53,8 @@ def stream_topics(spark: SparkSession, topics: Sequence[str], path: str | None =
                   .option("startingOffsets", starting_offsets))
         if min_partitions:
             reader = reader.option("minPartitions", str(min_partitions))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return reader.load().select(*MESSAGE_COLUMNS)
     df = stream_table(spark, path, MESSAGE, max_files_per_trigger)
     return df.where(F.col("topic").isin(list(topics)))

@@ -96,6 +96,18 @@ def test_filters_never_parse_json_again(spark, data_root):
             assert not any(parse in line for line in filters)
 
 
+def test_a_cluster_needs_a_shared_work_folder():
+    from types import SimpleNamespace
+
+    import pytest
+
+    from skymetrics.session import shared_root
+    settings = SimpleNamespace(get=lambda key, default=None: default)
+    context = SimpleNamespace(master="spark://host:7077", getConf=lambda: settings, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf=settings))
+
+
 def test_spreading_adds_no_shuffle_to_a_scan_with_enough_splits(spark):
     from skymetrics.plans.common import spread_rows
     cores = spark.sparkContext.defaultParallelism
