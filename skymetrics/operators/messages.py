@@ -14,6 +14,8 @@ order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,11 +135,11 @@ def decode_metrics(df: DataFrame) -> DataFrame:
                       "data.heat_index", "data.dew_point", "data.wind_chill"))
 
 
-def decode_hourly(df: DataFrame) -> DataFrame:
-    """Hourly messages with the window flattened into window_start and window_end."""
+def decode_hourly(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Hourly messages with the window flattened into window_start and window_end; ``keep`` names more columns to keep."""
     data = F.from_json(_object_text(), HOURLY_MESSAGE).alias("data")
-    return (df.select("partition", "offset", data)
-              .select("partition", "offset", "data.city",
+    return (df.select("partition", "offset", *keep, data)
+              .select("partition", "offset", *keep, "data.city",
                       parse_zulu_text("data.window.start").alias("window_start"),
                       parse_zulu_text("data.window.end").alias("window_end"),
                       "data.avg_temperature", "data.min_temperature", "data.max_temperature",

@@ -102,6 +102,47 @@ def timezone_offset_changes(responses: DataFrame,
                            F.col("prev_tz").alias("old_offset"), F.col("tz").alias("new_offset")))
 
 
+def reported_offsets(responses: DataFrame) -> DataFrame:
+    """(city, local_time, response_id, offset) of distinct 200 responses with a name and a whole offset in seconds.
+
+    The city is the name as returned, and the types are checked: a number
+    sent as a name or an offset sent as text doesn't count.
+    """
+    bodies = (responses.where(F.col("status") == 200)
+                       .select("response_id", "fetched_at", json_object_text("body").alias("body")))
+    bodies = evaluate_once(bodies, "v", F.from_json("body", "name variant, timezone variant"))
+    typed = (F.schema_of_variant("v.name") == "STRING") & (F.schema_of_variant("v.timezone") == "BIGINT")
+    offset = F.try_variant_get("v.timezone", "$", "int")
+    return (bodies.where(typed & offset.isNotNull())
+                  .select("response_id", F.try_variant_get("v.name", "$", "string").alias("city"), offset.alias("offset"),
+                          F.timestamp_seconds(F.unix_seconds("fetched_at") + offset).alias("local_time"))
+                  .dropDuplicates(["response_id"]))
+
+
+def readings_in_utc(readings: DataFrame, responses: DataFrame,
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Readings with ``offset_seconds`` and ``utc_time``.
+
+    A reading takes the offset of its city's last response up to its own
+    local time, or of the city's first response if it is older than all.
+    Both are put in one order of local time per city, so no reading is
+    paired with each of the city's responses.
+    """
+    offsets = reported_offsets(responses)
+    told = F.struct("local_time", "response_id", "offset")
+    timeline = (offsets.select("city", F.col("local_time").alias("t"), F.lit(0).alias("side"), F.col("response_id").alias("id"), told.alias("told"))
+                .unionByName(readings.where("city IS NOT NULL AND timestamp IS NOT NULL")
+                             .select("city", F.col("timestamp").alias("t"), F.lit(1).alias("side"), "id"), allowMissingColumns=True))
+    dated = (with_max_before(timeline, ["city"], ["t", "side", "id"], "told", name="last_told", rows_per_bucket=rows_per_bucket)
+             .where("side = 1").select("id", "city", F.col("t").alias("timestamp"), F.col("last_told.offset").alias("offset")))
+    first = offsets.groupBy("city").agg(F.min_by("offset", F.struct("local_time", -F.col("response_id"))).alias("first_offset"))
+    dated = dated.join(first, "city", "left").select("id", "city", "timestamp", F.coalesce("offset", "first_offset").alias("offset_seconds"))
+    undated = (readings.where("city IS NULL OR timestamp IS NULL")
+               .select("id", "city", "timestamp", F.lit(None).cast("int").alias("offset_seconds")))
+    return dated.unionByName(undated).withColumn(
+        "utc_time", F.timestamp_micros(F.unix_micros("timestamp") - F.col("offset_seconds").cast("long") * 1_000_000))
+
+
 def poll_gaps(responses: DataFrame, threshold_seconds: int = 6 * 3600,
               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Consecutive successful responses of a city more than the threshold apart."""

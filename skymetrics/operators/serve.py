@@ -113,6 +113,29 @@ def dashboard_long_form(hourly: DataFrame, metrics: DataFrame, obs: DataFrame) -
     return long_form(snapshot_structs(h, m, o), dtypes)
 
 
+def stored_names(cities: DataFrame, mismatches: DataFrame) -> DataFrame:
+    """(listed, city): each listed city with its own name and the spellings of it that the service returned."""
+    variants = mismatches.where(F.col("kind").isin("space", "case", "accent")).select(F.col("city").alias("listed"), F.col("returned_name").alias("city"))
+    listed = cities.where("city IS NOT NULL").select(F.col("city").alias("listed")).distinct()
+    return listed.select("listed", F.col("listed").alias("city")).union(variants.join(listed, "listed", "left_semi")).distinct()
+
+
+def dashboard_by_listed_name(names: DataFrame, hourly: DataFrame, metrics: DataFrame, obs: DataFrame) -> DataFrame:
+    """26 labelled text rows per listed city, from the latest rows under any of its stored names.
+
+    History is reduced to one row per stored name before it meets the names.
+    """
+    h, m, o, dtypes = _section_inputs(hourly, metrics, obs)
+
+    def latest(df: DataFrame, time_col: str, name: str) -> DataFrame:
+        per_name = latest_row_struct(df, time_col, name).join(names, "city")
+        order = F.struct(F.col(f"{name}.{time_col}"), F.col(f"{name}.id"))
+        return per_name.groupBy(F.col("listed").alias("city")).agg(F.max_by(name, order).alias(name))
+
+    snap = latest(h, "window_end", "hourly").join(latest(m, "timestamp", "metrics"), "city").join(latest(o, "timestamp", "observation"), "city")
+    return long_form(snap, dtypes)
+
+
 def city_lookup(hourly: DataFrame, metrics: DataFrame, obs: DataFrame, city: str) -> DataFrame:
     """One city's 26 labelled rows, or none unless all three tables hold the city."""
     h, m, o, dtypes = _section_inputs(hourly, metrics, obs)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skymetrics.operators import serve
+from skymetrics.operators import quality, serve
 from skymetrics.operators.latest import latest_for_city, latest_per_key
-from skymetrics.plans.common import DEFAULT_CITY_SQL, default_city, load
+from skymetrics.plans.common import DEFAULT_CITY_SQL, default_city, load, load_for_parsing
 
 
 def _city(spark: SparkSession, base: str, city: str | None) -> Column | str:
@@ -122,3 +123,13 @@ def city_dashboard_long_form(spark: SparkSession, base: str) -> DataFrame:
     return serve.dashboard_long_form(load(spark, base, "hourly_history"),
                                      load(spark, base, "metrics_history"),
                                      load(spark, base, "observation_history"))
+
+
+def city_lookup_by_listed_name(spark: SparkSession, base: str, city: str | None = None) -> DataFrame:
+    """Listed cities' latest rows (default: all), found under the spellings that the service returned."""
+    cities, responses = load(spark, base, "city_list"), load_for_parsing(spark, base, "api_responses")
+    if city is not None:
+        cities, responses = cities.where(F.col("city") == city), responses.where(F.col("city") == city)
+    names = serve.stored_names(cities, quality.city_name_mismatches(responses))
+    return serve.dashboard_by_listed_name(names, load(spark, base, "hourly_history"), load(spark, base, "metrics_history"),
+                                          load(spark, base, "observation_history"))
