@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow.parquet as pq
 import pytest
 
-from skymetrics.plans import messages, responses, serving
+from skymetrics.plans import messages, polling, responses, serving
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -138,3 +138,21 @@ def test_stream_against_recount(spark, data_root, folder):
     got = messages.hourly_stream_vs_batch_reconcile(spark, base).collect()
     assert {(r["city"], r["window_start"]): (r["status"], r["revisions"]) for r in got} == want and len(got) == len(want)
     assert {"match", "differs"} <= {s for s, _ in want.values()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sweeps_of_recorded_answers(spark, data_root, folder, out_dir):
+    answers = defaultdict(list)
+    for a in _table(data_root, folder, "api_service_answers"):
+        answers[a["city"]].append((_plain(a["valid_from"]), a["answer_id"], a["status"], a["body"]))
+    cities = sorted({r["city"] for r in _table(data_root, folder, "city_list")})
+    start, want, sweep = datetime(2026, 3, 1), {}, 0
+    while sweep * (len(cities) + 300) < 86400:
+        for i, city in enumerate(cities):
+            at = start + timedelta(seconds=sweep * (len(cities) + 300) + i)
+            held = [a for a in answers[city] if a[0] <= at]
+            want[sweep, city] = (*(max(held, key=lambda a: a[:2])[2:] if held else (None, None)), at)
+        sweep += 1
+    got = polling.poll_sweep_stream(spark, f"{data_root}/{folder}", out=out_dir)
+    assert {(r["sweep"], r["city"]): tuple(r)[2:] for r in got.collect()} == want and got.count() == len(want)
+    assert polling.poll_sweep_stream(spark, f"{data_root}/{folder}", out=out_dir).count() == len(want)  # a restart
