@@ -123,6 +123,10 @@ class ByteBpe:
             self._hold(missing)
         return np.frombuffer(b"".join([self._held[p] for p in pieces]), np.int32)
 
+    def forget(self) -> None:
+        """Let go of the held pieces, which a long-lived Python process would keep after its task."""
+        self._held.clear()
+
     def offsets(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First character of each token and the one after its last, counted in the decoded text."""
         raw = np.frombuffer(b"".join(self._bytes.joined(ids)), np.uint8)
@@ -178,6 +182,7 @@ def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = SP
                                               pa.array([s for s, _ in spans], pa.list_(pa.int32())),
                                               pa.array([e for _, e in spans], pa.list_(pa.int32()))],
                                              ["id", "ids", "starts", "ends"])
+        codec.forget()
 
     texts = _texts(docs, id_column, text_column)
     kind = texts.schema["id"].dataType.simpleString()
@@ -229,6 +234,7 @@ def encoding_digests(docs: DataFrame, path: str | None = None, pattern: str = SP
                 decoded.append(digest(codec.decode_bytes(ids)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
                                               pa.array(decoded, pa.string())], ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        codec.forget()
 
     texts = _texts(docs, id_column, text_column)
     kind = texts.schema["id"].dataType.simpleString()

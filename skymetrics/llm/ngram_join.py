@@ -52,7 +52,7 @@ COMBINED = 2
 COMBINED_UP_TO = 160
 FREQUENT = 32
 BUCKET_SHINGLES = 1_500_000
-HOME_SHINGLES = 2_000_000
+HOME_SHINGLES = 500_000
 BLOCK_SETS = 4_000
 HUBS = 32
 
