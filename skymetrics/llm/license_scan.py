@@ -65,7 +65,8 @@ def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] = LICENSE_TEXTS
              .select("id", F.posexplode(F.concat(F.array("text"), lines)).alias("line", "unit"))
              .select("id", "line", F.sha2(canonical(F.col("unit"), longest), 256).alias("digest")))
     notice = F.when(F.col("line") > 0, F.struct("line", "license"))
-    found = (units.join(digests, "digest").groupBy("id")
+    # the known texts come from a list on the driver, so their digests are few enough for every task
+    found = (units.join(F.broadcast(digests), "digest").groupBy("id")
              .agg(F.min(F.when(F.col("line") == 0, F.col("license"))).alias("license"),
                   F.array_sort(F.collect_set(notice)).alias("notices")))
     return (rows.select("id").join(found, "id", "left")
