@@ -7,9 +7,12 @@ lines between long ones, and those above a threshold (their standard
 deviation) form the dense regions.  The element that holds nearly all dense
 text is the article, and every line in it is kept, however short.
 
-Elements that are never part of an article are left out by their tag, role or
-class: menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-styles and readers' comments.
+Elements that are never part of an article are left out by their tag or role:
+menus, headers, footers, sidebars, forms, scripts and styles.  A class or id can
+also name an element as an advert, a notice or readers' comments, but the same
+words name layouts around an article ("has-sidebar", "no-comments").  So such an
+element goes only if it holds less dense text than the rest of the page and
+isn't around the page's fullest ``main`` or ``article``.
 """
 
 from __future__ import annotations
@@ -69,34 +72,38 @@ def _is_skipped(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     for name, value in attributes:
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in SKIPPED_ROLES:
             return True
-        if name in ("class", "id") and value and any(word.lower() in SKIPPED_NAMES for word in _NAME.findall(value)):
-            return True
     return False
 
 
+def _aside_name(tag: str, attributes: list[tuple[str, str | None]]) -> str | None:
+    """The class or id of an element that may mark it as something beside the article."""
+    if tag in ("html", "body", "main", "article"):
+        return None
+    names = (name for key, value in attributes if key in ("class", "id") and value for name in value.split())
+    return next((name for name in names if any(word.lower() in SKIPPED_NAMES for word in _NAME.findall(name))), None)
+
+
 class _Lines(HTMLParser):
-    """Collects the lines of a page: text, length outside links, tags, and the elements around each."""
+    """Collects the lines of a page: parts of text, tags, and the elements around each."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.texts: list[str] = []
-        self.plain: list[int] = []
+        self.parts: list[list[tuple[str, int, bool]]] = []  # of each line: text, innermost named element, in a link
         self.tags: list[int] = []
         self.inside: list[int] = []  # the innermost container of each line
-        self.containers: list[tuple[str, int]] = [("", -1)]  # tag, number of the one around it
-        self._open: list[tuple[str, bool, int]] = []  # tag, skipped or inside a skipped one, container
-        self._parts: list[str] = []
-        self._plain = self._tags = self._links = 0
+        self.containers: list[tuple[str, int, int]] = [("", -1, 0)]  # tag, number of the one around it, innermost named element
+        self.named: list[tuple[str, int]] = [("", -1)]  # its class or id, number of the one around it; the first is the page
+        self._open: list[tuple[str, bool, int, int]] = []  # tag, skipped or inside a skipped one, container, named element
+        self._parts: list[tuple[str, int, bool]] = []
+        self._tags = self._links = 0
 
     def _end_line(self) -> None:
-        text = " ".join("".join(self._parts).split())
-        if text:
-            self.texts.append(text)
-            self.plain.append(self._plain)
+        if self._parts:
+            self.parts.append(self._parts)
             self.tags.append(self._tags)
             self.inside.append(self._open[-1][2] if self._open else 0)
         self._parts = []
-        self._plain = self._tags = 0
+        self._tags = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
@@ -107,14 +114,19 @@ class _Lines(HTMLParser):
                 self._close("p")
         self._tags += 1
         if tag in VOID_TAGS:
-            self._parts.append(" " if tag == "br" else "")
+            if tag == "br":
+                self._parts.append((" ", self._open[-1][3] if self._open else 0, True))
             return
-        _, skipped, container = self._open[-1] if self._open else ("", False, 0)
+        _, skipped, container, named = self._open[-1] if self._open else ("", False, 0, 0)
+        skipped = skipped or _is_skipped(tag, attrs)
+        if not skipped and (name := _aside_name(tag, attrs)):
+            self.named.append((name, named))
+            named = len(self.named) - 1
         if tag in _CONTAINERS:
-            self.containers.append((tag, container))
+            self.containers.append((tag, container, named))
             container = len(self.containers) - 1
         self._links += tag == "a"
-        self._open.append((tag, skipped or _is_skipped(tag, attrs), container))
+        self._open.append((tag, skipped, container, named))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -137,9 +149,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if self._open and self._open[-1][1]:
             return
-        self._parts.append(data)
-        if not self._links:
-            self._plain += len(data)
+        self._parts.append((data, self._open[-1][3] if self._open else 0, self._links > 0))
 
     def close(self):
         super().close()
@@ -152,27 +162,73 @@ def dense_lines(plain: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return ratios >= min(ratios.std(), ratios.max())
 
 
+def _held(own: np.ndarray, around: list[int]) -> np.ndarray:
+    """What each element holds with all those inside it; elements come after those around them."""
+    held = own.copy()
+    for i in range(len(held) - 1, 0, -1):
+        held[around[i]] += held[i]
+    return held
+
+
+def _asides(parser: _Lines) -> set[int]:
+    """The named elements that density shows to lie beside the article."""
+    if len(parser.named) == 1:
+        return set()
+    plain = np.array([sum(len(text) for text, _, link in parts if not link) for parts in parser.parts])
+    dense = dense_lines(plain, np.array(parser.tags))
+    own, within = np.zeros(len(parser.named)), np.zeros(len(parser.containers))
+    for parts, container, is_dense in zip(parser.parts, parser.inside, dense, strict=True):
+        for text, named, link in parts if is_dense else ():
+            own[named] += 0 if link else len(text)
+            within[container] += 0 if link else len(text)
+    # what is around the fullest main and the fullest article is layout, whatever its name
+    held = _held(within, [around for _, around, _ in parser.containers])
+    layout = {i for i in range(1, len(own)) if own[i] > own.sum() / 2}
+    shared = {parser.named[i][0] for i in layout}
+    for tag in _WHOLE:
+        fullest = max((i for i, c in enumerate(parser.containers) if c[0] == tag and held[i]), key=lambda i: held[i], default=0)
+        named = parser.containers[fullest][2]
+        while named > 0:
+            layout.add(named)
+            named = parser.named[named][1]
+    rest = own[0] + sum(own[i] for i in layout)
+    # an article may be built of many elements of one name, with hardly anything outside them
+    if rest < (1 - MOST) * own.sum():
+        by_name = dict.fromkeys((name for name, _ in parser.named[1:]), 0.0)
+        for (name, _), held_by in zip(parser.named[1:], own[1:], strict=True):
+            by_name[name] += held_by
+        shared |= {name for name, held_by in by_name.items() if held_by > rest}
+    return {i for i, (name, _) in enumerate(parser.named) if i and i not in layout and own[i] <= rest and name not in shared}
+
+
 def main_text(html: str | None) -> str:
     """The article's lines joined by newlines; empty for null, empty and text-free pages."""
     parser = _Lines()
     parser.feed(_CUT_OFF_TAG.sub("", html or ""))
     parser.close()
-    if not parser.texts:
+    if not parser.parts:
+        return ""
+    asides = _asides(parser)
+    texts, lines = [], []
+    for parts, tags, container in zip(parser.parts, parser.tags, parser.inside, strict=True):
+        left = [part for part in parts if part[1] not in asides]
+        if text := " ".join("".join(part[0] for part in left).split()):
+            texts.append(text)
+            lines.append((sum(len(part[0]) for part in left if not part[2]), tags, container))
+    if not texts:
         return ""
-    plain = np.array(parser.plain)
-    weights = np.where(dense_lines(plain, np.array(parser.tags)), plain, 0)
-    held = np.zeros(len(parser.containers))
-    np.add.at(held, parser.inside, weights)
-    for i in range(len(held) - 1, 0, -1):  # elements come after those around them
-        held[parser.containers[i][1]] += held[i]
+    plain, tags, inside = map(np.array, zip(*lines, strict=True))
+    own = np.zeros(len(parser.containers))
+    np.add.at(own, inside, np.where(dense_lines(plain, tags), plain, 0))
+    held = _held(own, [around for _, around, _ in parser.containers])
     chosen = 0
-    for i, (tag, around) in enumerate(parser.containers):
+    for i, (tag, around, _) in enumerate(parser.containers):
         if around == chosen and held[i] >= MOST * held[0] and parser.containers[chosen][0] not in _WHOLE:
             chosen = i
     within = [i == chosen for i in range(len(held))]
-    for i, (_, around) in enumerate(parser.containers[1:], 1):
+    for i, (_, around, _) in enumerate(parser.containers[1:], 1):
         within[i] |= within[around]
-    return "\n".join(text for text, i in zip(parser.texts, parser.inside, strict=True) if within[i])
+    return "\n".join(text for text, i in zip(texts, inside, strict=True) if within[i])
 
 
 def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

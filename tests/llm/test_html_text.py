@@ -21,6 +21,12 @@ PAGES = {
       <aside>{LONG}</aside><form><p>Mail me</form></article></main><footer>{LONG}</footer>""",
                 f"Title\n{LONG} bold!\nEnd"),
     "unclosed": (f"<body><article><p><b>{LONG}<br><p>Next <i>one<p>Last</article><footer>no</footer>", f"{LONG}\nNext one\nLast"),
+    "layout names": (f"""<div class="content-sidebar-wrap"><div class="no-comments"><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div>
+      <div class="sidebar"><p>{LONG}</p></div></div><p>{LONG[:60]}</p>""", f"{LONG}\n{LONG}\n{LONG}\n{LONG[:60]}"),
+    "article in a layout": (f"""<div class="has-sidebar"><article><p>{LONG}</p></article><ol id=comments><li class=comment>
+      <article><p>{LONG[:70]}</p></article></ol></div>""", LONG),
+    "article of widgets": ("".join(f'<div class="text-widget"><p>{LONG[:n]}</p></div>' for n in (80, 50, 70)) + "<h2>End</h2>",
+                           f"{LONG[:80]}\n{LONG[:50]}\n{LONG[:70]}\nEnd"),
     "text only": ("just  text", "just text"),
     "cut off": (f"<article><p>{LONG}</p><p>ends in a ta<b", f"{LONG}\nends in a ta"),
     "script": ('<script>var a = "<p>no</p>";</script><style>p{}</style><!-- <p>no</p> --><p>yes</p>', "yes"),
