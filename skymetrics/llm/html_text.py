@@ -4,8 +4,10 @@ The standard library's parser streams a page's events.  Block elements cut
 its text into lines; each line has a ratio of text outside links to tags.
 The ratios are smoothed with a Gaussian kernel, because articles hold short
 lines between long ones, and those above a threshold (their standard
-deviation) form the dense regions.  The element that holds nearly all dense
-text is the article, and every line in it is kept, however short.
+deviation) form the dense regions.  The ``main`` or ``article`` elements that
+hold nearly all dense text are the article.  On pages without them it is the
+smallest element beside which there is nothing but links.  Every line in it is
+kept, however short.
 
 Elements that are never part of an article are left out by their tag or role:
 menus, headers, footers, sidebars, forms, scripts and styles.  A class or id can
@@ -57,7 +59,7 @@ _CLOSED_BY = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "d
 _CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 _WHOLE = frozenset(["main", "article"])
 
-# Share of the dense text that an element must hold to be taken for the article.
+# Share of the dense text that main or article elements must hold to be taken for the article.
 MOST = 0.9
 _KERNEL = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -170,6 +172,16 @@ def _held(own: np.ndarray, around: list[int]) -> np.ndarray:
     return held
 
 
+def _outermost(chosen: list[bool], around: list[int]) -> list[int]:
+    """The chosen elements that lie in no other chosen one."""
+    covered, out = [False] * len(chosen), []
+    for i in range(1, len(chosen)):
+        covered[i] = covered[around[i]] or chosen[around[i]]
+        if chosen[i] and not covered[i]:
+            out.append(i)
+    return out
+
+
 def _asides(parser: _Lines) -> set[int]:
     """The named elements that density shows to lie beside the article."""
     if len(parser.named) == 1:
@@ -214,20 +226,29 @@ def main_text(html: str | None) -> str:
         left = [part for part in parts if part[1] not in asides]
         if text := " ".join("".join(part[0] for part in left).split()):
             texts.append(text)
-            lines.append((sum(len(part[0]) for part in left if not part[2]), tags, container))
+            lines.append((sum(len(part[0]) for part in left if not part[2] and not part[0].isspace()), tags, container))
     if not texts:
         return ""
     plain, tags, inside = map(np.array, zip(*lines, strict=True))
     own = np.zeros(len(parser.containers))
     np.add.at(own, inside, np.where(dense_lines(plain, tags), plain, 0))
-    held = _held(own, [around for _, around, _ in parser.containers])
-    chosen = 0
-    for i, (tag, around, _) in enumerate(parser.containers):
-        if around == chosen and held[i] >= MOST * held[0] and parser.containers[chosen][0] not in _WHOLE:
-            chosen = i
-    within = [i == chosen for i in range(len(held))]
-    for i, (_, around, _) in enumerate(parser.containers[1:], 1):
-        within[i] |= within[around]
+    around = [c[1] for c in parser.containers]
+    held = _held(own, around)
+    for tag in ("main", "article"):
+        within = [c[0] == tag for c in parser.containers]
+        outermost = _outermost(within, around)
+        if outermost and held[outermost].sum() >= MOST * held[0]:
+            break
+    else:
+        own[:] = 0
+        np.add.at(own, inside, plain)
+        held, chosen = _held(own, around), 0
+        for i in range(1, len(held)):
+            if around[i] == chosen and held[i] == held[0] > 0:
+                chosen = i
+        within = [i == chosen for i in range(len(held))]
+    for i in range(1, len(within)):
+        within[i] |= within[around[i]]
     return "\n".join(text for text, i in zip(texts, inside, strict=True) if within[i])
 
 

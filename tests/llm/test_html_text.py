@@ -27,6 +27,9 @@ PAGES = {
       <article><p>{LONG[:70]}</p></article></ol></div>""", LONG),
     "article of widgets": ("".join(f'<div class="text-widget"><p>{LONG[:n]}</p></div>' for n in (80, 50, 70)) + "<h2>End</h2>",
                            f"{LONG[:80]}\n{LONG[:50]}\n{LONG[:70]}\nEnd"),
+    "article in parts": (f"""<div><a href=1>More</a> <a href=2>links</a></div><div><div>Lead.</div><div>{f"<p>{LONG}</p>" * 20}</div>
+      <div><ul><li>one</ul></div><section><p>{LONG}</p></section></div>""", "\n".join(["Lead.", *[LONG] * 20, "one", LONG])),
+    "two articles": (f"<p>Site</p><article>{f'<p>{LONG}</p>' * 20}</article><article><p>{LONG}</p></article>", "\n".join([LONG] * 21)),
     "text only": ("just  text", "just text"),
     "cut off": (f"<article><p>{LONG}</p><p>ends in a ta<b", f"{LONG}\nends in a ta"),
     "script": ('<script>var a = "<p>no</p>";</script><style>p{}</style><!-- <p>no</p> --><p>yes</p>', "yes"),
