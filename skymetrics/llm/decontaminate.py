@@ -1,15 +1,17 @@
 """Find documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts become templates: lower-case words, with a typed placeholder for each
-number, for each name (capitalised words inside a sentence) and for each unit
+number (also of several words), for each name (capitalised words inside a sentence) and for each unit
 after a number.  Windows of ``WINDOW`` template words are joined by hash with
 those of the benchmark.  Windows that match along one alignment of a document
-and a question are taken together, and two things are checked:
+and a question are taken together, also with those of neighbouring alignments,
+as a word added or dropped shifts all that follows.  Two things are checked:
 
 * they cover at least ``COVERAGE`` percent of the question's words;
 * the slots are consistent: each value in the question stands for one value
-  in the document, and the other way round.  So "Ann gives Bob 3 apples, Bob
-  ..." matches "Eve gives Tom 7 apples, Tom ...", but not "..., Eve ...".
+  in the document, and for names and units the other way round, too.  So "Ann
+  gives Bob 3 apples, Bob ..." matches "Eve gives Tom 7 apples, Tom ...", but
+  not "..., Eve ...".  Different numbers may become equal ones by chance.
 
 Only windows that may be in the benchmark leave the task that reads a text.
 They are told by a bitmap of fixed size, whatever the benchmark's size; what
@@ -67,7 +69,7 @@ _known: dict[str, np.ndarray] = {}
 
 def _is_in(hashes: np.ndarray, terms: str) -> np.ndarray:
     if not _known:
-        _known.update(numbers=_hashes_of(NUMBER_WORDS), units=_hashes_of(UNITS))
+        _known.update(numbers=_hashes_of(NUMBER_WORDS), units=_hashes_of(UNITS), powers=_hashes_of(["hundred", "thousand", "million", "billion"]))
     return np.isin(hashes, _known[terms])
 
 
@@ -99,26 +101,42 @@ def template_words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray
     starts, ends = edges[:-1][held], edges[1:][held]
     hashes = hash_spans(data, starts, ends)
 
-    number = (kinds[starts] == _DIGIT) | _is_in(hashes, "numbers")
+    number_word = _is_in(hashes, "numbers")
+    number = (kinds[starts] == _DIGIT) | number_word
+    # words of one number stand a space or hyphen apart: "twenty-one", "two hundred and five"
+    first = np.searchsorted(starts, block.offsets)
+    first_word = np.zeros(len(starts) + 1, bool)
+    first_word[first] = True
+    touches = np.zeros(len(starts) + 1, bool)
+    touches[1:-1] = (starts[1:] - ends[:-1] == 1) & np.isin(data[ends[:-1].clip(max=len(data) - 1)][:len(starts) - 1], (10, 32, 45))
+    touches &= ~first_word
+    after = np.concatenate(([False], number[:-1])) & touches[:-1]
+    ahead = np.concatenate((number_word[1:], [False])) & touches[1:]
+    inner = ((hashes == _hashes_of(["one"])) & (np.concatenate(([False], number_word[:-1])) & touches[:-1] | ahead)
+             | (hashes == _hashes_of(["and"])) & np.concatenate(([False], _is_in(hashes, "powers")[:-1])) & after & ahead)
+    number_word |= inner
+    number |= inner
+    joined = number_word & np.concatenate(([False], number[:-1])) & touches[:-1]
     # a sentence starts with its text, or after a mark that ends one
     marks = np.concatenate(([0], np.cumsum((data == 46) | (data == 33) | (data == 63) | (data == 10) | (data == 58))))
     before = np.concatenate(([0], ends[:-1]))
     opening = row_start[starts] | (marks[starts] > marks[np.minimum(before, starts)])
     capitals = np.concatenate(([0], np.cumsum(capital)))
     name = capital[starts] & ~opening & (capitals[ends] - capitals[starts] == 1) & ~number
-    first = np.searchsorted(starts, block.offsets)
-    first_word = np.zeros(len(starts) + 1, bool)
-    first_word[first] = True
     name &= ~first_word[:-1]
     follows = np.concatenate(([False], number[:-1])) & ~first_word[:-1]
     unit = follows & ~number & _is_in(hashes, "units")
     kind = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], _WORD)
 
-    # a name of several words takes one place
-    whole = ~(name & np.concatenate(([False], name[:-1])))
+    # a name or number of several words takes one place; a name goes by its first word, a number by all
+    whole = ~(name & np.concatenate(([False], name[:-1])) | joined)
+    at = np.flatnonzero(whole)
+    values = np.add.reduceat(hashes, at) if len(at) else hashes
     kind, hashes, starts = kind[whole], hashes[whole], starts[whole]
+    values = np.where(kind == _NUMBER, values, hashes)
     slot = kind != _WORD
-    return (np.where(slot, _PLACEHOLDERS[kind], hashes), np.where(slot, hashes | np.uint64(1), np.uint64(0)),
+    # the last two bits of a value tell its kind
+    return (np.where(slot, _PLACEHOLDERS[kind], hashes), np.where(slot, values & ~np.uint64(3) | kind.astype(np.uint64), np.uint64(0)),
             np.searchsorted(starts, block.offsets))
 
 
@@ -202,13 +220,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                        F.posexplode(F.arrays_zip("item_slots", "slots")).alias("i", "pair"))
                .groupBy("id", "item", "words", "shift", (F.col("item_place") + F.col("i")).alias("word"))
                .agg(F.first("pair").alias("pair")))
+    # bands of alignments overlap, so that any that lie within the reach of each other share one
+    aligned = (matched.groupBy("id", "item", "words", "shift").agg(F.collect_list(F.struct("word", "pair")).alias("cells"))
+               .withColumns({"held": F.size("cells"), "reach": F.greatest(F.lit(2), F.floor(F.col("words") * (100 - COVERAGE) / 100))}))
+    alone, band = F.struct(F.lit(True).alias("alone"), F.col("shift").cast("long").alias("at")), F.floor(F.col("shift") / F.col("reach"))
+    shared = [F.struct(F.lit(False).alias("alone"), (band + i).alias("at")) for i in (0, 1)]
+    joined = (aligned.withColumn("band", F.explode(F.when(F.col("held") < F.col("words"), F.array(alone, *shared)).otherwise(F.array(alone))))
+              .select("id", "item", "words", "band", "shift", "held", F.inline("cells"))
+              .groupBy("id", "item", "words", "band", "word").agg(F.max_by("pair", F.struct("held", "shift")).alias("pair")))
     value, own = F.col("pair.item_slots"), F.col("pair.slots")
     slot = value != 0
-    found = (matched.groupBy("id", "item", "words", "shift")
+    one_to_one = slot & (value.bitwiseAND(F.lit(3)) != _NUMBER)
+    found = (joined.groupBy("id", "item", "words", "band")
              .agg(F.count("*").alias("matched"), F.size(F.collect_set(F.when(slot, F.col("pair")))).alias("pairs"),
-                  F.size(F.collect_set(F.when(slot, value))).alias("values"), F.size(F.collect_set(F.when(slot, own))).alias("own"),
+                  F.size(F.collect_set(F.when(slot, value))).alias("values"),
+                  F.size(F.collect_set(F.when(one_to_one, F.col("pair")))).alias("own_pairs"), F.size(F.collect_set(F.when(one_to_one, own))).alias("own"),
                   F.size(F.collect_set(F.when(slot & (value != own), value))).alias("changed"))
-             .where((F.col("pairs") == F.col("values")) & (F.col("pairs") == F.col("own")) & (100 * F.col("matched") >= COVERAGE * F.col("words"))))
+             .where((F.col("pairs") == F.col("values")) & (F.col("own_pairs") == F.col("own"))
+                    & (100 * F.col("matched") >= COVERAGE * F.col("words"))))
     best = found.groupBy("id", "item").agg(F.max(F.struct("matched", (-F.col("changed")).alias("unchanged"), "words")).alias("m"))
     return best.select(F.col("id").alias(id_column), F.col("item").alias(item_column), F.col("m.matched").alias("matched_words"),
                        F.col("m.words").alias("item_words"), (-F.col("m.unchanged")).cast("int").alias("changed_slots"))
