@@ -5,9 +5,10 @@ keeps with all columns of ``documents``; the last returns their encodings.
 :func:`run` writes each stage's result as Parquet to the shared work folder
 and reads it back as the next stage's documents.
 
-Rows are dropped by their ``doc_id``: a stage writes the ids that go, which
-are few next to the texts, and removes them with a join whose strategy
-follows from their size.
+Rows are judged and dropped one by one, also where their ``doc_id`` is null or
+repeated: a stage numbers its input's rows and gives the numbers to the operator
+as ids.  It writes the numbers that go, which are few next to the texts, and
+removes them with a join whose strategy follows from their size.
 """
 
 from __future__ import annotations
@@ -20,17 +21,35 @@ from skymetrics.session import new_work_dir
 from skymetrics.sources.tables import read_table
 
 
-def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame, stage: str) -> DataFrame:
-    """``docs`` without the rows whose id is in ``dropped``; rows with a null id stay."""
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row`` that stays the same whenever the rows are read."""
+    is_table = docs._jdf.queryExecution().analyzed().children().isEmpty()
+    if not is_table or not docs.inputFiles():
+        path = new_work_dir(spark, "numbered_rows")
+        docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+        return spark.read.parquet(path)
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    numbers = spark.createDataFrame([(name, i << 40) for i, name in enumerate(files)], "_file string, _first long")
+    return placed.join(F.broadcast(numbers), "_file").select(*docs.columns, (F.col("_first") + F.col("_row")).alias("_row"))
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The documents with their row numbers for ids."""
+    return numbered.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
+def _without(spark: SparkSession, numbered: DataFrame, dropped: DataFrame, stage: str) -> DataFrame:
+    """The documents without the rows whose numbers are the ids in ``dropped``."""
     path = new_work_dir(spark, stage)
-    dropped.select(F.col("doc_id").alias("_dropped")).distinct().write.parquet(path)
-    gone = spark.read.parquet(path)
-    return docs.join(gone, docs["doc_id"] == gone["_dropped"], "left_anti")
+    dropped.select(F.col("doc_id").alias("_row")).distinct().write.parquet(path)
+    return numbered.join(spark.read.parquet(path), "_row", "left_anti").drop("_row")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is certain enough."""
-    return _without(spark, docs, language_id.identify_documents(docs).where("NOT kept"), "known_language")
+    rows = _numbered(spark, docs)
+    return _without(spark, rows, language_id.identify_documents(_by_row(rows)).where("NOT kept"), "known_language")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,22 +58,22 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id; repeated ids are kept once."""
-    groups = ngram_join.near_duplicate_groups(docs)
-    kept = _without(spark, docs, groups.where("doc_id != component_id"), "one_of_each_group")
-    path = new_work_dir(spark, "repeated_ids")
-    docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated")).write.parquet(path)
-    repeated = spark.read.parquet(path)
-    if repeated.isEmpty():
-        return kept
-    same = kept["doc_id"].eqNullSafe(repeated["_repeated"])
-    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    """One document of each group of near-duplicates, the one with the smallest id."""
+    rows = _numbered(spark, docs)
+    path = new_work_dir(spark, "groups")
+    ids = rows.select(F.col("_row").alias("doc_id"), F.col("doc_id").alias("_id"))
+    ngram_join.near_duplicate_groups(_by_row(rows)).select("doc_id", "component_id").join(ids, "doc_id").write.parquet(path)
+    groups = spark.read.parquet(path)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("_id").alias("no_id"), "_id", "doc_id")).alias("first"))
+    others = groups.where("component_id IS NOT NULL").join(first.select(F.col("first.doc_id").alias("doc_id")), "doc_id", "left_anti")
+    return _without(spark, rows, others, "one_of_each_group")
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the ``benchmark`` table."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(spark, docs, leaks, "no_benchmark_items")
+    rows = _numbered(spark, docs)
+    leaks = decontaminate.find_leaks(_by_row(rows), read_table(spark, sf_dir, "benchmark"))
+    return _without(spark, rows, leaks, "no_benchmark_items")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

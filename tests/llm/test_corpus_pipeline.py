@@ -36,6 +36,25 @@ def test_stages_and_run(spark, base):
     assert corpus_pipeline.encoded(spark, docs, base).count() == len(clean)
 
 
+def test_null_and_repeated_ids(spark, base, out_dir):
+    documents = read_table(spark, base, "documents")
+    item = read_table(spark, base, "benchmark").first()["text"]
+    texts = [r["text"] for r in documents.where("length(text) > 900 AND lang = 'en'").orderBy("doc_id").limit(40).collect()]
+    texts = [t for t in dict.fromkeys(texts) if item not in t][:4]
+    rows = [(i, t, "en", "x", 0) for i, t in zip((None, None, 1, 1), texts, strict=True)]
+    rows += [(i, t, "en", "x", 0) for i in (None, 1) for t in ("", texts[0][::-1] + "\n" + item)]
+    spark.createDataFrame(rows, documents.schema).repartition(3).write.parquet(f"{out_dir}/docs")
+    for docs in (spark.read.parquet(f"{out_dir}/docs"), spark.createDataFrame(rows, documents.schema)):
+        clean = corpus_pipeline.no_benchmark_items(spark, docs, base)
+        assert sorted(r["text"] for r in clean.collect()) == sorted(["", "", *texts])
+        single = corpus_pipeline.one_of_each_group(spark, docs, base)
+        assert set(texts) <= {r["text"] for r in single.collect()}
+        assert [r["doc_id"] for r in single.collect() if item in r["text"]] == [1]
+    labelled = documents.union(spark.createDataFrame(rows, documents.schema))
+    known = [(r["doc_id"], r["text"]) for r in corpus_pipeline.known_language(spark, labelled, base).collect()]
+    assert {(r[0], r[1]) for r in rows[:4]} <= set(known) and (None, "") not in known
+
+
 def test_run_and_empty_documents(spark, base):
     out = corpus_pipeline.run(spark, base)
     assert 0 < out.count() < read_table(spark, base, "documents").count()
