@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymetrics.llm.license_texts import LICENSE_NOTICES, LICENSE_TEXTS
+from skymetrics.llm.license_texts import LICENSE_DIGESTS, LICENSE_NOTICES, LICENSE_TEXTS
 from skymetrics.sources.tables import read_table
 
 COPYRIGHT_LINE = r"(?im)^[ \t/*#;-]*(?:copyright\b[ \t]*(?:©|\(c\)|[0-9]|by\b|<|\[)|©|\(c\)[ \t]*[0-9]|all rights reserved).*$"
@@ -43,22 +43,25 @@ def canonical(text: Column, longest: int | None = None) -> Column:
     return spelled if longest is None else F.when(F.length(plain) <= 2 * longest, spelled)
 
 
-def known_digests(spark: SparkSession, texts: list[tuple[str, str]]) -> tuple[DataFrame, int]:
-    """``(digest, license)`` of known texts, and the length of the longest canonical form."""
+def known_digests(spark: SparkSession, texts: list[tuple[str, str]], digests: list[tuple[str, str, int]]) -> tuple[DataFrame, int]:
+    """``(digest, license)`` of known texts and digests, and the length of the longest canonical form."""
     forms = spark.createDataFrame(texts, "license string, text string").select("license", canonical(F.col("text")).alias("form"))
-    longest = forms.agg(F.max(F.length("form"))).first()[0] or 0
-    return forms.groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("license").alias("license")), longest
+    known = (forms.select("license", F.sha2("form", 256).alias("digest"), F.length("form").alias("length"))
+             .union(spark.createDataFrame(digests, "license string, digest string, length int")))
+    longest = known.agg(F.max("length")).first()[0] or 0
+    return known.groupBy("digest").agg(F.min("license").alias("license")), longest
 
 
 def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] = LICENSE_TEXTS + LICENSE_NOTICES,
-                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                  id_column: str = "doc_id", text_column: str = "text",
+                  known_long: list[tuple[str, str, int]] = LICENSE_DIGESTS) -> DataFrame:
     """``(id, license, notices)`` for every row.
 
     ``license`` names the licence that the whole text is, if any; ``notices``
     lists (line number from 1, licence) for lines that are one.  Null and
     empty texts match nothing.  Rows that repeat an id share their findings.
     """
-    digests, longest = known_digests(docs.sparkSession, known)
+    digests, longest = known_digests(docs.sparkSession, known, known_long)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     lines = F.when(F.contains("text", F.lit("\n")), F.split("text", "\n")).otherwise(F.array("text"))
     units = (rows.where("text IS NOT NULL")

@@ -1,7 +1,10 @@
 """Licence texts in changed spelling and layout are found; near misses are not."""
 
+import os
 import textwrap
 
+import pytest
+
 from skymetrics.llm.license_scan import scan_licenses
 from skymetrics.llm.license_texts import LICENSE_TEXTS
 
@@ -28,3 +31,16 @@ def test_scan(spark):
         6: ("GPL-3.0", [(1, "GPL-3.0")]), 7: (None, []), 8: (None, []), 9: (None, []), 10: (None, [(2, "MIT")]),
         11: ("BSD-3-Clause", []), 12: ("ISC", [])}
     assert scan_licenses(docs.limit(0)).collect() == []
+
+
+@pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="no licence texts on this system")
+def test_long_licenses(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0",
+             "CC0-1.0": "CC0-1.0"}
+    texts = {}
+    for name in names:
+        with open(f"/usr/share/common-licenses/{name}", encoding="utf-8") as file:
+            texts[name] = file.read()
+    rows = [*texts.items(), ("no appendix", texts["GPL-3"].split("How to Apply These Terms")[0]), ("changed", texts["GPL-3"].replace("free", "paid"))]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r["doc_id"]: r["license"] for r in found} == names | {"no appendix": "GPL-3.0", "changed": None}
