@@ -14,8 +14,10 @@ most ``MOST_EVIDENCE`` letter sequences (three bytes with a letter).  A
 document that has none, or no language of probability ``LEAST_PROBABILITY``,
 is rejected.
 
-The models are fitted on at most ``SAMPLE_ROWS`` labelled rows (those with
-the smallest hash of their id); everything else covers all rows.
+Every label found in any row is a language.  Its model is fitted on an even
+share of about ``SAMPLE_ROWS`` rows (those with the smallest hashes), or on all
+it has; everything else covers all rows.  Text that fits no model is more likely
+under a flat mixture of all, which stands for unknown languages.
 """
 
 from __future__ import annotations
@@ -46,6 +48,9 @@ SUFFIX_LANGUAGES = {"uk": "en", "us": "en", "au": "en", "ie": "en", "nz": "en",
                     "pl": "pl", "se": "sv", "dk": "da", "no": "no", "fi": "fi", "cz": "cs", "ru": "ru", "jp": "ja", "kr": "ko",
                     "cn": "zh", "tr": "tr", "gr": "el", "hu": "hu", "ro": "ro", "ua": "uk"}
 
+# Share of documents that are expected to be in none of the languages.
+UNKNOWN_SHARE = 0.01
+
 _BITS = 16
 # Letters in lower case and bytes beyond ASCII stay; all else is a space.
 _LETTERS = np.full(256, 32, np.uint8)
@@ -69,17 +74,17 @@ def _sequences(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class TextModel:
-    """Log-probabilities of letter sequences (rows) in each language (columns)."""
+    """Log-probabilities of letter sequences (rows) in each language (columns), the last column being unknown languages."""
 
     languages: list[str]
     weights: np.ndarray
 
     def log_likelihoods(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        """Per row: the weighted log-likelihood under each language, and the number of sequences."""
+        """Per row: the weighted log-likelihood under each language and as an unknown one, and the number of sequences."""
         codes, first = _sequences(block)
         counts = np.diff(first)
-        out = np.zeros((block.rows, len(self.languages)))
-        for k in range(len(self.languages)):
+        out = np.zeros((block.rows, self.weights.shape[1]))
+        for k in range(self.weights.shape[1]):
             sums = np.concatenate(([0.0], np.cumsum(self.weights[codes, k], dtype=np.float64)))
             out[:, k] = sums[first[1:]] - sums[first[:-1]]
         return out * (np.minimum(counts, MOST_EVIDENCE) / np.maximum(counts, 1))[:, None], counts
@@ -87,12 +92,17 @@ class TextModel:
 
 def fit_text_model(docs: DataFrame, label: str = "lang", id_column: str = "doc_id", text_column: str = "text",
                    rows: int = SAMPLE_ROWS) -> TextModel:
-    """Count letter sequences per language in a sample of labelled documents (whole texts)."""
-    labelled = docs.where(F.col(label).isNotNull() & F.col(text_column).isNotNull())
-    chosen = (labelled.select(id_column).distinct().withColumn("_hash", F.xxhash64(id_column))
-              .orderBy("_hash", id_column).limit(rows).select(id_column))
-    sample = (labelled.join(F.broadcast(chosen), id_column, "left_semi")
-              .select(F.col(label).cast("string"), F.col(text_column).cast("string")))
+    """Count letter sequences per language in samples of its labelled documents (whole texts)."""
+    labelled = (docs.where(F.col(label).isNotNull() & F.col(text_column).isNotNull())
+                .select(F.col(label).cast("string").alias("label"), F.col(text_column).cast("string").alias("text"),
+                        F.xxhash64(id_column, text_column).alias("hash")))
+    found = labelled.groupBy("label").agg(F.count("*").alias("rows"), F.min("hash").alias("least")).collect()
+    # hashes are spread evenly, so a share of their range holds that share of the rows; the least one is always in
+    share = rows / max(len(found), 1)
+    limits = [(r["label"], max(r["least"], int(min(share / r["rows"], 1.0) * (2**64 - 2**12)) - 2**63 if share < r["rows"] else 2**63 - 1))
+              for r in found]
+    limit = F.broadcast(docs.sparkSession.createDataFrame(limits, "label string, last long"))
+    sample = labelled.join(limit, "label").where("hash <= last").select("label", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
@@ -112,7 +122,8 @@ def fit_text_model(docs: DataFrame, label: str = "lang", id_column: str = "doc_i
     table = np.stack([counts[name] for name in languages], axis=1) if languages else np.ones((1 << _BITS, 0))
     # a sequence that a language lacks is equally rare in all, however large their samples are
     shares = table / np.maximum(table.sum(axis=0), 1)
-    return TextModel(languages, np.log(0.99 * shares + 0.01 / len(table)).astype(np.float32))
+    unknown = (shares.mean(axis=1, keepdims=True) if languages else 0) * 0.5 + np.full((len(table), 1), 0.5 / len(table))
+    return TextModel(languages, np.log(np.hstack([0.99 * shares + 0.01 / len(table), unknown])).astype(np.float32))
 
 
 def declared_language(html: Column) -> Column:
@@ -160,7 +171,7 @@ def host_priors(scored: DataFrame, languages: list[str]) -> DataFrame:
     def mix(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.array(*(F.sum(F.col("counts")[k]) for k in range(len(languages)))).alias("counts"))
 
-    hosts = mix(scored.where("sequences > 0").select(F.coalesce("host", F.lit("")).alias("host"), _normalised(F.col("text_score")).alias("counts")), "host")
+    hosts = mix(scored.where("sequences > 0").select(F.coalesce("host", F.lit("")).alias("host"), _normalised(F.concat("text_score", F.array("unknown"))).alias("counts")), "host")
     hosts = hosts.withColumn("domain", parent_domain(F.col("host")))
     domains = mix(hosts, "domain")
     corpus = [count or 0.0 for count in mix(domains).first()["counts"]]  # one number per language
@@ -173,7 +184,8 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     """``(id, language, probability, text_language, kept)`` from ``(id, text, declared, suggested, host)``.
 
     Null hints and hosts carry no evidence.  Documents without letter sequences
-    have a null language.  Repeated rows are judged alike, each counting for its host.
+    have a null language; in an unknown language, they have the likeliest known
+    one with a low probability.  Repeated rows are judged alike, each counting for its host.
     """
     languages, spark = model.languages, rows.sparkSession
     kind = rows.schema["id"].dataType.simpleString()
@@ -184,15 +196,16 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.log_likelihoods(block) for block in text_blocks(batch.column(4))]
-            scores = np.concatenate([f[0] for f in found] or [np.empty((0, len(languages)))])
+            scores = np.concatenate([f[0] for f in found] or [np.empty((0, len(languages) + 1))])
+            scores, unknown = scores[:, :-1], scores[:, -1] + np.log(UNKNOWN_SHARE)
             counts = np.concatenate([f[1] for f in found] or [np.empty(0, np.int64)])
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(scores) + 1) * len(languages), pa.int32()), pa.array(scores.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], lists, pa.array(counts, pa.int64())],
-                                             ["id", "declared", "suggested", "host", "text_score", "sequences"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], lists, pa.array(unknown), pa.array(counts, pa.int64())],
+                                             ["id", "declared", "suggested", "host", "text_score", "unknown", "sequences"])
 
     work = new_work_dir(spark, "language_id")
     (rows.select("id", *(F.col(c).cast("string") for c in ("declared", "suggested", "host", "text")))
-     .mapInArrow(score, f"id {kind}, declared string, suggested string, host string, text_score array<double>, sequences long")
+     .mapInArrow(score, f"id {kind}, declared string, suggested string, host string, text_score array<double>, unknown double, sequences long")
      .write.parquet(f"{work}/scores"))
     scored = spark.read.parquet(f"{work}/scores")
     # written, so that its size is known and decides how it is joined
@@ -208,7 +221,8 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     def likeliest(values: Column) -> Column:
         return F.when(F.col("sequences") > 0, F.element_at(names, F.array_position(values, F.array_max(values)).cast("int")))
 
-    probabilities = joined.select("id", "text_score", "sequences", _normalised(evidence).alias("all"))
+    all_known = F.slice(_normalised(F.concat(evidence, F.array("unknown"))), 1, len(languages))
+    probabilities = joined.select("id", "text_score", "sequences", all_known.alias("all"))
     return (probabilities.select("id", likeliest(F.col("all")).alias("language"),
                                  F.when(F.col("sequences") > 0, F.array_max("all")).alias("probability"),
                                  likeliest(F.col("text_score")).alias("text_language"))

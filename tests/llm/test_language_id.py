@@ -45,6 +45,16 @@ def test_evidence(spark, model, documents):
     assert language_id.identify(spark.createDataFrame([], ROWS), model).collect() == []
 
 
+def test_rare_and_unknown_languages(spark, documents):
+    # words made up for the test
+    rare = [(100_000 + i, f"ŵyddgrug llanfair pwllgwyn {i} gogerych wyrndrob wllllanty siliogogo goch", "cy", "x", 0) for i in range(2)]
+    model = language_id.fit_text_model(documents.union(spark.createDataFrame(rare, documents.schema)), rows=100)
+    assert "cy" in model.languages and len(model.languages) == documents.select("lang").where("lang IS NOT NULL").distinct().count() + 1
+    rows = [(1, "llanfair pwllgwyn gogerych goch siliogogo", None, None, None), (2, "Съешь же ещё этих мягких французских булок", None, None, None)]
+    out = {r["id"]: r for r in language_id.identify(spark.createDataFrame(rows, ROWS), model).collect()}
+    assert out[1]["language"] == "cy" and out[1]["kept"] and not out[2]["kept"]
+
+
 def test_unlabelled_and_empty_tables(spark, documents):
     unlabelled = documents.limit(3).withColumn("lang", F.lit(None).cast("string"))
     assert [r["kept"] for r in language_id.identify_documents(unlabelled).collect()] == [False] * 3
