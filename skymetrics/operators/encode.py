@@ -14,6 +14,8 @@ stored float gets the same number back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +50,11 @@ def encode_observations(df: DataFrame, id_col: str | None = "id",
     return df.select(*lead, F.lit(None).cast("string").alias("key"), value.alias("value"))
 
 
-def encode_metrics(df: DataFrame, id_col: str | None = "id") -> DataFrame:
-    """``id, key, value`` keyed by reading time, null fields left out."""
+def encode_metrics(df: DataFrame, id_col: str | None = "id", extra: Sequence[str] = ()) -> DataFrame:
+    """``id, key, value`` keyed by reading time, null fields left out; the value also holds the ``extra`` columns."""
     value = F.to_json(F.struct(
         F.col("city"), zulu_text("timestamp").alias("timestamp"),
-        _field(df, "heat_index"), _field(df, "dew_point"), _field(df, "wind_chill")), DROP_NULLS)
+        _field(df, "heat_index"), _field(df, "dew_point"), _field(df, "wind_chill"), *[_field(df, c) for c in extra]), DROP_NULLS)
     lead = [F.col(id_col)] if id_col else []
     return df.select(*lead, wall_clock_key("timestamp").alias("key"), value.alias("value"))
 

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from skymetrics.functions.clock import parse_wall_clock, parse_zulu_text
 from skymetrics.functions.jsontext import (evaluate_once, json_keys, json_object_text, missing_keys,
@@ -108,14 +109,19 @@ def reject_counts(df: DataFrame) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("messages")))
 
 
-def decode_observations(df: DataFrame, objects_only: bool = False) -> DataFrame:
+def _with_response_id(schema: StructType, wanted: bool) -> StructType:
+    return StructType([*schema.fields, StructField("response_id", LongType())]) if wanted else schema
+
+
+def decode_observations(df: DataFrame, objects_only: bool = False, response_id: bool = False) -> DataFrame:
     """Observation messages as the sixteen typed fields, keyed by partition and offset.
 
     Every message gives a row (all-null fields when the value is not UTF-8
     holding one JSON object) unless ``objects_only``, which leaves such
-    messages out.
+    messages out.  ``response_id`` adds that field, which messages of
+    :mod:`skymetrics.streaming.service` carry.
     """
-    data = F.from_json(_object_text(), OBSERVATION_MESSAGE)
+    data = F.from_json(_object_text(), _with_response_id(OBSERVATION_MESSAGE, response_id))
     if objects_only:
         staged = evaluate_once(df.select("partition", "offset", "value"), "data", data)
         staged = staged.where(F.col("data").isNotNull())
@@ -123,16 +129,18 @@ def decode_observations(df: DataFrame, objects_only: bool = False) -> DataFrame:
         staged = df.select("partition", "offset", data.alias("data"))
     fields = [F.col(f"data.{f.name}") for f in OBSERVATION_MESSAGE.fields if f.name != "timestamp"]
     return staged.select("partition", "offset", *fields,
-                         parse_wall_clock("data.timestamp").alias("timestamp"))
+                         parse_wall_clock("data.timestamp").alias("timestamp"),
+                         *(["data.response_id"] if response_id else []))
 
 
-def decode_metrics(df: DataFrame) -> DataFrame:
-    """Metrics messages as city, reading time and the three comfort metrics."""
-    data = F.from_json(_object_text(), METRICS_MESSAGE).alias("data")
+def decode_metrics(df: DataFrame, response_id: bool = False) -> DataFrame:
+    """Metrics messages as city, reading time and the three comfort metrics (and ``response_id`` if wanted)."""
+    data = F.from_json(_object_text(), _with_response_id(METRICS_MESSAGE, response_id)).alias("data")
     return (df.select("partition", "offset", data)
               .select("partition", "offset", "data.city",
                       parse_zulu_text("data.timestamp").alias("timestamp"),
-                      "data.heat_index", "data.dew_point", "data.wind_chill"))
+                      "data.heat_index", "data.dew_point", "data.wind_chill",
+                      *(["data.response_id"] if response_id else [])))
 
 
 def decode_hourly(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

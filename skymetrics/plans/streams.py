@@ -19,7 +19,7 @@ from skymetrics.schemas import HOURLY_COLUMNS, RESPONSE, STORED_OBSERVATION_COLU
 from skymetrics.session import use_utc
 from skymetrics.sources.tables import stream_table, table_path
 from skymetrics.sources.topics import ALL_TOPICS, OBSERVATIONS_TOPIC, stream_topics
-from skymetrics.streaming import jobs
+from skymetrics.streaming import jobs, service
 
 DRAIN = {"availableNow": True}
 
@@ -148,3 +148,24 @@ def ingest_response_stream(spark: SparkSession, base: str, out: str | None = Non
     return spark.read.parquet(sinks.table("observations")).select(
         "response_id", *[c for c in STORED_OBSERVATION_COLUMNS if c != "timestamp"], "icon",
         "timestamp")
+
+
+def response_to_dashboard_stream(spark: SparkSession, base: str, out: str | None = None, responses_path: str | None = None,
+                                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """The whole service over the landed responses: each city's latest conditions as its tables hold them.
+
+    Every step works off what the one before it wrote, then stops.  With the same ``out``, a later call goes on where
+    each step ended, also after a failure, so responses that landed meanwhile reach the result once.
+    """
+    use_utc(spark)
+    sinks = jobs.Sinks(output_dir(spark, "response_to_dashboard_stream", out))
+    responses = stream_table(spark, responses_path or table_path(base, "api_responses"), RESPONSE, max_files_per_trigger)
+    jobs.run_to_end([service.start_classify(_replayed(responses, None), sinks, DRAIN)])
+    jobs.run_to_end([service.start_publish(spark, sinks, DRAIN, MAX_FILES_PER_TRIGGER)])
+
+    def published() -> DataFrame:
+        return stream_topics(spark, [OBSERVATIONS_TOPIC], sinks.topic(OBSERVATIONS_TOPIC), max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+
+    jobs.run_to_end([service.start_metrics(published(), sinks, DRAIN), service.start_hourly(published(), sinks, DRAIN)])
+    jobs.run_to_end([service.start_store(spark, sinks, DRAIN, MAX_FILES_PER_TRIGGER)])
+    return service.dashboard(spark, sinks)

@@ -188,21 +188,24 @@ def _stored(checked: DataFrame, topic: str) -> DataFrame:
 
 
 def start_store_messages(all_topics: DataFrame, sinks: Sinks,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, response_id: bool = False) -> StreamingQuery:
     """Validate every message, append stored rows to the three history tables, quarantine the rest.
 
-    Stored rows keep topic, partition and offset as their arrival order.
+    Stored rows keep topic, partition and offset as their arrival order, and
+    observations and metrics their ``response_id`` if it is wanted.
     """
+    extra = ["response_id"] if response_id else []
+
     def body(df: DataFrame, batch_id: int) -> None:
         checked = messages.validate_messages(df).persist()
         try:
             write_batch_partition(checked.select("topic", "partition", "offset", "outcome",
                                                  "missing"), sinks.table("outcomes"), batch_id)
-            obs = messages.decode_observations(_stored(checked, OBSERVATIONS_TOPIC))
+            obs = messages.decode_observations(_stored(checked, OBSERVATIONS_TOPIC), response_id=response_id)
             sinks.store(obs.select(F.lit(OBSERVATIONS_TOPIC).alias("topic"), "partition",
-                                   "offset", *STORED_OBSERVATION_COLUMNS),
+                                   "offset", *STORED_OBSERVATION_COLUMNS, *extra),
                         "observation_history", batch_id)
-            met = messages.decode_metrics(_stored(checked, METRICS_TOPIC))
+            met = messages.decode_metrics(_stored(checked, METRICS_TOPIC), response_id=response_id)
             sinks.store(met.withColumn("topic", F.lit(METRICS_TOPIC)), "metrics_history", batch_id)
             hourly = messages.decode_hourly(_stored(checked, HOURLY_TOPIC))
             sinks.store(hourly.withColumn("topic", F.lit(HOURLY_TOPIC)), "hourly_history",
