@@ -8,7 +8,7 @@ trigger instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +75,17 @@ def comfort_metrics_stream(spark: SparkSession, base: str, out: str | None = Non
 
 def _hourly(spark: SparkSession, base: str, out: str | None, job: str,
             watermark: str | None, topic_path: str | None = None,
-            max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+            max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, arrivals: Iterable[object] | None = None) -> DataFrame:
     sinks = jobs.Sinks(output_dir(spark, job, out))
-    source = _observations(spark, base, topic_path, max_files_per_trigger)
-    jobs.run_to_end([jobs.start_hourly_stats(source, sinks, DRAIN, watermark=watermark)])
+
+    def start(trigger: dict) -> StreamingQuery:
+        source = _observations(spark, base, topic_path, max_files_per_trigger)
+        return jobs.start_hourly_stats(source, sinks, trigger, watermark=watermark)
+
+    if arrivals is None:
+        jobs.run_to_end([start(DRAIN)])
+    else:
+        jobs.follow(lambda: start({"processingTime": "0 seconds"}), arrivals)
     return spark.read.parquet(sinks.table("hourly_stats"))
 
 
@@ -90,29 +97,32 @@ def hourly_stats_stream(spark: SparkSession, base: str, out: str | None = None)
 
 def hourly_changelog_stream(spark: SparkSession, base: str, out: str | None = None,
                             topic_path: str | None = None,
-                            max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+                            max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+                            arrivals: Iterable[object] | None = None) -> DataFrame:
     """Every stored revision of every city-hour window, ordered by ``revision``.
 
     A topic folder given as ``topic_path`` is replayed in file order,
     ``max_files_per_trigger`` files per trigger, so each trigger that touches
     a window adds one revision of it.  With the same ``out``, a later call
-    goes on where the last one ended.
+    goes on where the last one ended.  ``arrivals`` adds messages to that folder, step by step,
+    while the stream runs (see :func:`skymetrics.streaming.jobs.follow`).
     """
     changelog = _hourly(spark, base, out, "hourly_changelog_stream", None, topic_path,
-                        max_files_per_trigger)
+                        max_files_per_trigger, arrivals)
     return changelog.select(*HOURLY_COLUMNS, F.col("batch_id").alias("revision"))
 
 
 def hourly_stats_watermarked_stream(spark: SparkSession, base: str, out: str | None = None,
                                     lateness: str = "1 hour", topic_path: str | None = None,
-                                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+                                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+                                    arrivals: Iterable[object] | None = None) -> DataFrame:
     """Hourly statistics with bounded state: readings later than the watermark are dropped.
 
     The watermark moves between triggers, so only a replay in several
-    triggers (``topic_path`` with ``max_files_per_trigger``) can drop rows.
+    triggers (``topic_path`` with ``max_files_per_trigger`` or ``arrivals``) can drop rows.
     """
     changelog = _hourly(spark, base, out, "hourly_stats_watermarked_stream",
-                        jobs.watermark_delay(lateness), topic_path, max_files_per_trigger)
+                        jobs.watermark_delay(lateness), topic_path, max_files_per_trigger, arrivals)
     return jobs.newest_revisions(changelog).select(*HOURLY_COLUMNS)
 
 

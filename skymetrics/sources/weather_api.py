@@ -15,6 +15,8 @@ Two ways to poll:
   offset is the sweep number (wall-clock time divided by the sweep interval),
   and each micro-batch is one sweep whose partitions are slices of the city
   table, read on the executors.  The cadence comes from the query trigger.
+  With a :class:`Timetable` the sweeps are those of a past period instead, a
+  bounded number of them per micro-batch, in order.
 
 Every landed row carries ``fetched_at``, the UTC time at which its own answer
 came.  The
@@ -29,12 +31,14 @@ the current weather once.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict, dataclass
 
 import pandas as pd
 import pyarrow.dataset as ds
@@ -47,6 +51,38 @@ from skymetrics.schemas import RESPONSE
 Transport = Callable[[dict], tuple[int | None, str | None]]
 
 POLL_SOURCE_NAME = "weather_api"
+SLICE_COLUMN = "slice"
+
+
+@dataclass
+class Timetable:
+    """Sweeps of a past period, for a transport that knows what the service said then.
+
+    Sweep k asks the city of ``place`` p (a column of the city table) at ``start + k * sweep_seconds + p * pause_seconds``,
+    in seconds since 1970.  ``done`` sweeps are known to have landed before.
+    """
+
+    start: float
+    sweeps: int
+    sweep_seconds: float
+    pause_seconds: float
+    sweeps_per_trigger: int = 50
+    done: int = 0
+
+    def time_of(self, sweep: int, place: int) -> dt.datetime:
+        seconds = self.start + sweep * self.sweep_seconds + place * self.pause_seconds
+        return dt.datetime.fromtimestamp(seconds, dt.timezone.utc)
+
+
+def unanswered(row: dict) -> tuple[None, None]:
+    """A transport that only notes the request; its answer is looked up when it lands."""
+    return None, None
+
+
+def write_city_slices(cities: DataFrame, path: str, slices: int) -> None:
+    """Store a city table so that each slice of a sweep reads its own cities only."""
+    part = F.pmod(F.crc32(F.col("city").cast("binary")), F.lit(slices)).cast("int")
+    cities.where("city IS NOT NULL").withColumn(SLICE_COLUMN, part).repartition(slices, SLICE_COLUMN).write.partitionBy(SLICE_COLUMN).parquet(path)
 
 
 def http_transport(url: str, api_key: str, units: str = "metric", timeout: float = 10.0) -> Transport:
@@ -111,16 +147,18 @@ def register_poll_source(spark, transport: Transport) -> str:
     Options of ``spark.readStream.format(name)``:
 
     * ``cities``: path of the city table (Parquet with a ``city`` column;
-      every column reaches the transport), read by the executors;
+      every column reaches the transport), read by the executors; a table
+      of :func:`write_city_slices` is read a slice at a time;
     * ``interval_seconds``: length of one sweep (default 300);
     * ``slices``: number of partitions a sweep is split into (default 8);
-    * ``pause_seconds``: pause between the requests of a slice (default 0).
+    * ``pause_seconds``: pause between the requests of a slice (default 0);
+    * ``timetable``: the fields of a :class:`Timetable` as JSON, for past sweeps.
     """
     from pyspark.sql.datasource import (DataSource, DataSourceStreamReader, InputPartition)
 
     class SweepSlice(InputPartition):
-        def __init__(self, sweep: int, index: int, count: int):
-            self.sweep, self.index, self.count = sweep, index, count
+        def __init__(self, first: int, last: int, index: int, count: int):
+            self.first, self.last, self.index, self.count = first, last, index, count
 
     class PollReader(DataSourceStreamReader):
         def __init__(self, options: dict[str, str]):
@@ -128,28 +166,46 @@ def register_poll_source(spark, transport: Transport) -> str:
             self.interval = float(options.get("interval_seconds", "300"))
             self.slices = int(options.get("slices", "8"))
             self.pause = float(options.get("pause_seconds", "0"))
+            planned = options.get("timetable")
+            self.timetable = Timetable(**json.loads(planned)) if planned else None
+            self.reached = self.timetable.done - 1 if planned else 0
 
         def _sweep_now(self) -> int:
             return int(time.time() // self.interval)
 
         def initialOffset(self) -> dict:
-            return {"sweep": self._sweep_now() - 1}
+            return {"sweep": -1 if self.timetable else self._sweep_now() - 1}
 
         def latestOffset(self) -> dict:
-            return {"sweep": self._sweep_now()}
+            if not self.timetable:
+                return {"sweep": self._sweep_now()}
+            self.reached = min(self.reached + self.timetable.sweeps_per_trigger, self.timetable.sweeps - 1)
+            return {"sweep": self.reached}
 
         def partitions(self, start: dict, end: dict):
-            return [SweepSlice(end["sweep"], i, self.slices) for i in range(self.slices)]
+            # a missed sweep can't be asked for later, unless it is in a timetable
+            first = start["sweep"] + 1 if self.timetable else end["sweep"]
+            self.reached = max(self.reached, end["sweep"])
+            return [SweepSlice(first, end["sweep"], i, self.slices) for i in range(self.slices)]
 
         def read(self, partition: SweepSlice):
+            cities = ds.dataset(self.cities, partitioning="hive")
+            sliced = SLICE_COLUMN in cities.schema.names
+
             def mine() -> Iterator[dict]:
-                for batch in ds.dataset(self.cities).to_batches():
+                for batch in cities.to_batches(filter=ds.field(SLICE_COLUMN) == partition.index if sliced else None):
                     for row in batch.to_pylist():
-                        if row["city"] is not None and zlib.crc32(row["city"].encode()) % partition.count == partition.index:
+                        if sliced or row["city"] is not None and zlib.crc32(row["city"].encode()) % partition.count == partition.index:
                             yield row
 
-            for answer in _answers(mine(), transport, self.pause):
-                yield (partition.sweep, *answer)
+            if self.timetable:
+                for row in mine():
+                    for sweep in range(partition.first, partition.last + 1):
+                        asked_at = self.timetable.time_of(sweep, row["place"])
+                        yield (sweep, row["city"], *transport({**row, "asked_at": asked_at}), asked_at)
+            else:
+                for answer in _answers(mine(), transport, self.pause):
+                    yield (partition.last, *answer)
 
         def commit(self, end: dict) -> None:
             pass
@@ -170,13 +226,16 @@ def register_poll_source(spark, transport: Transport) -> str:
 
 
 def poll_stream(spark, transport: Transport, cities_path: str, interval_seconds: float = 300,
-                slices: int = 8, pause_seconds: float = 0.0) -> DataFrame:
-    """Unbounded stream of landed responses: one sweep over the city table per interval.
+                slices: int = 8, pause_seconds: float = 0.0, timetable: Timetable | None = None) -> DataFrame:
+    """Unbounded stream of landed responses: one sweep over the city table per interval, or those of a timetable.
 
     Columns are those of the landed-response table plus ``sweep``.
     """
     name = register_poll_source(spark, transport)
-    raw = (spark.readStream.format(name)
+    reader = spark.readStream.format(name)
+    if timetable:
+        reader = reader.option("timetable", json.dumps(asdict(timetable)))
+    raw = (reader
            .option("cities", cities_path)
            .option("interval_seconds", str(interval_seconds))
            .option("slices", str(slices))

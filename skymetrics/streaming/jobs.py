@@ -15,7 +15,7 @@ lateness, or eastern cities would make western readings look late.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -270,3 +270,19 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception():
             raise q.exception()
+
+
+def follow(start: Callable[[], StreamingQuery], arrivals: Iterable[object] = (None,)) -> None:
+    """Start a query at the first arrival, let it catch up after each one and stop it after the last.
+
+    Advancing ``arrivals`` makes new input available; what has arrived by then makes up one trigger,
+    unless the source sets a smaller bound.
+    """
+    query = None
+    try:
+        for _ in arrivals:
+            query = query or start()
+            query.processAllAvailable()
+    finally:
+        if query:
+            query.stop()
