@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+from skymetrics.llm.memory import releasing
 from skymetrics.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -186,7 +187,7 @@ def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = SP
 
     texts = _texts(docs, id_column, text_column)
     kind = texts.schema["id"].dataType.simpleString()
-    return (texts.mapInArrow(encode, f"id {kind}, ids array<int>, starts array<int>, ends array<int>")
+    return (texts.mapInArrow(releasing(encode), f"id {kind}, ids array<int>, starts array<int>, ends array<int>")
             .withColumnRenamed("id", id_column))
 
 
@@ -201,7 +202,7 @@ def decode_documents(encoded: DataFrame, path: str | None = None, id_column: str
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])
 
     rows = encoded.select(F.col(id_column).alias("id"), "ids")
-    return rows.mapInArrow(decode, f"id {rows.schema['id'].dataType.simpleString()}, text string").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(releasing(decode), f"id {rows.schema['id'].dataType.simpleString()}, text string").withColumnRenamed("id", id_column)
 
 
 def encoding_digests(docs: DataFrame, path: str | None = None, pattern: str = SPLIT_PATTERN,
@@ -238,7 +239,7 @@ def encoding_digests(docs: DataFrame, path: str | None = None, pattern: str = SP
 
     texts = _texts(docs, id_column, text_column)
     kind = texts.schema["id"].dataType.simpleString()
-    return (texts.mapInArrow(encode, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return (texts.mapInArrow(releasing(encode), f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
             .withColumnRenamed("id", id_column))
 
 

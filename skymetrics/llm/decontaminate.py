@@ -2,7 +2,8 @@
 
 Texts become templates: lower-case words, with a typed placeholder for each
 number (also of several words), for each name (capitalised words inside a sentence) and for each unit
-after a number.  Windows of ``WINDOW`` template words are joined by hash with
+after a number.  A capitalised word that opens a sentence may be a name or not, so each text has two templates,
+one for either case, and matches by one of them.  Windows of ``WINDOW`` template words are joined by hash with
 those of the benchmark.  Windows that match along one alignment of a document
 and a question are taken together, also with those of neighbouring alignments,
 as a word added or dropped shifts all that follows.  Two things are checked:
@@ -21,12 +22,14 @@ passes it by chance falls out in the join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skymetrics.llm.memory import releasing
 from skymetrics.llm.wordhash import TextBlock, gram_hashes, hash_spans, mix, text_blocks
 from skymetrics.session import ensure_checkpoint_dir
 from skymetrics.sources.tables import read_table
@@ -73,8 +76,11 @@ def _is_in(hashes: np.ndarray, terms: str) -> np.ndarray:
     return np.isin(hashes, _known[terms])
 
 
-def template_words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template hash and slot value (0 for a plain word) of each word, and each row's first word."""
+def template_words(block: TextBlock, openings: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template hash and slot value (0 for a plain word) of each word, and each row's first word.
+
+    With ``openings``, capitalised words that open a sentence are names, each one a word of its own.
+    """
     data = block.data.copy()
     if not len(data):
         return np.empty(0, np.uint64), np.empty(0, np.uint64), np.zeros(len(block.offsets), np.int64)
@@ -122,11 +128,12 @@ def template_words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray
     before = np.concatenate(([0], ends[:-1]))
     opening = row_start[starts] | (marks[starts] > marks[np.minimum(before, starts)])
     capitals = np.concatenate(([0], np.cumsum(capital)))
-    name = capital[starts] & ~opening & (capitals[ends] - capitals[starts] == 1) & ~number
-    name &= ~first_word[:-1]
+    opening |= first_word[:-1]
+    capitalised = capital[starts] & (capitals[ends] - capitals[starts] == 1) & ~number
+    name = capitalised & ~opening
     follows = np.concatenate(([False], number[:-1])) & ~first_word[:-1]
     unit = follows & ~number & _is_in(hashes, "units")
-    kind = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], _WORD)
+    kind = np.select([number, capitalised if openings else name, unit], [_NUMBER, _NAME, _UNIT], _WORD)
 
     # a name or number of several words takes one place; a name goes by its first word, a number by all
     whole = ~(name & np.concatenate(([False], name[:-1])) | joined)
@@ -140,9 +147,9 @@ def template_words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray
             np.searchsorted(starts, block.offsets))
 
 
-def _windows(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _windows(block: TextBlock, length: int, openings: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, place in the row, hash and slot values of each window with enough plain words."""
-    template, slots, first = template_words(block)
+    template, slots, first = template_words(block, openings)
     hashes, gram_first = gram_hashes(template, first, length)
     rows = np.repeat(np.arange(block.rows), np.diff(gram_first))
     places = np.arange(len(hashes)) - gram_first[rows]
@@ -152,7 +159,7 @@ def _windows(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return rows[good], places[good], hashes[good], np.lib.stride_tricks.sliding_window_view(slots, length)[at[good]] if good.any() else slots[:0].reshape(0, length)
 
 
-_WINDOW_COLUMNS = "id {}, place int, length int, window long, slots array<long>"
+_WINDOW_COLUMNS = "id {}, place int, length int, openings boolean, window long, slots array<long>"
 
 
 def _window_rows(texts: DataFrame, lengths: list[int], bitmap=None) -> DataFrame:
@@ -160,8 +167,9 @@ def _window_rows(texts: DataFrame, lengths: list[int], bitmap=None) -> DataFrame
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                for length in lengths:
-                    rows, places, hashes, slots = _windows(block, length)
+                for length, openings in product(lengths, (False, True)):
+                    rows, places, hashes, slots = _windows(block, length, openings)
+                    hashes = mix(hashes) if openings else hashes  # each template only meets its like
                     if bitmap is not None:
                         bits = hashes % np.uint64(BITMAP_BITS)
                         hit = (bitmap.value[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -169,11 +177,11 @@ def _window_rows(texts: DataFrame, lengths: list[int], bitmap=None) -> DataFrame
                     values = pa.array(np.ascontiguousarray(slots).view(np.int64).ravel())
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(pa.array(rows + block.first)), pa.array(places, pa.int32()),
-                        pa.array(np.full(len(rows), length), pa.int32()), pa.array(hashes.view(np.int64)),
+                        pa.array(np.full(len(rows), length), pa.int32()), pa.array(np.full(len(rows), openings)), pa.array(hashes.view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * length, pa.int32()), values)],
-                        ["id", "place", "length", "window", "slots"])
+                        ["id", "place", "length", "openings", "window", "slots"])
 
-    return texts.mapInArrow(windows, _WINDOW_COLUMNS.format(texts.schema["id"].dataType.simpleString()))
+    return texts.mapInArrow(releasing(windows), _WINDOW_COLUMNS.format(texts.schema["id"].dataType.simpleString()))
 
 
 def _item_sizes(items: DataFrame) -> DataFrame:
@@ -183,7 +191,7 @@ def _item_sizes(items: DataFrame) -> DataFrame:
             counts = [np.diff(template_words(block)[2]) for block in text_blocks(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([*counts, []]), pa.int64())], ["id", "words"])
 
-    return items.mapInArrow(sizes, f"id {items.schema['id'].dataType.simpleString()}, words long")
+    return items.mapInArrow(releasing(sizes), f"id {items.schema['id'].dataType.simpleString()}, words long")
 
 
 def _bitmap(windows: DataFrame):
@@ -204,7 +212,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     A question found several times in a document gives one row, its fullest
     match.  Null and empty texts hold nothing; questions without words are
-    never found.  Rows that repeat an id count as one document.
+    never found.  Each row is judged by itself, also where its id is null or repeated.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     items = (benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).cast("string").alias("text"))
@@ -212,14 +220,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     sized = _item_sizes(items).where("words > 0")
     lengths = sorted(r[0] for r in sized.select(F.least("words", F.lit(WINDOW)).cast("int")).distinct().collect())
     item_windows = (_window_rows(items, lengths).join(sized, "id").where(F.col("length") == F.least("words", F.lit(WINDOW)))
-                    .select("window", F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "words")
+                    .select("window", F.struct("id", "openings").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "words")
                     .checkpoint())
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    row = F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"))
+    texts = docs.select(row.alias("id"), F.col(text_column).cast("string").alias("text"))
     matched = (_window_rows(texts, lengths, _bitmap(item_windows)).join(item_windows, "window")
                .select("id", "item", "words", (F.col("place") - F.col("item_place")).alias("shift"), "item_place",
                        F.posexplode(F.arrays_zip("item_slots", "slots")).alias("i", "pair"))
                .groupBy("id", "item", "words", "shift", (F.col("item_place") + F.col("i")).alias("word"))
-               .agg(F.first("pair").alias("pair")))
+               .agg(F.max("pair").alias("pair")))
     # bands of alignments overlap, so that any that lie within the reach of each other share one
     aligned = (matched.groupBy("id", "item", "words", "shift").agg(F.collect_list(F.struct("word", "pair")).alias("cells"))
                .withColumns({"held": F.size("cells"), "reach": F.greatest(F.lit(2), F.floor(F.col("words") * (100 - COVERAGE) / 100))}))
@@ -238,8 +247,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                   F.size(F.collect_set(F.when(slot & (value != own), value))).alias("changed"))
              .where((F.col("pairs") == F.col("values")) & (F.col("own_pairs") == F.col("own"))
                     & (100 * F.col("matched") >= COVERAGE * F.col("words"))))
-    best = found.groupBy("id", "item").agg(F.max(F.struct("matched", (-F.col("changed")).alias("unchanged"), "words")).alias("m"))
-    return best.select(F.col("id").alias(id_column), F.col("item").alias(item_column), F.col("m.matched").alias("matched_words"),
+    best = found.groupBy("id", F.col("item.id").alias("item")).agg(F.max(F.struct("matched", (-F.col("changed")).alias("unchanged"), "words")).alias("m"))
+    return best.select(F.col("id.id").alias(id_column), F.col("item").alias(item_column), F.col("m.matched").alias("matched_words"),
                        F.col("m.words").alias("item_words"), (-F.col("m.unchanged")).cast("int").alias("changed_slots"))
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from skymetrics.sources.tables import read_table
 
 SKIPPED_TAGS = frozenset("""
-head title script style noscript template nav header footer aside form button select textarea input label
+head title script style noscript template nav header footer aside button select textarea input label
 fieldset iframe object svg canvas audio video dialog menu
 """.split())
 
@@ -58,6 +58,10 @@ _CLOSED_BY = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "d
               "th": {"td", "th", "tr"}, "option": {"option", "optgroup"}, "head": {"body"}}
 _CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 _WHOLE = frozenset(["main", "article"])
+# Their end tags also end containers that are still open inside them.
+_REACHING = _CONTAINERS | frozenset("nav header footer aside form dialog fieldset".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ARTICLE_HEADER = 2  # skipped but for its headings
 
 # Share of the dense text that main or article elements must hold to be taken for the article.
 MOST = 0.9
@@ -81,6 +85,8 @@ def _aside_name(tag: str, attributes: list[tuple[str, str | None]]) -> str | Non
     """The class or id of an element that may mark it as something beside the article."""
     if tag in ("html", "body", "main", "article"):
         return None
+    if tag == "form":  # a page may lie in one as a whole
+        return tag
     names = (name for key, value in attributes if key in ("class", "id") and value for name in value.split())
     return next((name for name in names if any(word.lower() in SKIPPED_NAMES for word in _NAME.findall(name))), None)
 
@@ -95,7 +101,7 @@ class _Lines(HTMLParser):
         self.inside: list[int] = []  # the innermost container of each line
         self.containers: list[tuple[str, int, int]] = [("", -1, 0)]  # tag, number of the one around it, innermost named element
         self.named: list[tuple[str, int]] = [("", -1)]  # its class or id, number of the one around it; the first is the page
-        self._open: list[tuple[str, bool, int, int]] = []  # tag, skipped or inside a skipped one, container, named element
+        self._open: list[tuple[str, int, int, int]] = []  # tag, skipped or inside a skipped one, container, named element
         self._parts: list[tuple[str, int, bool]] = []
         self._tags = self._links = 0
 
@@ -120,9 +126,14 @@ class _Lines(HTMLParser):
                 self._parts.append((" ", self._open[-1][3] if self._open else 0, True))
             return
         _, skipped, container, named = self._open[-1] if self._open else ("", False, 0, 0)
-        skipped = skipped or _is_skipped(tag, attrs)
+        if tag == "header" and not skipped and any(name in _WHOLE for name, *_ in self._open):
+            skipped = _ARTICLE_HEADER
+        elif skipped == _ARTICLE_HEADER and tag in _HEADINGS:
+            skipped = False
+        else:
+            skipped = skipped or _is_skipped(tag, attrs)
         if not skipped and (name := _aside_name(tag, attrs)):
-            self.named.append((name, named))
+            self.named.append((f"form {len(self.named)}" if tag == "form" else name, named))  # forms have nothing in common
             named = len(self.named) - 1
         if tag in _CONTAINERS:
             self.containers.append((tag, container, named))
@@ -139,7 +150,7 @@ class _Lines(HTMLParser):
                 self._links -= sum(name == "a" for name, *_ in self._open[i:])
                 del self._open[i:]
                 return
-            if tag not in _CONTAINERS and self._open[i][0] in _CONTAINERS:
+            if tag not in _REACHING and self._open[i][0] in _CONTAINERS:
                 return  # a stray end tag doesn't reach out of its container
 
     def handle_endtag(self, tag):

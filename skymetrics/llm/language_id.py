@@ -14,7 +14,7 @@ most ``MOST_EVIDENCE`` letter sequences (three bytes with a letter).  A
 document that has none, or no language of probability ``LEAST_PROBABILITY``,
 is rejected.
 
-Every label found in any row is a language.  Its model is fitted on an even
+Every language that labels any row exists; labels count by their first part, so ``en-US`` is ``en``.  Its model is fitted on an even
 share of about ``SAMPLE_ROWS`` rows (those with the smallest hashes), or on all
 it has; everything else covers all rows.  Text that fits no model is more likely
 under a flat mixture of all, which stands for unknown languages.
@@ -30,6 +30,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skymetrics.llm.html_text import extract_pages
+from skymetrics.llm.memory import releasing
+from skymetrics.llm.url_filter import host_of
 from skymetrics.llm.wordhash import TextBlock, text_blocks
 from skymetrics.session import new_work_dir
 from skymetrics.sources.tables import read_table
@@ -90,11 +93,17 @@ class TextModel:
         return out * (np.minimum(counts, MOST_EVIDENCE) / np.maximum(counts, 1))[:, None], counts
 
 
+def primary_language(label: Column) -> Column:
+    """The language of a label such as ``en-US`` or ``EN``: its first part in lower case; null if that is empty."""
+    first = F.lower(F.trim(F.regexp_extract(label.cast("string"), r"^([^-_]*)", 1)))
+    return F.when(first != "", first)
+
+
 def fit_text_model(docs: DataFrame, label: str = "lang", id_column: str = "doc_id", text_column: str = "text",
                    rows: int = SAMPLE_ROWS) -> TextModel:
     """Count letter sequences per language in samples of its labelled documents (whole texts)."""
-    labelled = (docs.where(F.col(label).isNotNull() & F.col(text_column).isNotNull())
-                .select(F.col(label).cast("string").alias("label"), F.col(text_column).cast("string").alias("text"),
+    labelled = (docs.where(primary_language(F.col(label)).isNotNull() & F.col(text_column).isNotNull())
+                .select(primary_language(F.col(label)).alias("label"), F.col(text_column).cast("string").alias("text"),
                         F.xxhash64(id_column, text_column).alias("hash")))
     found = labelled.groupBy("label").agg(F.count("*").alias("rows"), F.min("hash").alias("least")).collect()
     # hashes are spread evenly, so a share of their range holds that share of the rows; the least one is always in
@@ -116,7 +125,7 @@ def fit_text_model(docs: DataFrame, label: str = "lang", id_column: str = "doc_i
                                          ["language", "counts"])
 
     counts: dict[str, np.ndarray] = {}
-    for row in sample.coalesce(8).mapInArrow(count, "language string, counts array<long>").toLocalIterator():
+    for row in sample.coalesce(8).mapInArrow(releasing(count), "language string, counts array<long>").toLocalIterator():
         counts[row["language"]] = counts.get(row["language"], 0) + np.array(row["counts"])
     languages = sorted(counts)
     table = np.stack([counts[name] for name in languages], axis=1) if languages else np.ones((1 << _BITS, 0))
@@ -205,7 +214,7 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
 
     work = new_work_dir(spark, "language_id")
     (rows.select("id", *(F.col(c).cast("string") for c in ("declared", "suggested", "host", "text")))
-     .mapInArrow(score, f"id {kind}, declared string, suggested string, host string, text_score array<double>, unknown double, sequences long")
+     .mapInArrow(releasing(score), f"id {kind}, declared string, suggested string, host string, text_score array<double>, unknown double, sequences long")
      .write.parquet(f"{work}/scores"))
     scored = spark.read.parquet(f"{work}/scores")
     # written, so that its size is known and decides how it is joined
@@ -213,7 +222,7 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     priors = spark.read.parquet(f"{work}/priors").withColumnRenamed("host", "_host")
     joined = scored.join(priors, F.coalesce("host", F.lit("")) == F.col("_host"), "left")
     evidence = F.col("text_score")
-    for more in (_hints(F.lower("declared"), languages, DECLARED_RELIABILITY), _hints(F.lower("suggested"), languages, ADDRESS_RELIABILITY),
+    for more in (_hints(primary_language(F.col("declared")), languages, DECLARED_RELIABILITY), _hints(primary_language(F.col("suggested")), languages, ADDRESS_RELIABILITY),
                  F.transform("prior", lambda p: F.log(p))):
         evidence = F.zip_with(evidence, F.coalesce(more, F.array_repeat(F.lit(0.0), len(languages))), lambda a, b: a + b)
     names = F.array(*(F.lit(name) for name in languages))
@@ -239,3 +248,15 @@ def identify_documents(docs: DataFrame, model: TextModel | None = None) -> DataF
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Language of every row of ``documents``, and whether it is kept."""
     return identify_documents(read_table(spark, base, "documents"))
+
+
+def page_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of the article of every row of ``pages``, by its text, markup, address and host.
+
+    The text models are those of ``documents``, whose languages are labelled.
+    """
+    pages = read_table(spark, base, "pages")
+    hints = pages.select("page_id", declared_language(F.col("html")).alias("declared"), address_language(F.col("url")).alias("suggested"),
+                         host_of(F.col("url")).alias("host"))
+    rows = extract_pages(pages).select(F.col("page_id").alias("id"), "text").join(hints.withColumnRenamed("page_id", "id"), "id")
+    return identify(rows, fit_text_model(read_table(spark, base, "documents"))).withColumnRenamed("id", "page_id")

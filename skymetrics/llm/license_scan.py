@@ -29,13 +29,17 @@ SPELLINGS = {
 }
 
 
-def canonical(text: Column, longest: int | None = None) -> Column:
-    """Canonical form of a text; null if it must come out longer than ``longest`` characters.
+def _plain(text: Column) -> Column:
+    """Lower-case letters and digits of a text without copyright lines, runs of all else as one space; lines stay apart."""
+    return F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}\n]+", " ")
 
-    Replacing spellings never halves a text, so a text over twice that length
-    is given up before it.
+
+def _spelled(plain: Column, longest: int | None = None) -> Column:
+    """A plain text in one line with equivalent spellings made one; null if it is over twice ``longest`` characters.
+
+    Replacing spellings never halves a text, so such a text can't come out as short as ``longest``.
     """
-    plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " "))
+    plain = F.trim(plain)
     spelled = F.concat(F.lit(" "), plain, F.lit(" "))
     for variant, form in SPELLINGS.items():
         spelled = F.replace(spelled, F.lit(f" {variant} "), F.lit(f" {form} "))
@@ -43,6 +47,15 @@ def canonical(text: Column, longest: int | None = None) -> Column:
     return spelled if longest is None else F.when(F.length(plain) <= 2 * longest, spelled)
 
 
+def _one_line(plain: Column) -> Column:
+    return F.regexp_replace(plain, r" *\n[ \n]*", " ")
+
+
+def canonical(text: Column) -> Column:
+    """Canonical form of a whole text."""
+    return _spelled(_one_line(_plain(text)))
+
+
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]], digests: list[tuple[str, str, int]]) -> tuple[DataFrame, int]:
     """``(digest, license)`` of known texts and digests, and the length of the longest canonical form."""
     forms = spark.createDataFrame(texts, "license string, text string").select("license", canonical(F.col("text")).alias("form"))
@@ -59,22 +72,20 @@ def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] = LICENSE_TEXTS
 
     ``license`` names the licence that the whole text is, if any; ``notices``
     lists (line number from 1, licence) for lines that are one.  Null and
-    empty texts match nothing.  Rows that repeat an id share their findings.
+    empty texts match nothing.  Each row is judged by itself, also where its id is null or repeated.
     """
     digests, longest = known_digests(docs.sparkSession, known, known_long)
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    lines = F.when(F.contains("text", F.lit("\n")), F.split("text", "\n")).otherwise(F.array("text"))
-    units = (rows.where("text IS NOT NULL")
-             .select("id", F.posexplode(F.concat(F.array("text"), lines)).alias("line", "unit"))
-             .select("id", "line", F.sha2(canonical(F.col("unit"), longest), 256).alias("digest")))
-    notice = F.when(F.col("line") > 0, F.struct("line", "license"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), _plain(F.col(text_column).cast("string")).alias("plain"))
+    units = rows.select("row", "id", F.posexplode(F.concat(F.array(_one_line(F.col("plain"))), F.coalesce(F.split("plain", "\n"), F.array().cast("array<string>"))))
+                        .alias("line", "unit"))
+    notice = F.when((F.col("line") > 0) & F.col("license").isNotNull(), F.struct("line", "license"))
     # the known texts come from a list on the driver, so their digests are few enough for every task
-    found = (units.join(F.broadcast(digests), "digest").groupBy("id")
-             .agg(F.min(F.when(F.col("line") == 0, F.col("license"))).alias("license"),
-                  F.array_sort(F.collect_set(notice)).alias("notices")))
-    return (rows.select("id").join(found, "id", "left")
-            .select(F.col("id").alias(id_column), "license",
-                    F.coalesce("notices", F.array().cast("array<struct<line:int,license:string>>")).alias("notices")))
+    found = (units.withColumn("digest", F.sha2(_spelled(F.col("unit"), longest), 256)).join(F.broadcast(digests), "digest", "left")
+             .where("line = 0 OR license IS NOT NULL"))
+    return (found.groupBy("row").agg(F.max(F.when(F.col("line") == 0, F.col("id"))).alias(id_column),
+                                     F.min(F.when(F.col("line") == 0, F.col("license"))).alias("license"),
+                                     F.array_sort(F.collect_set(notice)).alias("notices"))
+            .drop("row"))
 
 
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:

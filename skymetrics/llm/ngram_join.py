@@ -41,6 +41,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymetrics.llm.components import connected_components
+from skymetrics.llm.memory import releasing, releasing_group
 from skymetrics.llm.wordhash import (LOWER_AZ, TextBlock, gram_hashes, hash_spans, mix,
                                      row_hashes, text_blocks, words)
 from skymetrics.session import ensure_checkpoint_dir
@@ -336,21 +337,21 @@ def _links_of_block(table: pa.Table, threshold: int) -> pa.Table:
 def _links_in_blocks(members: DataFrame, candidates: DataFrame, threshold: int) -> DataFrame:
     """Links found in each block; ``members`` has (block, set_hash)."""
     return (members.join(candidates.select("set_hash", "n_shingles", "shingles"), "set_hash")
-            .groupBy("block").applyInArrow(lambda block: _links_of_block(block, threshold), "u long, v long"))
+            .groupBy("block").applyInArrow(releasing_group(lambda block: _links_of_block(block, threshold)), "u long, v long"))
 
 
 def candidate_sets(texts: DataFrame, total: int, size: int, threshold: int) -> DataFrame:
     """Sets that can link with another, with the shingles they may share, rare ones first."""
     bits = max(1, (total // BUCKET_SHINGLES).bit_length())
-    return (texts.mapInArrow(partial(_pack_shingles, size=size, bits=bits), _PACKED)
-            .groupBy("bucket").applyInArrow(_shared_of_bucket, _SHARED)
-            .groupBy("home").applyInArrow(lambda home: _candidates_of_home(home, threshold), _CANDIDATES)
+    return (texts.mapInArrow(releasing(partial(_pack_shingles, size=size, bits=bits)), _PACKED)
+            .groupBy("bucket").applyInArrow(releasing_group(_shared_of_bucket), _SHARED)
+            .groupBy("home").applyInArrow(releasing_group(lambda home: _candidates_of_home(home, threshold)), _CANDIDATES)
             .dropDuplicates(["set_hash"]))
 
 
 def candidate_clusters(candidates: DataFrame, threshold: int) -> DataFrame:
     """(node, component) of sets that meet in the index of rare shingles and combinations."""
-    entries = candidates.mapInArrow(partial(_index_rows, threshold=threshold),
+    entries = candidates.mapInArrow(releasing(partial(_index_rows, threshold=threshold)),
                                     "key long, set_hash long, n_shingles long")
     leaders = entries.groupBy("key").agg(F.min("set_hash").alias("leader"), F.count("*").alias("sets"))
     met = entries.join(leaders.where("sets > 1"), "key").where("set_hash != leader")
@@ -408,7 +409,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    rows = texts.mapInArrow(partial(_set_rows, size=size), "id long, n_shingles long, set_hash long").checkpoint()
+    rows = texts.mapInArrow(releasing(partial(_set_rows, size=size)), "id long, n_shingles long, set_hash long").checkpoint()
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     candidates = candidate_sets(texts, total, size, threshold).checkpoint()
     groups = linked_sets(candidates, threshold)

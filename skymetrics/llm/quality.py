@@ -25,6 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skymetrics.llm.memory import releasing
 from skymetrics.llm.wordhash import TextBlock, gram_hashes, hash_spans, mix, text_blocks, words
 from skymetrics.sources.tables import read_table
 
@@ -138,7 +139,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                              ["id", *COUNTS, "compression_ratio", "base_failed", "kept"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string"))
-    return rows.mapInArrow(judge, f"id long, {RESULT}").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(releasing(judge), f"id long, {RESULT}").withColumnRenamed("id", id_column)
 
 
 def good_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -149,7 +150,7 @@ def good_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
         for batch in batches:
             yield batch.filter(_judge(batch.column(place))[-1])
 
-    return docs.mapInArrow(choose, docs.schema)
+    return docs.mapInArrow(releasing(choose), docs.schema)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

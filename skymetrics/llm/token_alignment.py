@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymetrics.llm.byte_bpe import SPLIT_PATTERN, byte_characters
+from skymetrics.llm.memory import releasing
 from skymetrics.session import new_work_dir
 from skymetrics.sources.tables import read_table
 
@@ -342,7 +343,7 @@ def _stage(docs: DataFrame, id_column: str, text_column: str, folder: str | None
             yield finished(number, block, id_type)
 
     texts = docs.select(F.col(id_column), F.col(text_column).cast("string"))
-    return texts.mapInArrow(stage, _staged_schema(id_column, kind))
+    return texts.mapInArrow(releasing(stage), _staged_schema(id_column, kind))
 
 
 def alignment_figures(docs: DataFrame, folder: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

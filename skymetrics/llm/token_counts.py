@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymetrics.llm.byte_bpe import SPLIT_PATTERN, read_ranks, split_pieces, vocabulary
+from skymetrics.llm.memory import releasing
 from skymetrics.sources.tables import read_table
 
 MOST_NODES = 1_000_000
@@ -107,7 +108,7 @@ def count_tokens(docs: DataFrame, path: str | None = None, pattern: str = SPLIT_
                                              ["id", "n_tokens"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string"))
-    return (rows.mapInArrow(count, f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long")
+    return (rows.mapInArrow(releasing(count), f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long")
             .withColumnRenamed("id", id_column))
 
 

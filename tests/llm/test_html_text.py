@@ -30,6 +30,10 @@ PAGES = {
     "article in parts": (f"""<div><a href=1>More</a> <a href=2>links</a></div><div><div>Lead.</div><div>{f"<p>{LONG}</p>" * 20}</div>
       <div><ul><li>one</ul></div><section><p>{LONG}</p></section></div>""", "\n".join(["Lead.", *[LONG] * 20, "one", LONG])),
     "two articles": (f"<p>Site</p><article>{f'<p>{LONG}</p>' * 20}</article><article><p>{LONG}</p></article>", "\n".join([LONG] * 21)),
+    "page in a form": (f"""<body><form action="/"><nav>Menu</nav><div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div><div><form><p>Search</p></form></div>
+      </form></body>""", f"Title\n{LONG}\n{LONG}"),
+    "unclosed in a menu": (f"<nav><div><a href=1>Menu</a></nav><header><div>Site</header><article><p>{LONG}</p></article><footer><div>no</footer>", LONG),
+    "title in a header": (f"<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By one</p></header><p>{LONG}</p></article>", f"Title\n{LONG}"),
     "text only": ("just  text", "just text"),
     "cut off": (f"<article><p>{LONG}</p><p>ends in a ta<b", f"{LONG}\nends in a ta"),
     "script": ('<script>var a = "<p>no</p>";</script><style>p{}</style><!-- <p>no</p> --><p>yes</p>', "yes"),

@@ -55,6 +55,19 @@ def test_rare_and_unknown_languages(spark, documents):
     assert out[1]["language"] == "cy" and out[1]["kept"] and not out[2]["kept"]
 
 
+def test_label_variants_are_one_language(spark, documents):
+    variant = F.when(F.col("lang") == "en", F.element_at(F.array(*map(F.lit, ("en", "EN", "en-US", "en_gb "))), (F.col("doc_id") % 4 + 1).cast("int")))
+    mixed = documents.withColumn("lang", F.coalesce(variant, F.col("lang")))
+    plain, found = (language_id.identify_documents(d).select("doc_id", "language", "kept") for d in (documents, mixed))
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in plain.collect()}
+
+
+def test_pages(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    found = language_id.page_languages(spark, base)
+    assert found.count() == read_table(spark, base, "pages").count() and found.where("kept").count() > 0
+
+
 def test_unlabelled_and_empty_tables(spark, documents):
     unlabelled = documents.limit(3).withColumn("lang", F.lit(None).cast("string"))
     assert [r["kept"] for r in language_id.identify_documents(unlabelled).collect()] == [False] * 3

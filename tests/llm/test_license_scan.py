@@ -33,6 +33,13 @@ def test_scan(spark):
     assert scan_licenses(docs.limit(0)).collect() == []
 
 
+def test_rows_are_judged_one_by_one(spark):
+    mit = dict(LICENSE_TEXTS)["MIT"]
+    rows = [(None, mit), (None, "A text."), (1, mit), (1, "A text."), (1, "First.\nReleased under the MIT License.")]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r["doc_id"] or 0, r["license"] or "", len(r["notices"])) for r in found)) == [(0, "", 0), (0, "MIT", 0), (1, "", 0), (1, "", 1), (1, "MIT", 0)]
+
+
 @pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="no licence texts on this system")
 def test_long_licenses(spark):
     names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0",
