@@ -2,16 +2,16 @@
 
 Rows are range-partitioned on (day, city, id) so a busy day or city is split
 over several tasks, sorted by city within each task, and written partitioned
-by ``day``.  The new layout is a new committed version: readers keep using
-the previous one until the marker of the new one exists.
+by ``day``.  The new layout goes to a folder of its own: readers keep using
+the old one until it is complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymetrics.sinks.tables import read_latest_version, write_new_version
+from skymetrics.sinks.tables import write_complete_table
 
 
 def with_day(obs: DataFrame) -> DataFrame:
@@ -26,15 +26,7 @@ def compact_layout(obs: DataFrame, partitions: int | None = None) -> DataFrame:
     return with_day(obs).repartitionByRange(n, "day", "city", "id")
 
 
-def compact(spark: SparkSession, obs: DataFrame, root: str, partitions: int | None = None) -> str:
-    """Write a compacted version of ``obs`` under ``root``; returns its path."""
-    return write_new_version(compact_layout(obs, partitions), root, partition_by=["day"],
-                             sort_within=["day", "city", "id"])
-
-
-def read_compacted(spark: SparkSession, root: str, columns: list[str]) -> DataFrame | None:
-    df = read_latest_version(spark, root)
-    if df is None:
-        return None
-    return df.select(*[F.col(c) for c in columns if c != "day"],
-                     F.col("day").cast("date").alias("day"))
+def compact(obs: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+    """Write ``obs`` in the compacted layout to the new folder ``path`` and read it back, ``day`` last."""
+    table = write_complete_table(compact_layout(obs, partitions), path, ["day"], ["day", "city", "id"])
+    return table.withColumn("day", F.col("day").cast("date"))

@@ -1,12 +1,11 @@
 """A latest-state table per city, maintained by merging observation batches.
 
-The state holds one row per non-null city: the row with the greatest
-(timestamp, id), a null timestamp ranking below any time.  Merging is an
-aggregation of (state union batch) with that order, so it is associative,
-commutative and idempotent: any batch split or order gives the same state,
-and merging a batch again changes nothing.  Each merge writes a new
-committed version of the state, so a failed merge leaves the previous state
-readable, and a merge that another overtook is done again on the newer state.
+The state is the row of each non-null city with the greatest (timestamp, id), a
+null timestamp ranking below any time.  Merging a batch stores its own newest row
+per city as one partition of the table, and reading the state takes the newest of
+those: a few rows per city instead of the history.  Any batch split or order gives
+the same state, merges don't disturb each other, and merging a batch again replaces
+its partition by the same rows.
 """
 
 from __future__ import annotations
@@ -14,28 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skymetrics.operators.latest import latest_per_key
-from skymetrics.sinks.tables import StaleVersion, latest_version, version_path, write_new_version
+from skymetrics.sinks.tables import write_batch_partition
 
 STATE_COLUMNS = ["city", "id", "timestamp", "temperature", "humidity", "wind_speed",
                  "description"]
 
 
-def merge_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The state after merging ``batch`` (both in :data:`STATE_COLUMNS`)."""
-    rows = batch.select(*STATE_COLUMNS)
-    if state is not None:
-        rows = state.select(*STATE_COLUMNS).unionByName(rows)
-    return latest_per_key(rows, "timestamp")
-
-
-def merge_into_table(spark: SparkSession, root: str, batch: DataFrame, attempts: int = 10) -> str:
-    """Merge ``batch`` into the versioned state table at ``root``; returns the new version's path."""
-    for attempt in range(1, attempts + 1):
-        number = latest_version(spark, root)
-        path = version_path(spark, root, number)
-        state = spark.read.parquet(path) if path else None
-        try:
-            return write_new_version(merge_latest(state, batch), root, sort_within=["city"], built_on=number)
-        except StaleVersion:
-            if attempt == attempts:
-                raise
+def newest_per_city(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows.select(*STATE_COLUMNS), "timestamp")
+
+
+def merge_into_table(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Merge a batch, known by its id, into the state table at ``path``."""
+    write_batch_partition(newest_per_city(batch), path, batch_id)
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    return newest_per_city(spark.read.parquet(path))

@@ -9,7 +9,7 @@ from skymetrics.functions.comfort import with_comfort_metrics
 from skymetrics.operators import aggregate, compact as compaction, quality, reconcile, upsert
 from skymetrics.plans.common import load, output_dir
 from skymetrics.schemas import STORED_OBSERVATION_COLUMNS
-from skymetrics.sinks.tables import read_latest_version, write_new_version
+from skymetrics.sinks.tables import write_complete_table
 
 OBSERVATION_HISTORY_COLUMNS = ["id"] + STORED_OBSERVATION_COLUMNS
 
@@ -112,8 +112,7 @@ def dedupe_observation_history(spark: SparkSession, base: str, out: str | None =
     """Collapse readings stored twice to their earliest id; writes the deduplicated table."""
     root = output_dir(spark, "dedupe_observation_history", out)
     deduped = quality.dedupe_observation_rows(load(spark, base, "observation_history"))
-    write_new_version(deduped, root, sort_within=["city", "timestamp"])
-    return read_latest_version(spark, root).select("id", "city", "timestamp", "copies")
+    return write_complete_table(deduped, f"{root}/observations", sort_within=["city", "timestamp"]).select("id", "city", "timestamp", "copies")
 
 
 DEDUPE_OBSERVATION_HISTORY_SQL = """
@@ -127,8 +126,8 @@ GROUP BY city, country, temperature, feels_like, temp_min, temp_max, pressure, h
 def compact_observation_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Rewrite the observation history partitioned by day and sorted by city."""
     root = output_dir(spark, "compact_observation_history", out)
-    compaction.compact(spark, load(spark, base, "observation_history"), root)
-    return compaction.read_compacted(spark, root, OBSERVATION_HISTORY_COLUMNS + ["day"])
+    table = compaction.compact(load(spark, base, "observation_history"), f"{root}/observations")
+    return table.select(*OBSERVATION_HISTORY_COLUMNS, "day")
 
 
 COMPACT_OBSERVATION_HISTORY_SQL = """
@@ -140,8 +139,7 @@ def final_hourly_revisions(spark: SparkSession, base: str, out: str | None = Non
     """Newest revision per city and window with its revision count; writes the table."""
     root = output_dir(spark, "final_hourly_revisions", out)
     newest = reconcile.newest_revisions(load(spark, base, "hourly_history")).drop("id")
-    write_new_version(newest, root, sort_within=["city", "window_start"])
-    return read_latest_version(spark, root)
+    return write_complete_table(newest, f"{root}/hourly", sort_within=["city", "window_start"])
 
 
 FINAL_HOURLY_REVISIONS_SQL = """
@@ -205,8 +203,8 @@ def latest_conditions_upsert(spark: SparkSession, base: str, out: str | None = N
     root = output_dir(spark, "latest_conditions_upsert", out)
     history = load(spark, base, "observation_history").where(F.col("city").isNotNull())
     for i in [*range(batches), 0]:
-        upsert.merge_into_table(spark, root, history.where(F.pmod("id", F.lit(batches)) == i))
-    return read_latest_version(spark, root).select(*upsert.STATE_COLUMNS)
+        upsert.merge_into_table(history.where(F.pmod("id", F.lit(batches)) == i), f"{root}/latest", i)
+    return upsert.read_state(spark, f"{root}/latest")
 
 
 LATEST_CONDITIONS_UPSERT_SQL = """

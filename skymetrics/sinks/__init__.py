@@ -1,8 +1,6 @@
 """Writers: history tables, per-batch table partitions and broker topics."""
 
-from skymetrics.sinks.tables import (append_table, latest_version_path, read_latest_version,
-                                     write_batch_partition, write_jdbc, write_new_version)
+from skymetrics.sinks.tables import append_table, write_batch_partition, write_complete_table, write_jdbc
 from skymetrics.sinks.topics import publish
 
-__all__ = ["append_table", "write_batch_partition", "write_new_version", "write_jdbc",
-           "latest_version_path", "read_latest_version", "publish"]
+__all__ = ["append_table", "write_batch_partition", "write_complete_table", "write_jdbc", "publish"]

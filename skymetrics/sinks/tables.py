@@ -3,20 +3,14 @@
 * :func:`write_batch_partition` stores one micro-batch under its batch id and
   replaces only that partition, so a retried batch leaves no duplicates.
 * :func:`write_jdbc` appends to a database table in per-task batches.
-* :func:`write_new_version` writes a complete new version of a table next to
-  the old ones and commits it under the next version number with a marker
-  that can be created only once; readers use the newest committed version,
-  so the old layout stays readable until the new one is complete, and nothing
-  is deleted.  A writer that names the version it built on is refused when
-  another was committed since.
+* :func:`write_complete_table` writes a whole table to a new folder.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
@@ -55,79 +49,12 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
        .parquet(path))
 
 
-class StaleVersion(Exception):
-    """Another version was committed after the one that a writer built on."""
+def write_complete_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> DataFrame:
+    """Write a whole table to a new folder and read it back.
 
-
-def _commits(spark: SparkSession, root: str):
-    """The commit folder of a versioned table, and its file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/commits")
-    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def latest_version(spark: SparkSession, root: str) -> int:
-    """Number of the newest committed version; 0 if there is none."""
-    path, fs = _commits(spark, root)
-    if not fs.exists(path):
-        return 0
-    return max((int(f.getPath().getName()) for f in fs.listStatus(path) if f.getPath().getName().isdigit()), default=0)
-
-
-def _commit(spark: SparkSession, root: str, number: int, data: str) -> bool:
-    """Claim a version number for a data folder; false if the number is taken."""
-    path, fs = _commits(spark, root)
-    marker = spark._jvm.org.apache.hadoop.fs.Path(path, f"{number:012d}")
-    try:
-        out = fs.create(marker, False)
-    except Py4JJavaError:
-        if fs.exists(marker):
-            return False
-        raise
-    out.writeUTF(data)
-    out.close()
-    return True
-
-
-def write_new_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
-                      sort_within: list[str] | None = None, built_on: int | None = None) -> str:
-    """Write ``df`` as a new version under ``root`` and commit it; returns its path.
-
-    With ``built_on``, the version whose rows went into ``df``, the commit
-    raises :class:`StaleVersion` unless that is still the newest one.
+    An existing folder is an error: readers stay with the table they have until the new one
+    is complete, and are then pointed to it.
     """
-    spark = df.sparkSession
-    data = f"data/{uuid.uuid4().hex}"
-    path = f"{root.rstrip('/')}/{data}"
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    number = (latest_version(spark, root) if built_on is None else built_on) + 1
-    while not _commit(spark, root, number, data):
-        if built_on is not None:
-            raise StaleVersion(f"version {number} of {root} was committed meanwhile")
-        number += 1
-    return path
-
-
-def version_path(spark: SparkSession, root: str, number: int) -> str | None:
-    """Path of a committed version; None for version 0."""
-    if not number:
-        return None
-    path, fs = _commits(spark, root)
-    file = fs.open(spark._jvm.org.apache.hadoop.fs.Path(path, f"{number:012d}"))
-    try:
-        return f"{root.rstrip('/')}/{file.readUTF()}"
-    finally:
-        file.close()
-
-
-def latest_version_path(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed version under ``root``, or None."""
-    return version_path(spark, root, latest_version(spark, root))
-
-
-def read_latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    path = latest_version_path(spark, root)
-    return spark.read.parquet(path) if path else None
+    out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.parquet(path)

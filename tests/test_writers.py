@@ -1,10 +1,11 @@
 """Table writers: compaction, deduplication and the latest-state merge."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from skymetrics.operators import compact, upsert
 from skymetrics.plans import history
-from skymetrics.sinks.tables import latest_version, latest_version_path
 
 
 def test_compaction_keeps_rows_and_is_idempotent(spark, data_root, tmp_path):
@@ -14,60 +15,37 @@ def test_compaction_keeps_rows_and_is_idempotent(spark, data_root, tmp_path):
     cols = src.columns
     assert first.select(cols).exceptAll(src).count() == 0
     assert src.exceptAll(first.select(cols)).count() == 0
-    again_root = str(tmp_path / "b")
-    compact.compact(spark, first, again_root)
-    again = compact.read_compacted(spark, again_root, cols + ["day"])
+    again = compact.compact(first, str(tmp_path / "b")).select(*cols, "day")
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
     nulls = first.where(F.col("timestamp").isNull())
     assert nulls.where(F.col("day").isNotNull()).count() == 0
 
 
-def test_compaction_keeps_old_version_readable(spark, data_root, tmp_path):
-    base = f"{data_root}/odd"
-    root = str(tmp_path / "c")
-    history.compact_observation_history(spark, base, out=root)
-    v1 = latest_version_path(spark, root)
-    history.compact_observation_history(spark, base, out=root)
-    v2 = latest_version_path(spark, root)
-    assert v1 != v2
-    assert spark.read.parquet(v1).count() == spark.read.parquet(v2).count()
+def test_a_table_is_never_written_over(spark, data_root, tmp_path):
+    base, out = f"{data_root}/odd", str(tmp_path / "c")
+    rows = history.compact_observation_history(spark, base, out=out).count()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        history.compact_observation_history(spark, base, out=out)
+    assert spark.read.parquet(f"{out}/observations").count() == rows
 
 
 def test_merge_is_order_and_split_invariant(spark, data_root, tmp_path):
     obs = spark.read.parquet(f"{data_root}/odd/observation_history.parquet") \
                .where(F.col("city").isNotNull())
-    whole = upsert.merge_latest(None, obs)
+    whole = upsert.newest_per_city(obs)
     parts = obs.randomSplit([0.3, 0.3, 0.4], seed=7)
-    root = str(tmp_path / "state")
-    for part in reversed(parts):
-        upsert.merge_into_table(spark, root, part)
-    upsert.merge_into_table(spark, root, parts[0])
-    state = spark.read.parquet(latest_version_path(spark, root)).select(upsert.STATE_COLUMNS)
+    path = str(tmp_path / "state")
+    for i in (2, 1, 0, 2):
+        upsert.merge_into_table(parts[i], path, i)
+    state = upsert.read_state(spark, path)
     assert state.exceptAll(whole).count() == 0 and whole.exceptAll(state).count() == 0
-
-
-def test_an_overtaken_merge_loses_nothing(spark, tmp_path, monkeypatch):
-    schema = "city string, id long, timestamp timestamp, temperature float, humidity int, wind_speed float, description string"
-    one, other = (spark.createDataFrame([(city, 1, None, 1.0, 1, 1.0, "x")], schema) for city in ("a", "b"))
-    root = str(tmp_path / "overtaken")
-    plain, calls = upsert.merge_latest, []
-
-    def merge_after_another(state, batch):
-        calls.append(state)
-        if len(calls) == 1:  # a second merge starts from the same version and commits first
-            upsert.merge_into_table(spark, root, other)
-        return plain(state, batch)
-
-    monkeypatch.setattr(upsert, "merge_latest", merge_after_another)
-    upsert.merge_into_table(spark, root, one)
-    assert len(calls) == 3 and latest_version(spark, root) == 2
-    assert sorted(r["city"] for r in spark.read.parquet(latest_version_path(spark, root)).collect()) == ["a", "b"]
+    assert spark.read.parquet(path).count() <= 3 * whole.count()
 
 
 def test_dedupe_history_keeps_all_columns(spark, data_root, tmp_path):
     root = str(tmp_path / "d")
     out = history.dedupe_observation_history(spark, f"{data_root}/odd", out=root)
-    full = spark.read.parquet(latest_version_path(spark, root))
+    full = spark.read.parquet(f"{root}/observations")
     src = spark.read.parquet(f"{data_root}/odd/observation_history.parquet")
     assert full.agg(F.sum("copies")).first()[0] == src.count()
     assert set(src.columns) <= set(full.columns)
