@@ -15,12 +15,15 @@ How it works
    frequency.  A set in which fewer than the threshold's share of shingles
    occurs elsewhere can link with nothing and is dropped; few sets remain.
 3. Shingles are ordered from rare to frequent.  Two linked sets share at least
-   one shingle among the first ``n - ceil(threshold * n) + 1`` of each, and at
-   least ``COMBINED`` among as many more.  Sets are indexed by single rare
-   shingles, and for frequent shingles by combinations of two from the
-   extended prefix.  The number of combinations grows with the square of the
-   set, so links with a set above ``COMBINED_UP_TO`` shingles are sought by
-   single shingles there, too.
+   one shingle in a short prefix of each, and ``m + 1`` in prefixes that are
+   longer by ``m``.  Sets are indexed by the single rare shingles of their
+   prefix.  Frequent shingles are dealt into ``m`` hash classes and indexed by
+   combinations of two of a class from the extended prefix: of ``m + 1`` shared
+   ones, two are in the same class.  ``m`` grows with the set, so that the number of
+   combinations grows only in proportion to its size.
+   The smaller set of a link shares more of its shingles than the larger one,
+   so its prefix is shorter.  Sets meet where one of them has an entry of this
+   shorter prefix; pages that share only most of their boilerplate never do.
 4. Sets that meet in the index form clusters, in which links are verified by
    counting shared shingles.  Clusters are dealt over tasks in bounded blocks;
    a cluster larger than a block is first linked to a few of its sets, then
@@ -49,8 +52,6 @@ from skymetrics.sources.tables import read_table
 
 SHINGLE = 5
 THRESHOLD = 75
-COMBINED = 2
-COMBINED_UP_TO = 160
 FREQUENT = 32
 BUCKET_SHINGLES = 1_500_000
 HOME_SHINGLES = 500_000
@@ -218,6 +219,11 @@ def _needed(sizes: np.ndarray, threshold: int) -> np.ndarray:
     return -(-threshold * sizes // 100)
 
 
+def _needed_of_larger(size: int, threshold: int) -> int:
+    """Least number of shingles that a set shares with any set it links with that is no smaller."""
+    return -(-2 * threshold * size // (100 + threshold))
+
+
 def _candidates_of_home(table: pa.Table, threshold: int) -> pa.Table:
     """Sets of a home that share enough shingles with others, shingles ordered from rare to frequent."""
     described = table.filter(table["set_hashes"].is_valid())
@@ -247,32 +253,55 @@ def _candidates_of_home(table: pa.Table, threshold: int) -> pa.Table:
         schema=_CANDIDATE_FIELDS)
 
 
+def _hash_classes(size: int, threshold: int) -> list[int]:
+    """Numbers of hash classes for links in which the larger set has ``size`` shingles or more, as far as they can link.
+
+    A number is up to a sixteenth of the larger set's size.
+    """
+    largest = 100 * size // threshold
+    return sorted({max(1, (1 << bits) >> 5) for bits in range(size.bit_length(), largest.bit_length() + 1)})
+
+
+def _pairs_within(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places (a, b), a before b, of all pairs with equal classes."""
+    order = np.argsort(classes, kind="stable")
+    ends = np.searchsorted(classes[order], classes[order], side="right")
+    after = ends - np.arange(len(order)) - 1
+    a = np.repeat(np.arange(len(order)), after)
+    b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(after) - after, after)
+    return order[a], order[b]
+
+
+def _index_entries(size: int, grams: np.ndarray, frequent: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set in the index, and whether each belongs to the shorter prefix of the smaller set of a link."""
+    # shingles that occur nowhere else come first and are not held
+    alone = size - len(grams)
+    prefix = size - int(_needed(size, threshold)) + 1 - alone
+    shorter = size - _needed_of_larger(size, threshold) + 1 - alone
+    rare = int(np.count_nonzero(~frequent))
+    single = grams[:max(min(prefix, rare), 0)]
+    keys, short = [mix(single + np.uint64(1))], [np.arange(len(single)) < shorter]
+    for classes in _hash_classes(size, threshold):
+        common = grams[rare:max(prefix + classes, rare)]
+        a, b = _pairs_within(mix(common) % np.uint64(classes))
+        keys.append(mix(mix(common[a] + np.uint64(classes)) + common[b]))
+        short.append(rare + b < shorter + classes)
+    return np.concatenate(keys), np.concatenate(short)
+
+
 def _index_rows(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
-    """(key, set_hash, n_shingles): the index entries of each candidate set."""
+    """(key, set_hash, short): the index entries of each candidate set."""
     for batch in batches:
-        keys, owners, sizes = [], [], []
+        keys, owners, short = [], [], []
         for owner, n, grams, classes in zip(*(batch.column(k) for k in range(4)), strict=True):
-            owner, n = owner.as_py(), n.as_py()
-            grams = grams.values.to_numpy().view(np.uint64)
             frequent = np.frombuffer(classes.as_buffer(), np.uint8) > FREQUENT
-            # shingles that occur nowhere else come first and are not held
-            prefix = n - int(_needed(np.int64(n), threshold)) + 1 - (n - len(grams))
-            single = np.zeros(len(grams), bool)
-            single[:max(prefix, 0)] = True
-            if 100 * n <= threshold * COMBINED_UP_TO:
-                single &= ~frequent
-            own = [mix(grams[single] + np.uint64(1))]
-            if n <= COMBINED_UP_TO:
-                common = grams[:max(prefix + COMBINED - 1, 0)][frequent[:max(prefix + COMBINED - 1, 0)]]
-                a, b = np.triu_indices(len(common), 1)
-                own.append(mix(mix(common[a]) + common[b]))
-            own = np.concatenate(own)
+            own, own_short = _index_entries(n.as_py(), grams.values.to_numpy().view(np.uint64), frequent, threshold)
             keys.append(own)
-            owners.append(np.full(len(own), owner, np.int64))
-            sizes.append(np.full(len(own), n, np.int64))
+            short.append(own_short)
+            owners.append(np.full(len(own), owner.as_py(), np.int64))
         if keys:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners)),
-                                              pa.array(np.concatenate(sizes))], ["key", "set_hash", "n_shingles"])
+                                              pa.array(np.concatenate(short))], ["key", "set_hash", "short"])
 
 
 def spanning_links(sizes: np.ndarray, first: np.ndarray, grams: np.ndarray, threshold: int) -> np.ndarray:
@@ -352,9 +381,9 @@ def candidate_sets(texts: DataFrame, total: int, size: int, threshold: int) -> D
 def candidate_clusters(candidates: DataFrame, threshold: int) -> DataFrame:
     """(node, component) of sets that meet in the index of rare shingles and combinations."""
     entries = candidates.mapInArrow(releasing(partial(_index_rows, threshold=threshold)),
-                                    "key long, set_hash long, n_shingles long")
-    leaders = entries.groupBy("key").agg(F.min("set_hash").alias("leader"), F.count("*").alias("sets"))
-    met = entries.join(leaders.where("sets > 1"), "key").where("set_hash != leader")
+                                    "key long, set_hash long, short boolean")
+    leaders = entries.groupBy("key").agg(F.min(F.when(F.col("short"), F.col("set_hash"))).alias("leader"), F.count("*").alias("sets"))
+    met = entries.join(leaders.where("sets > 1 AND leader IS NOT NULL"), "key").where("set_hash != leader")
     return connected_components(met.select("set_hash", "leader").distinct(), "set_hash", "leader")
 
 
@@ -406,7 +435,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     least.  Null and empty texts have no shingles and stand alone; rows with
     equal texts (repeated ids included) share a component.  An empty table
     gives an empty result, and other columns of ``docs`` play no part.
+    The threshold must be above 50 percent: below, small sets may link by a single shingle.
     """
+    if not 50 < threshold <= 100:
+        raise ValueError(f"threshold must be above 50 and up to 100, not {threshold}")
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     rows = texts.mapInArrow(releasing(partial(_set_rows, size=size)), "id long, n_shingles long, set_hash long").checkpoint()

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from skymetrics.llm import ngram_join
@@ -72,6 +73,41 @@ def test_equals_brute_force(spark, monkeypatch, seed, frequent, block_sets):
     assert got == _brute_force(rows)
 
 
+def test_linked_sets_always_meet_in_the_index():
+    rng = random.Random(5)
+    met = 0
+    for _ in range(3_000):
+        size = rng.choice([2, 3, 4, 7, 12, 31, 64, 150, 400, 1_300])
+        first = set(rng.sample(range(1, 1 << 40), size))
+        second = set(first)
+        for gram in rng.sample(sorted(first), rng.randrange(size // 3 + 1)):
+            second.discard(gram)
+            if rng.random() < 0.5:
+                second.add(rng.randrange(1, 1 << 40))
+        if first == second or 100 * len(first & second) < 75 * len(first | second):
+            continue
+        met += 1
+        border = rng.choice([0, 1 << 39, 1 << 40])  # grams from here on are frequent
+        entries = []
+        for grams in (first, second):
+            ordered = np.array(sorted(grams), np.uint64)
+            keys, short = ngram_join._index_entries(len(ordered), ordered, ordered >= border, 75)
+            assert len(keys) <= 4 * len(ordered)
+            entries.append((set(keys.tolist()), set(keys[short].tolist())))
+        (keys, short), (others, others_short) = entries
+        assert short & others or others_short & keys
+    assert met > 1_000
+
+
+def test_pages_that_share_boilerplate_form_no_cluster(spark):
+    frame = [f"menu{i}" for i in range(400)]
+    rows = [(page, " ".join(frame + [f"p{page}w{i}" for i in range(110)])) for page in range(80)]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    candidates = ngram_join.candidate_sets(texts, 80 * 506, 5, 75).checkpoint()
+    assert candidates.count() == 80
+    assert ngram_join.candidate_clusters(candidates, 75).isEmpty()
+
+
 def test_empty_table_and_clashing_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, key long, set_hash string")
     assert ngram_join.near_duplicate_groups(empty).collect() == []
