@@ -9,7 +9,9 @@ by an equi-join on the pattern, restricted to those that hold its fetch time.
 Of several, the longest pattern decides.
 
 Only DataFrame functions are used.  A lookup goes no deeper into a path than
-the deepest listed pattern, so long addresses stay cheap.
+the deepest listed pattern, so long addresses stay cheap, and takes no suffix
+shorter than the shortest listed domain, so that not every capture of a
+top-level domain is sent to the same key.
 """
 
 from __future__ import annotations
@@ -28,16 +30,18 @@ def host_of(url: Column) -> Column:
     return F.rtrim(F.lower(F.regexp_extract(url, _ADDRESS, 1)), F.lit("."))
 
 
-def lookup_patterns(url: Column, deepest: int) -> Column:
-    """Patterns that cover an address: its host's suffixes, and its host with up to ``deepest`` path segments."""
+def lookup_patterns(url: Column, deepest: int, fewest_labels: int = 1) -> Column:
+    """Patterns that cover an address: its host's suffixes of at least ``fewest_labels``, and its host with up to ``deepest`` path segments."""
     host = host_of(url)
     labels = F.split(host, r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    none = F.array().cast("array<string>")
+    suffixes = F.when(F.size(labels) >= fewest_labels, F.transform(
+        F.sequence(F.lit(1), F.size(labels) - fewest_labels + 1), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
     path = F.filter(F.split(F.regexp_extract(url, _ADDRESS, 2), "/", deepest + 2), lambda part: part != "")
     segments = F.slice(path, 1, deepest)
     prefixes = F.when(F.size(segments) > 0, F.transform(
         F.sequence(F.lit(1), F.size(segments)), lambda i: F.concat_ws("/", host, F.slice(segments, F.lit(1), i))))
-    return F.when(host != "", F.array_distinct(F.concat(suffixes, F.coalesce(prefixes, F.array().cast("array<string>")))))
+    return F.when(host != "", F.array_distinct(F.concat(F.coalesce(suffixes, none), F.coalesce(prefixes, none))))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -62,12 +66,13 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url_column: str = "
     Repeated captures are judged alike; columns of these three names are replaced.
     """
     intervals = validity_intervals(entries)
-    deepest = intervals.agg(F.max(F.size(F.split("pattern", "/")))).first()[0] or 1
+    depth, labels = F.size(F.split("pattern", "/")), F.size(F.split(F.substring_index("pattern", "/", 1), r"\."))
+    deepest, fewest = intervals.agg(F.max(depth), F.min(labels)).first()
     added = ["listed_as", "listed_by", "blocked"]
     captures = captures.drop(*added)
     seen = (captures.select(F.col(url_column).alias("_url"), F.col(time_column).alias("_time"))
             .where("_url IS NOT NULL AND _time IS NOT NULL"))
-    lookups = seen.select("_url", "_time", F.explode(lookup_patterns(F.col("_url"), deepest - 1)).alias("pattern"))
+    lookups = seen.select("_url", "_time", F.explode(lookup_patterns(F.col("_url"), (deepest or 1) - 1, fewest or 1)).alias("pattern"))
     active = (F.col("_time") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("_time") < F.col("valid_to")))
     verdicts = (lookups.join(intervals, "pattern").where(active)
                 .groupBy("_url", "_time")

@@ -1,7 +1,10 @@
 """Verdicts at the edges of intervals, for made-up lists and captures."""
 
+import random
 from datetime import datetime
 
+import pytest
+
 from skymetrics.llm.url_filter import filter_captures
 
 
@@ -47,3 +50,32 @@ def test_captures(spark):
     assert {r["pattern"]: (r["listed_by"], r["blocked"]) for r in out} == want
     assert filter_captures(captures.limit(0), entries).collect() == []
     assert not any(r["blocked"] for r in filter_captures(captures, entries.limit(0)).collect())
+
+
+def _plain_verdict(host, path, day, entries):
+    """The longest pattern that covers an address and is in force, found by trying every entry."""
+    best = None
+    for pattern in {p for p, *_ in entries}:
+        past = [(when, action) for p, action, when in entries if p == pattern and when <= _day(day)]
+        if not past:
+            continue
+        latest = max(when for when, _ in past)
+        action = min((a for when, a in past if when == latest), key=["block", "allow", "remove"].index)
+        covers = f"{host}{path}/".startswith(f"{pattern}/") if "/" in pattern else f".{host}".endswith(f".{pattern}")
+        if covers and action != "remove":
+            best = max(best or (0, "", ""), (len(pattern), pattern, action))
+    return best and best[1:]
+
+
+@pytest.mark.parametrize("seed, domains", [(1, ["com", "a.com", "b.a.com", "a.org"]), (2, ["a.com", "b.a.com", "b.org"]), (3, [])])
+def test_equals_trying_every_entry(spark, seed, domains):
+    chance = random.Random(seed)
+    hosts = ["com", "a.com", "b.a.com", "c.b.a.com", "a.org", "b.org", "x.b.org"]
+    paths = ["", "/x", "/x/y", "/xy", "/y/x"]
+    patterns = domains + [host + path for host in ("a.com", "b.a.com", "b.org") for path in ("/x", "/x/y")]
+    entries = [(chance.choice(patterns), chance.choice(["block", "allow", "remove"]), _day(chance.randint(1, 20))) for _ in range(40)]
+    captures = [(i, chance.choice(hosts), chance.choice(paths), chance.randint(1, 25)) for i in range(400)]
+    rows = spark.createDataFrame([(i, f"http://{host}{path}", _day(day)) for i, host, path, day in captures], "id int, url string, fetched_at timestamp")
+    found = filter_captures(rows, spark.createDataFrame(entries, "pattern string, action string, effective_at timestamp")).collect()
+    assert {r["id"]: r["listed_by"] and (r["listed_by"], r["listed_as"]) for r in found} == {
+        i: _plain_verdict(host, path, day, entries) for i, host, path, day in captures}
