@@ -51,9 +51,19 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
     """Read a stored table over JDBC, split into ranges of ``partition_column``.
 
-    The caller supplies the credentials in ``properties``.
+    Without bounds the database is asked for the column's least and greatest
+    number first; without ``num_partitions`` there is a range per core.  The
+    caller supplies the credentials in ``properties``.
     """
     if partition_column:
+        if lower_bound is None or upper_bound is None:
+            asked = f"(SELECT min({partition_column}) AS low, max({partition_column}) AS high FROM {table}) AS bounds"
+            low, high = spark.read.jdbc(url, asked, properties=properties).first()
+            if low is None:  # no row has a number to split by
+                return spark.read.jdbc(url, table, properties=properties)
+            lower_bound = int(low) if lower_bound is None else lower_bound
+            upper_bound = int(high) + 1 if upper_bound is None else upper_bound
+        num_partitions = num_partitions or spark.sparkContext.defaultParallelism
         return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
                                upperBound=upper_bound, numPartitions=num_partitions,
                                properties=properties)

@@ -26,7 +26,7 @@ from skymetrics.functions.comfort import with_comfort_metrics
 from skymetrics.operators import encode, ingest, messages
 from skymetrics.operators.aggregate import flatten_window, windowed_stats
 from skymetrics.schemas import OBSERVATION_FIELDS, STORED_OBSERVATION_COLUMNS
-from skymetrics.sinks.tables import write_batch_partition, write_jdbc
+from skymetrics.sinks.tables import write_batch_partition, write_jdbc_messages
 from skymetrics.sinks.topics import publish
 from skymetrics.sources.topics import HOURLY_TOPIC, METRICS_TOPIC, OBSERVATIONS_TOPIC
 
@@ -62,10 +62,10 @@ class Sinks:
         publish(df, topic, self.topic(topic), self.bootstrap_servers, batch_id)
 
     def store(self, df: DataFrame, name: str, batch_id: int) -> None:
-        """Store a micro-batch of history table ``name`` (and append it to the database)."""
+        """Store a micro-batch of history table ``name`` (and append to the database what it lacks)."""
         write_batch_partition(df, self.table(name), batch_id)
         if self.jdbc_url:
-            write_jdbc(df, self.jdbc_url, name, self.jdbc_properties or {})
+            write_jdbc_messages(df, self.jdbc_url, name, self.jdbc_properties or {})
 
 
 CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
