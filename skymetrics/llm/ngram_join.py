@@ -23,7 +23,8 @@ How it works
    combinations grows only in proportion to its size.
    The smaller set of a link shares more of its shingles than the larger one,
    so its prefix is shorter.  Sets meet where one of them has an entry of this
-   shorter prefix; pages that share only most of their boilerplate never do.
+   shorter prefix.  Long pages with the same boilerplate therefore stay apart
+   if more than about a fifth of each one's shingles occur nowhere else.
 4. Sets that meet in the index form clusters, in which links are verified by
    counting shared shingles.  Clusters are dealt over tasks in bounded blocks;
    a cluster larger than a block is first linked to a few of its sets, then
