@@ -69,6 +69,25 @@ def test_late_rows_revise_windows_and_restart_adds_nothing(spark, tmp_path):
     assert "2026-03-01 10:00:00" in keys
 
 
+def test_window_state_is_split_by_cores_not_by_shuffle_partitions(spark, tmp_path):
+    src = str(tmp_path / "topic")
+    os.makedirs(src)
+    _write_batch(spark, src, 0, [_obs_value("10:05", 10)], 0)
+    cores, key = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    for wanted, partitions in ((cores + 3, cores), (1, 1)):
+        sinks = jobs.Sinks(str(tmp_path / f"out{wanted}"))
+        spark.conf.set(key, str(wanted))
+        try:
+            query = jobs.start_hourly_stats(stream_topics(spark, [OBS], src), sinks, {"availableNow": True})
+            assert spark.conf.get(key) == str(wanted)   # later queries of the session aren't affected
+        finally:
+            spark.conf.set(key, before)
+        jobs.run_to_end([query])
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == partitions
+        assert spark.read.parquet(sinks.table("hourly_stats")).count() == 1
+
+
 def test_watermark_drops_too_late_rows(spark, tmp_path):
     src = str(tmp_path / "topic")
     os.makedirs(src)
