Store topic messages: look for each message's keys once

Symptom: store_topic_messages took 1014 CPU seconds a GB; stored messages were parsed for their keys twice, in the check and again in decoding.
Evidence: in the plan every history table's write parsed the kept batch's values for keys again, absent keys were worked out twice for each message, and unused message keys and times were shuffled and kept with the batch.
Fix: decoding takes the check's outcome, absent keys are worked out once with array_except, and only stored columns are read.
Effect: at 1 GB of input CPU 557 -> 478 s, shuffle 0.75 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 6.83 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2259 -> 1604 s, shuffle 4.53 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 43.74 -> 41.00 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 587 -> 466 s, shuffle 0.75 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 6.83 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -77,16 +77,18 @@ def nested_keys(text: Column | str, key: str) -> Column:
     return F.map_keys(F.from_json(_col(text), f"`{key}` {OBJECT_MAP}")[key])
 
 
-def json_object_text(text: Column | str) -> Column:
-    """The text itself when it holds one JSON object, else null."""
+def json_object_text(text: Column | str, is_object: Column | None = None) -> Column:
+    """The text itself when it holds one JSON object, else null.
+
+    ``is_object`` is the answer of an earlier look at the keys; with it the text isn't parsed again.
+    """
     t = _col(text)
-    return F.when(json_keys(t).isNotNull(), t)
+    return F.when(json_keys(t).isNotNull() if is_object is None else is_object, t)
 
 
 def missing_keys(keys: Column, required: Sequence[str], prefix: str = "") -> Column:
     """Required names absent from ``keys``, in declared order, as array<string>."""
-    wanted = F.array(*[F.lit(k) for k in required])
-    absent = F.filter(wanted, lambda k: ~F.array_contains(keys, k))
+    absent = F.array_except(F.array(*[F.lit(k) for k in required]), keys)
     if prefix:
         absent = F.transform(absent, lambda k: F.concat(F.lit(prefix), k))
     return absent

@@ -47,8 +47,9 @@ MISSING_KEYS = "missing_keys"
 STORED = "stored"
 
 
-def _object_text(value: str = "value") -> Column:
-    return json_object_text(utf8_text(value))
+def _object_text(validated: bool = False) -> Column:
+    """The value's text when it is one JSON object, which the ``outcome`` of validated messages tells."""
+    return json_object_text(utf8_text("value"), F.col("outcome") != MALFORMED if validated else None)
 
 
 def _hourly_missing(keys: Column, window_keys: Column) -> Column:
@@ -74,7 +75,7 @@ def validate_messages(df: DataFrame, topic: str | None = None) -> DataFrame:
 
     ``topic`` fixes the topic of every row (one-topic input); otherwise the
     ``topic`` column routes each row to its topic's rule.  The value's keys
-    are read once per message, so filters on the outcome reuse them.
+    are read and compared once per message, so filters on the outcome reuse them.
     """
     topic_col = F.lit(topic) if topic else F.col("topic")
     text = utf8_text("value")
@@ -82,14 +83,16 @@ def validate_messages(df: DataFrame, topic: str | None = None) -> DataFrame:
                     F.when(topic_col == F.lit(HOURLY_TOPIC), nested_keys(text, "window"))
                      .alias("window"))
     staged = evaluate_once(df, "_keys", keys)
-    missing = missing_for_topic(topic_col, F.col("_keys.top"), F.col("_keys.window"))
     malformed = F.col("_keys.top").isNull()
+    absent = missing_for_topic(topic_col, F.col("_keys.top"), F.col("_keys.window"))
+    staged = evaluate_once(staged, "_missing", F.when(~malformed, absent))
+    missing = F.col("_missing")
     return staged.withColumns({
         "outcome": F.when(malformed, F.lit(MALFORMED))
                     .when(F.size(missing) == 0, F.lit(STORED))
                     .otherwise(F.lit(MISSING_KEYS)),
-        "missing": F.when(~malformed, missing),
-    }).drop("_keys")
+        "missing": missing,
+    }).drop("_keys", "_missing")
 
 
 def rejected_messages(df: DataFrame, topic: str) -> DataFrame:
@@ -113,15 +116,16 @@ def _with_response_id(schema: StructType, wanted: bool) -> StructType:
     return StructType([*schema.fields, StructField("response_id", LongType())]) if wanted else schema
 
 
-def decode_observations(df: DataFrame, objects_only: bool = False, response_id: bool = False) -> DataFrame:
+def decode_observations(df: DataFrame, objects_only: bool = False, response_id: bool = False, validated: bool = False) -> DataFrame:
     """Observation messages as the sixteen typed fields, keyed by partition and offset.
 
     Every message gives a row (all-null fields when the value is not UTF-8
     holding one JSON object) unless ``objects_only``, which leaves such
     messages out.  ``response_id`` adds that field, which messages of
-    :mod:`skymetrics.streaming.service` carry.
+    :mod:`skymetrics.streaming.service` carry.  Rows of :func:`validate_messages`
+    (``validated``) aren't checked again, here and in the other decoders.
     """
-    data = F.from_json(_object_text(), _with_response_id(OBSERVATION_MESSAGE, response_id))
+    data = F.from_json(_object_text(validated), _with_response_id(OBSERVATION_MESSAGE, response_id))
     if objects_only:
         staged = evaluate_once(df.select("partition", "offset", "value"), "data", data)
         staged = staged.where(F.col("data").isNotNull())
@@ -133,9 +137,9 @@ def decode_observations(df: DataFrame, objects_only: bool = False, response_id:
                          *(["data.response_id"] if response_id else []))
 
 
-def decode_metrics(df: DataFrame, response_id: bool = False) -> DataFrame:
+def decode_metrics(df: DataFrame, response_id: bool = False, validated: bool = False) -> DataFrame:
     """Metrics messages as city, reading time and the three comfort metrics (and ``response_id`` if wanted)."""
-    data = F.from_json(_object_text(), _with_response_id(METRICS_MESSAGE, response_id)).alias("data")
+    data = F.from_json(_object_text(validated), _with_response_id(METRICS_MESSAGE, response_id)).alias("data")
     return (df.select("partition", "offset", data)
               .select("partition", "offset", "data.city",
                       parse_zulu_text("data.timestamp").alias("timestamp"),
@@ -143,9 +147,9 @@ def decode_metrics(df: DataFrame, response_id: bool = False) -> DataFrame:
                       *(["data.response_id"] if response_id else [])))
 
 
-def decode_hourly(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def decode_hourly(df: DataFrame, keep: Sequence[str] = (), validated: bool = False) -> DataFrame:
     """Hourly messages with the window flattened into window_start and window_end; ``keep`` names more columns to keep."""
-    data = F.from_json(_object_text(), HOURLY_MESSAGE).alias("data")
+    data = F.from_json(_object_text(validated), HOURLY_MESSAGE).alias("data")
     return (df.select("partition", "offset", *keep, data)
               .select("partition", "offset", *keep, "data.city",
                       parse_zulu_text("data.window.start").alias("window_start"),

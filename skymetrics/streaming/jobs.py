@@ -221,13 +221,13 @@ def start_store_messages(all_topics: DataFrame, sinks: Sinks,
         try:
             write_batch_partition(checked.select("topic", "partition", "offset", "outcome",
                                                  "missing"), sinks.table("outcomes"), batch_id)
-            obs = messages.decode_observations(_stored(checked, OBSERVATIONS_TOPIC), response_id=response_id)
+            obs = messages.decode_observations(_stored(checked, OBSERVATIONS_TOPIC), response_id=response_id, validated=True)
             sinks.store(obs.select(F.lit(OBSERVATIONS_TOPIC).alias("topic"), "partition",
                                    "offset", *STORED_OBSERVATION_COLUMNS, *extra),
                         "observation_history", batch_id)
-            met = messages.decode_metrics(_stored(checked, METRICS_TOPIC), response_id=response_id)
+            met = messages.decode_metrics(_stored(checked, METRICS_TOPIC), response_id=response_id, validated=True)
             sinks.store(met.withColumn("topic", F.lit(METRICS_TOPIC)), "metrics_history", batch_id)
-            hourly = messages.decode_hourly(_stored(checked, HOURLY_TOPIC))
+            hourly = messages.decode_hourly(_stored(checked, HOURLY_TOPIC), validated=True)
             sinks.store(hourly.withColumn("topic", F.lit(HOURLY_TOPIC)), "hourly_history",
                         batch_id)
             rejected = checked.where(F.col("outcome") != messages.STORED).select(
@@ -236,7 +236,8 @@ def start_store_messages(all_topics: DataFrame, sinks: Sinks,
             write_batch_partition(rejected, sinks.table("quarantine"), batch_id)
         finally:
             checked.unpersist()
-    return _start(all_topics, "store_messages", sinks, body,
+    # keys and times aren't stored, so they are neither read nor kept with the batch
+    return _start(all_topics.select("topic", "partition", "offset", "value"), "store_messages", sinks, body,
                   trigger or {"processingTime": "1 minute"})
 
 

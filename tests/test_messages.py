@@ -160,3 +160,24 @@ def test_a_text_window_has_no_keys_to_check(spark):
     text = HOURLY_TEXT.replace('{"start": "2026-03-01T10:00:00.000Z", "end": "2026-03-01T11:00:00.000Z"}', '"{}"')
     df = spark.createDataFrame([("weather.hourly", bytearray(t.encode())) for t in (text, text.replace('"{}"', "{}"))], "topic string, value binary")
     assert [r["missing"] for r in messages.validate_messages(df).collect()] == [[], ["window.start", "window.end"]]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_message_is_checked_once(spark):
+    # made up for the test; the last ones are damaged on purpose, or have no value or no known topic
+    values = [(MET, METRICS_TEXT), (MET, METRICS_TEXT), (HOUR, HOURLY_TEXT), (OBS, json.dumps(_full_observation())), (OBS, "{}"), (OBS, METRICS_TEXT + " junk"),
+              (MET, ""), (HOUR, None), (None, METRICS_TEXT), ("other", METRICS_TEXT)]
+    df = spark.createDataFrame([(t, 0, i, None if v is None else bytearray(v.encode())) for i, (t, v) in enumerate(values)],
+                               "topic string, partition int, offset long, value binary")
+    checked = messages.validate_messages(df)
+    assert [(r["outcome"], r["missing"]) for r in checked.orderBy("offset").collect()] == [
+        *[("stored", [])] * 4, ("missing_keys", messages.OBSERVATION_REQUIRED), *[("malformed", None)] * 3, *[("missing_keys", None)] * 2]
+    assert _plan(checked.where("outcome <> 'stored'")).count("[city,country,temperature") == 1
+    held = spark.createDataFrame(checked.collect(), checked.schema)
+    for decode in (messages.decode_observations, messages.decode_metrics, messages.decode_hourly):
+        again = decode(held, validated=True)
+        assert again.collect() == decode(df).collect()
+        assert "jsonObjectKeys" in _plan(decode(df)) and "jsonObjectKeys" not in _plan(again)

@@ -170,6 +170,14 @@ def test_store_messages_routes_and_quarantines(spark, data_root, tmp_path):
     assert "icon" not in obs.columns and {"topic", "partition", "offset"} <= set(obs.columns)
 
 
+def test_storing_reads_no_column_that_it_does_not_store(spark, data_root, tmp_path, capsys):
+    source = stream_topics(spark, [OBS], f"{data_root}/sf0.001/topic_messages.parquet").repartition(2)
+    query = jobs.start_store_messages(source, jobs.Sinks(str(tmp_path / "out")), {"availableNow": True})
+    jobs.run_to_end([query])
+    query.explain()
+    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in capsys.readouterr().out
+
+
 def test_metrics_stream_restart_neither_skips_nor_repeats(spark, tmp_path):
     src = str(tmp_path / "topic")
     os.makedirs(src)
