Benchmark search: bring matched windows together once and let fewer others through

Symptom: op2_benchmark_leaks shuffled 20 MB over 0.10 GB and 138 MB over 0.51 GB, a growth power of 1.21; it took 260 CPU seconds a GB.
Evidence: most windows in the first shuffle had only passed the bitmap by chance, each of four later groupings dealt the matches out again with less combined beforehand the more partitions there were, and every text was split into template words twice.
Fix: windows set two bits of the same bitmap, matches are dealt out once by document and question, overlapping words are combined by hash before any sort, and both templates come from one pass whose slots are only gathered for windows that pass.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 407 -> 267 s, shuffle 0.17 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 86 -> 189 MB; at 6 GB of input CPU 2438 -> 1059 s, shuffle 1.77 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 62 -> 29 s, peak JVM execution memory of a task 774 -> 655 MB; with hot keys, at 0.6 GB of input CPU 282 -> 213 s, shuffle 0.11 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 78 -> 178 MB.

@@ -39,6 +39,8 @@ WINDOW = 8
 PLAIN_WORDS = 3
 COVERAGE = 70
 BITMAP_BITS = 1 << 22
+# Each window sets a bit by the low half of its hash and one by the high half, so few others pass by chance.
+BITMAP_SHIFTS = (0, 32)
 
 NUMBER_WORDS = """
 two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
@@ -76,14 +78,18 @@ def _is_in(hashes: np.ndarray, terms: str) -> np.ndarray:
     return np.isin(hashes, _known[terms])
 
 
-def template_words(block: TextBlock, openings: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template hash and slot value (0 for a plain word) of each word, and each row's first word.
+Template = tuple[np.ndarray, np.ndarray]
 
-    With ``openings``, capitalised words that open a sentence are names, each one a word of its own.
+
+def template_words(block: TextBlock) -> tuple[Template, Template, np.ndarray]:
+    """Both templates, each a hash and a slot value (0 for a plain word) per word, and each row's first word.
+
+    In the second template, capitalised words that open a sentence are names, each one a word of its own.
     """
     data = block.data.copy()
     if not len(data):
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.zeros(len(block.offsets), np.int64)
+        nothing = np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return nothing, nothing, np.zeros(len(block.offsets), np.int64)
     kinds = _KINDS[data]
     # quotation marks, dashes and fixed spaces beyond ASCII are no letters
     sign = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
@@ -132,31 +138,47 @@ def template_words(block: TextBlock, openings: bool = False) -> tuple[np.ndarray
     capitalised = capital[starts] & (capitals[ends] - capitals[starts] == 1) & ~number
     name = capitalised & ~opening
     follows = np.concatenate(([False], number[:-1])) & ~first_word[:-1]
-    unit = follows & ~number & _is_in(hashes, "units")
-    kind = np.select([number, capitalised if openings else name, unit], [_NUMBER, _NAME, _UNIT], _WORD)
+    unit = follows & ~number
+    unit[unit] = _is_in(hashes[unit], "units")
 
     # a name or number of several words takes one place; a name goes by its first word, a number by all
     whole = ~(name & np.concatenate(([False], name[:-1])) | joined)
     at = np.flatnonzero(whole)
     values = np.add.reduceat(hashes, at) if len(at) else hashes
-    kind, hashes, starts = kind[whole], hashes[whole], starts[whole]
-    values = np.where(kind == _NUMBER, values, hashes)
-    slot = kind != _WORD
-    # the last two bits of a value tell its kind
-    return (np.where(slot, _PLACEHOLDERS[kind], hashes), np.where(slot, values & ~np.uint64(3) | kind.astype(np.uint64), np.uint64(0)),
-            np.searchsorted(starts, block.offsets))
-
-
-def _windows(block: TextBlock, length: int, openings: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, place in the row, hash and slot values of each window with enough plain words."""
-    template, slots, first = template_words(block, openings)
-    hashes, gram_first = gram_hashes(template, first, length)
-    rows = np.repeat(np.arange(block.rows), np.diff(gram_first))
-    places = np.arange(len(hashes)) - gram_first[rows]
+    number, unit, hashes, starts = number[whole], unit[whole], hashes[whole], starts[whole]
+    values = np.where(number, values, hashes)
+
+    def template(names: np.ndarray) -> Template:
+        kind = np.select([number, names[whole], unit], [_NUMBER, _NAME, _UNIT], _WORD)
+        slot = kind != _WORD
+        # the last two bits of a value tell its kind
+        return np.where(slot, _PLACEHOLDERS[kind], hashes), np.where(slot, values & ~np.uint64(3) | kind.astype(np.uint64), np.uint64(0))
+
+    return template(name), template(capitalised), np.searchsorted(starts, block.offsets)
+
+
+def _may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes whose bits are all set."""
+    at = np.arange(len(hashes))
+    for shift in BITMAP_SHIFTS:
+        bits = hashes[at] >> np.uint64(shift) & np.uint64(BITMAP_BITS - 1)
+        at = at[(bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)]
+    return at
+
+
+def _windows(template: Template, first: np.ndarray, length: int, openings: bool,
+             bitmap: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place in the row, hash and slot values of each window with enough plain words; with a bitmap, of those that it may hold."""
+    words, slots = template
+    hashes, gram_first = gram_hashes(words, first, length)
+    hashes = mix(hashes) if openings else hashes  # each template only meets its like
+    held = np.arange(len(hashes)) if bitmap is None else _may_hold(bitmap, hashes)
+    rows = np.searchsorted(gram_first, held, side="right") - 1
+    places = held - gram_first[rows]
     at = places + first[rows]
-    plain = np.concatenate(([0], np.cumsum(slots == 0)))
-    good = plain[at + length] - plain[at] >= min(PLAIN_WORDS, (length + 1) // 2)
-    return rows[good], places[good], hashes[good], np.lib.stride_tricks.sliding_window_view(slots, length)[at[good]] if good.any() else slots[:0].reshape(0, length)
+    inside = slots[at[:, None] + np.arange(length)]
+    good = np.count_nonzero(inside == 0, axis=1) >= min(PLAIN_WORDS, (length + 1) // 2)
+    return rows[good], places[good], hashes[held[good]], inside[good]
 
 
 _WINDOW_COLUMNS = "id {}, place int, length int, openings boolean, window long, slots array<long>"
@@ -167,13 +189,9 @@ def _window_rows(texts: DataFrame, lengths: list[int], bitmap=None) -> DataFrame
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
+                *templates, first = template_words(block)
                 for length, openings in product(lengths, (False, True)):
-                    rows, places, hashes, slots = _windows(block, length, openings)
-                    hashes = mix(hashes) if openings else hashes  # each template only meets its like
-                    if bitmap is not None:
-                        bits = hashes % np.uint64(BITMAP_BITS)
-                        hit = (bitmap.value[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
-                        rows, places, hashes, slots = rows[hit], places[hit], hashes[hit], slots[hit]
+                    rows, places, hashes, slots = _windows(templates[openings], first, length, openings, bitmap.value if bitmap else None)
                     values = pa.array(np.ascontiguousarray(slots).view(np.int64).ravel())
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(pa.array(rows + block.first)), pa.array(places, pa.int32()),
@@ -188,17 +206,18 @@ def _item_sizes(items: DataFrame) -> DataFrame:
     """(id, words): number of template words of each question."""
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [np.diff(template_words(block)[2]) for block in text_blocks(batch.column(1))]
+            counts = [np.diff(template_words(block)[-1]) for block in text_blocks(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([*counts, []]), pa.int64())], ["id", "words"])
 
     return items.mapInArrow(releasing(sizes), f"id {items.schema['id'].dataType.simpleString()}, words long")
 
 
 def _bitmap(windows: DataFrame):
-    """One bit per window hash modulo ``BITMAP_BITS``, sent to the tasks (512 KiB at most)."""
-    # hashes are unsigned where they are made and signed in Spark; the size is a power of two, so pmod agrees
-    bit = F.pmod("window", F.lit(BITMAP_BITS))
-    words = (windows.select((bit / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(window, 64) as int))").alias("bits"))
+    """The bits of all window hashes, sent to the tasks (512 KiB at most)."""
+    # hashes are unsigned where they are made and signed in Spark; the bits taken are the same
+    bits = F.array(*[F.shiftrightunsigned("window", shift).bitwiseAND(F.lit(BITMAP_BITS - 1)) for shift in BITMAP_SHIFTS])
+    words = (windows.select(F.explode(bits).alias("bit"))
+             .select(F.shiftright("bit", 6).cast("int").alias("word"), F.expr("shiftleft(1L, cast(bit & 63 as int))").alias("bits"))
              .groupBy("word").agg(F.bit_or("bits").alias("bits")).collect())
     out = np.zeros(BITMAP_BITS // 64, np.int64)
     for row in words:
@@ -220,34 +239,38 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     sized = _item_sizes(items).where("words > 0")
     lengths = sorted(r[0] for r in sized.select(F.least("words", F.lit(WINDOW)).cast("int")).distinct().collect())
     item_windows = (_window_rows(items, lengths).join(sized, "id").where(F.col("length") == F.least("words", F.lit(WINDOW)))
-                    .select("window", F.struct("id", "openings").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "words")
+                    .select("window", F.struct(F.col("id").alias("item"), F.col("openings").alias("template")).alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "words")
                     .checkpoint())
     row = F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"))
     texts = docs.select(row.alias("id"), F.col(text_column).cast("string").alias("text"))
+    # all that follows is worked out per document and question, so their windows are brought together once
     matched = (_window_rows(texts, lengths, _bitmap(item_windows)).join(item_windows, "window")
-               .select("id", "item", "words", (F.col("place") - F.col("item_place")).alias("shift"), "item_place",
-                       F.posexplode(F.arrays_zip("item_slots", "slots")).alias("i", "pair"))
-               .groupBy("id", "item", "words", "shift", (F.col("item_place") + F.col("i")).alias("word"))
-               .agg(F.max("pair").alias("pair")))
+               .select("id", "item.*", "words", (F.col("place") - F.col("item_place")).alias("shift"), "item_place", "item_slots", "slots")
+               .repartition("id", "item")
+               .select("id", "item", "template", "words", "shift", "item_place", F.posexplode(F.arrays_zip("item_slots", "slots")).alias("i", "pair"))
+               .select("id", "item", "template", "words", "shift", (F.col("item_place") + F.col("i")).alias("word"), "pair.*")
+               # windows overlap; a maximum of numbers is hashed, so that a word is sorted once and not for every window
+               .groupBy("id", "item", "template", "words", "shift", "word", "item_slots").agg(F.max("slots").alias("slots"))
+               .groupBy("id", "item", "template", "words", "shift", "word").agg(F.max(F.struct("item_slots", "slots")).alias("pair")))
     # bands of alignments overlap, so that any that lie within the reach of each other share one
-    aligned = (matched.groupBy("id", "item", "words", "shift").agg(F.collect_list(F.struct("word", "pair")).alias("cells"))
+    aligned = (matched.groupBy("id", "item", "template", "words", "shift").agg(F.collect_list(F.struct("word", "pair")).alias("cells"))
                .withColumns({"held": F.size("cells"), "reach": F.greatest(F.lit(2), F.floor(F.col("words") * (100 - COVERAGE) / 100))}))
     alone, band = F.struct(F.lit(True).alias("alone"), F.col("shift").cast("long").alias("at")), F.floor(F.col("shift") / F.col("reach"))
     shared = [F.struct(F.lit(False).alias("alone"), (band + i).alias("at")) for i in (0, 1)]
     joined = (aligned.withColumn("band", F.explode(F.when(F.col("held") < F.col("words"), F.array(alone, *shared)).otherwise(F.array(alone))))
-              .select("id", "item", "words", "band", "shift", "held", F.inline("cells"))
-              .groupBy("id", "item", "words", "band", "word").agg(F.max_by("pair", F.struct("held", "shift")).alias("pair")))
+              .select("id", "item", "template", "words", "band", "shift", "held", F.inline("cells"))
+              .groupBy("id", "item", "template", "words", "band", "word").agg(F.max_by("pair", F.struct("held", "shift")).alias("pair")))
     value, own = F.col("pair.item_slots"), F.col("pair.slots")
     slot = value != 0
     one_to_one = slot & (value.bitwiseAND(F.lit(3)) != _NUMBER)
-    found = (joined.groupBy("id", "item", "words", "band")
+    found = (joined.groupBy("id", "item", "template", "words", "band")
              .agg(F.count("*").alias("matched"), F.size(F.collect_set(F.when(slot, F.col("pair")))).alias("pairs"),
                   F.size(F.collect_set(F.when(slot, value))).alias("values"),
                   F.size(F.collect_set(F.when(one_to_one, F.col("pair")))).alias("own_pairs"), F.size(F.collect_set(F.when(one_to_one, own))).alias("own"),
                   F.size(F.collect_set(F.when(slot & (value != own), value))).alias("changed"))
              .where((F.col("pairs") == F.col("values")) & (F.col("own_pairs") == F.col("own"))
                     & (100 * F.col("matched") >= COVERAGE * F.col("words"))))
-    best = found.groupBy("id", F.col("item.id").alias("item")).agg(F.max(F.struct("matched", (-F.col("changed")).alias("unchanged"), "words")).alias("m"))
+    best = found.groupBy("id", "item").agg(F.max(F.struct("matched", (-F.col("changed")).alias("unchanged"), "words")).alias("m"))
     return best.select(F.col("id.id").alias(id_column), F.col("item").alias(item_column), F.col("m.matched").alias("matched_words"),
                        F.col("m.words").alias("item_words"), (-F.col("m.unchanged")).cast("int").alias("changed_slots"))
 
