@@ -107,12 +107,12 @@ def start_store(spark: SparkSession, sinks: Sinks, trigger: dict, max_files: int
 
 def dashboard(spark: SparkSession, sinks: Sinks) -> DataFrame:
     """Each city's latest stored observation, metrics and window, for cities that have all three."""
-    def latest(table: str, time: str, tiebreak: str) -> DataFrame:
-        return latest_per_key(spark.read.parquet(sinks.table(table)), time, tiebreak=tiebreak)
-
-    observed = latest("observation_history", "timestamp", "response_id").select(
-        "city", F.col("timestamp").alias("observed_at"), "temperature", "humidity", "description")
-    metrics = latest("metrics_history", "timestamp", "response_id").select(
-        "city", F.col("timestamp").alias("metrics_at"), "heat_index", "dew_point", "wind_chill")
-    windows = latest("hourly_history", "window_start", "offset").select("city", "window_start", *HOURLY_MEASURES)
+    def latest(table: str, time: str, tiebreak: str, *shown: str) -> DataFrame:
+        # picking carries whole rows, so they only hold what is shown
+        rows = spark.read.parquet(sinks.table(table)).select("city", time, tiebreak, *shown)
+        return latest_per_key(rows, time, tiebreak=tiebreak).drop(tiebreak)
+
+    observed = latest("observation_history", "timestamp", "response_id", "temperature", "humidity", "description").withColumnRenamed("timestamp", "observed_at")
+    metrics = latest("metrics_history", "timestamp", "response_id", "heat_index", "dew_point", "wind_chill").withColumnRenamed("timestamp", "metrics_at")
+    windows = latest("hourly_history", "window_start", "offset", *HOURLY_MEASURES)
     return observed.join(metrics, "city").join(windows, "city")
